@@ -22,7 +22,17 @@ from marketlake.operators.relational import (
     running_share,
     top_k,
 )
-from marketlake.plans.silver import distinct_orders
+from marketlake.plans.silver import (
+    CATEGORY_LOOKUP_SQL,
+    SILVER_CUSTOMERS_SQL,
+    SILVER_ORDER_ITEMS_SQL,
+    SILVER_ORDERS_SQL,
+    SILVER_PAYMENTS_SQL,
+    SILVER_PRODUCT_MEASURES_SQL,
+    SILVER_REVIEWS_SQL,
+    SILVER_SELLERS_SQL,
+    distinct_orders,
+)
 
 
 def build_order_performance(silver_orders: DataFrame, silver_items: DataFrame, silver_payments: DataFrame,
@@ -190,3 +200,117 @@ def build_translated_category_summary(summary: DataFrame, lookup: DataFrame) ->
     s = summary.withColumn("category_pt", F.col("product_category_name"))
     out = lookup_with_fallback(s, lookup, "category_pt", "category_en", "category_en")
     return out.withColumn("category_en_display", display_label("category_en"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what each gold step returns (see silver.py).
+
+ORDER_PERFORMANCE_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT order_id, purchase_date, order_status_group, delivery_days, delay_days FROM ({SILVER_ORDERS_SQL}) s
+),
+li AS (
+  SELECT order_id,
+    CAST(ROUND(SUM(CAST(price AS DECIMAL(24,8)) + CAST(freight_value AS DECIMAL(24,8))), 2) AS DOUBLE) AS order_value,
+    COUNT(*) AS item_count
+  FROM ({SILVER_ORDER_ITEMS_SQL}) i GROUP BY order_id
+),
+pay AS (
+  SELECT order_id, first(payment_type ORDER BY payment_sequential, payment_type) AS payment_type,
+    CAST(ROUND(SUM(payment_value), 2) AS DOUBLE) AS total_payment,
+    CAST(ROUND(CAST(AVG(CASE WHEN payment_installments <> 0 THEN payment_installments END) AS DECIMAL(38,9)), 2)
+      AS DOUBLE) AS avg_installments
+  FROM ({SILVER_PAYMENTS_SQL}) p GROUP BY order_id
+),
+rev AS (
+  SELECT order_id, CAST(ROUND(CAST(AVG(review_score) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_review_score
+  FROM ({SILVER_REVIEWS_SQL}) r GROUP BY order_id
+)
+SELECT o.order_id, o.purchase_date, o.order_status_group, o.delivery_days, o.delay_days, li.order_value,
+  li.item_count, pay.payment_type, pay.total_payment, pay.avg_installments, rev.avg_review_score
+FROM o LEFT JOIN li ON o.order_id = li.order_id LEFT JOIN pay ON o.order_id = pay.order_id
+  LEFT JOIN rev ON o.order_id = rev.order_id
+"""
+
+DELIVERY_SPEED_SATISFACTION_SQL = f"""
+SELECT CASE WHEN delivery_days <= 3 THEN '0-3 day' WHEN delivery_days <= 7 THEN '4-7 day'
+            WHEN delivery_days <= 14 THEN '8-14 day' ELSE '15+ day' END AS delivery_speed,
+  COUNT(*) AS orders,
+  CAST(ROUND(CAST(AVG(CAST(order_value AS DECIMAL(24,8))) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_value,
+  CAST(ROUND(CAST(AVG(CAST(avg_review_score AS DECIMAL(24,8))) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_review
+FROM ({ORDER_PERFORMANCE_SQL}) p WHERE avg_review_score IS NOT NULL GROUP BY 1
+"""
+
+AVG_ORDER_VALUE_SQL = f"""
+SELECT CAST(ROUND(CAST(AVG(CAST(order_value AS DECIMAL(24,8))) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_order_value
+FROM ({ORDER_PERFORMANCE_SQL}) p
+"""
+
+ORDER_PERFORMANCE_BY_PAYMENT_SQL = f"""
+SELECT payment_type, COUNT(*) AS order_count,
+  CAST(ROUND(CAST(AVG(CAST(order_value AS DECIMAL(24,8))) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_order_value,
+  CAST(ROUND(CAST(AVG(CAST(avg_review_score AS DECIMAL(24,8))) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_review,
+  CAST(ROUND(CAST(AVG(delivery_days) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_delivery_days
+FROM ({ORDER_PERFORMANCE_SQL}) p GROUP BY payment_type
+"""
+
+TOP_STATES_BY_CITY_DIVERSITY_SQL = f"""
+SELECT customer_state, COUNT(DISTINCT customer_city) AS distinct_cities
+FROM ({SILVER_CUSTOMERS_SQL}) c WHERE customer_state IS NOT NULL
+GROUP BY customer_state ORDER BY distinct_cities DESC, customer_state LIMIT 5
+"""
+
+CUSTOMER_DISTRIBUTION_BY_STATE_SQL = f"""
+WITH c AS (SELECT * FROM ({SILVER_CUSTOMERS_SQL}) s WHERE customer_state IS NOT NULL),
+per_state AS (
+  SELECT customer_state, COUNT(DISTINCT customer_city) AS distinct_cities, COUNT(*) AS total_customers
+  FROM c GROUP BY customer_state
+),
+top AS (
+  SELECT customer_state, customer_city AS top_city, cnt AS top_city_customers FROM (
+    SELECT customer_state, customer_city, cnt,
+      row_number() OVER (PARTITION BY customer_state ORDER BY cnt DESC, customer_city) AS rn
+    FROM (SELECT customer_state, customer_city, COUNT(*) AS cnt FROM c WHERE customer_city IS NOT NULL
+          GROUP BY 1, 2) g) r
+  WHERE rn = 1
+)
+SELECT p.customer_state, p.distinct_cities, p.total_customers,
+  CASE WHEN p.distinct_cities > 0 THEN
+    CAST(ROUND(CAST(p.total_customers / p.distinct_cities AS DECIMAL(38,9)), 2) AS DOUBLE) END AS avg_customers_per_city,
+  t.top_city, t.top_city_customers
+FROM per_state p LEFT JOIN top t ON p.customer_state = t.customer_state
+"""
+
+SELLER_CITY_PARETO_SQL = f"""
+WITH s AS (
+  SELECT array_to_string(list_transform(string_split(lower(replace(seller_city, '_', ' ')), ' '),
+           lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ') AS city_display,
+         seller_state AS state_code
+  FROM ({SILVER_SELLERS_SQL}) x
+),
+g AS (SELECT city_display, state_code, COUNT(*) AS seller_count FROM s GROUP BY 1, 2)
+SELECT city_display, state_code, seller_count,
+  CAST(dense_rank() OVER (ORDER BY seller_count DESC, city_display ASC NULLS LAST) AS INTEGER) AS rnk,
+  CAST(ROUND(CAST(SUM(seller_count) OVER (ORDER BY seller_count DESC, city_display ASC NULLS LAST,
+    state_code ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / SUM(seller_count) OVER ()
+    AS DECIMAL(38,9)), 3) AS DOUBLE) AS cum_share
+FROM g
+"""
+
+PRODUCT_CATEGORY_SUMMARY_SQL = f"""
+SELECT product_category_name,
+  CAST(ROUND(CAST(AVG(CAST(product_weight_g AS DECIMAL(24,8))) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_weight_g,
+  CAST(ROUND(CAST(AVG(CAST(product_length_cm AS DECIMAL(24,8))) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_length_cm,
+  CAST(ROUND(CAST(AVG(CAST(product_height_cm AS DECIMAL(24,8))) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_height_cm,
+  CAST(ROUND(CAST(AVG(CAST(product_width_cm AS DECIMAL(24,8))) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_width_cm,
+  CAST(ROUND(CAST(AVG(product_volume_cm3) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_volume_cm3,
+  CAST(ROUND(CAST(AVG(product_density_g_per_cm3) AS DECIMAL(38,9)), 3) AS DOUBLE) AS avg_density
+FROM ({SILVER_PRODUCT_MEASURES_SQL}) p WHERE product_category_name IS NOT NULL GROUP BY product_category_name
+"""
+
+TRANSLATED_CATEGORY_SUMMARY_SQL = f"""
+SELECT s.*, s.product_category_name AS category_pt, COALESCE(l.category_en, s.product_category_name) AS category_en,
+  array_to_string(list_transform(string_split(lower(replace(COALESCE(l.category_en, s.product_category_name), '_', ' ')),
+    ' '), lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ') AS category_en_display
+FROM ({PRODUCT_CATEGORY_SUMMARY_SQL}) s LEFT JOIN ({CATEGORY_LOOKUP_SQL}) l ON s.product_category_name = l.category_pt
+"""

@@ -276,3 +276,178 @@ def build_category_lookup(translation: DataFrame) -> DataFrame:
     """The translation table with short names: category_pt, category_en."""
     return translation.select(F.col("product_category_name").alias("category_pt"),
                               F.col("product_category_name_english").alias("category_en"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what each cleaning step returns; the tests
+# compare the DataFrame jobs with them. Exact decimal rounding is written out as casts.
+
+SILVER_ORDERS_SQL = r"""
+SELECT order_id, customer_id, order_purchase_timestamp, order_delivered_customer_date,
+  CAST(order_purchase_timestamp AS DATE) AS purchase_date,
+  CAST(order_approved_at AS DATE) AS approved_date,
+  CAST(order_delivered_carrier_date AS DATE) AS carrier_date,
+  CAST(order_delivered_customer_date AS DATE) AS delivered_date,
+  CAST(order_estimated_delivery_date AS DATE) AS estimated_date,
+  CAST(hour(order_purchase_timestamp) AS INTEGER) AS purchase_hour,
+  CAST(hour(order_delivered_customer_date) AS INTEGER) AS delivered_hour,
+  strftime(order_purchase_timestamp, '%a') AS purchase_weekday_name,
+  strftime(order_delivered_customer_date, '%a') AS delivered_weekday_name,
+  CAST(date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_delivered_customer_date AS DATE)) AS INTEGER)
+    AS delivery_days,
+  CAST(date_diff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE))
+    AS INTEGER) AS delay_days,
+  CASE WHEN hour(order_purchase_timestamp) BETWEEN 6 AND 11 THEN 'morning'
+       WHEN hour(order_purchase_timestamp) BETWEEN 12 AND 17 THEN 'afternoon'
+       WHEN hour(order_purchase_timestamp) BETWEEN 18 AND 22 THEN 'evening' ELSE 'night' END AS purchase_part_of_day,
+  COALESCE(dayofweek(order_purchase_timestamp) IN (0, 6), false) AS is_weekend_purchase,
+  CASE WHEN lower(trim(order_status)) IN ('delivered', 'invoiced') THEN 'completed'
+       WHEN lower(trim(order_status)) IN ('canceled', 'unavailable') THEN 'canceled' ELSE 'pending' END
+    AS order_status_group,
+  (order_approved_at < order_purchase_timestamp OR order_delivered_carrier_date < order_approved_at
+    OR order_delivered_customer_date < order_delivered_carrier_date) AS is_invalid_timeflow,
+  order_delivered_customer_date IS NULL AS is_missing_customer_date,
+  order_delivered_carrier_date IS NULL AS is_missing_carrier_date,
+  order_approved_at IS NULL AS is_missing_approved
+FROM order_headers
+"""
+
+SILVER_ORDER_ITEMS_SQL = r"""
+SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value,
+  price <= 0 AS is_price_nonpositive,
+  freight_value < 0 AS is_freight_negative,
+  NOT (year(shipping_limit_date) BETWEEN 2017 AND 2019) AS is_ship_date_outlier,
+  CAST(ROUND(CAST(price AS DECIMAL(24,8)) + CAST(freight_value AS DECIMAL(24,8)), 2) AS DOUBLE) AS total_item_value,
+  CASE WHEN price > 0 THEN CAST(ROUND(CAST(freight_value / price AS DECIMAL(38,9)), 3) AS DOUBLE) END AS freight_ratio,
+  CAST(year(shipping_limit_date) AS INTEGER) AS ship_year,
+  CAST(month(shipping_limit_date) AS INTEGER) AS ship_month,
+  CAST(day(shipping_limit_date) AS INTEGER) AS ship_day
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id
+    ORDER BY shipping_limit_date DESC NULLS LAST, price DESC NULLS LAST, product_id ASC NULLS LAST,
+             seller_id ASC NULLS LAST, freight_value ASC NULLS LAST) AS rn
+  FROM (SELECT trim(order_id) AS order_id, order_item_id, trim(product_id) AS product_id,
+               trim(seller_id) AS seller_id, shipping_limit_date, price, freight_value FROM order_items) t
+) d
+WHERE rn = 1
+"""
+
+SILVER_PAYMENTS_SQL = r"""
+SELECT order_id, payment_sequential, lower(trim(payment_type)) AS payment_type, payment_installments,
+  CAST(ROUND(CAST(payment_value AS DECIMAL(24,8)), 2) AS DECIMAL(18,2)) AS payment_value,
+  CASE WHEN payment_installments > 0 THEN CAST(ROUND(CAST(
+    CAST(ROUND(CAST(payment_value AS DECIMAL(24,8)), 2) AS DECIMAL(18,2)) / payment_installments AS DECIMAL(38,9)), 2)
+    AS DECIMAL(18,2)) END AS payment_per_installment
+FROM order_payments
+"""
+
+STAGED_REVIEWS_SQL = r"""
+SELECT trim(review_id) AS review_id, trim(order_id) AS order_id,
+  CASE WHEN regexp_matches(trim(review_score), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(review_score) AS INTEGER) END
+    AS review_score,
+  regexp_replace(trim(review_comment_title), '[ \t\n\x0B\f\r]+', ' ', 'g') AS review_comment_title,
+  regexp_replace(trim(review_comment_message), '[ \t\n\x0B\f\r]+', ' ', 'g') AS review_comment_message,
+  COALESCE(try_strptime(review_creation_date, '%Y-%m-%d %H:%M:%S'), try_strptime(review_creation_date, '%Y-%m-%d'))
+    AS review_creation_ts,
+  COALESCE(try_strptime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S'),
+           try_strptime(review_answer_timestamp, '%Y-%m-%d')) AS review_answer_ts,
+  review_creation_date AS review_creation_date_str,
+  review_answer_timestamp AS review_answer_timestamp_str
+FROM order_reviews
+"""
+
+SILVER_REVIEWS_SQL = rf"""
+SELECT review_id, order_id, review_score,
+  COALESCE(review_comment_title, substr(review_comment_message, 1, 50)) AS review_comment_title,
+  review_creation_ts, review_answer_ts,
+  review_comment_title IS NULL AND review_comment_message IS NULL AS is_missing_comment,
+  review_comment_title IS NOT NULL AND review_comment_message IS NULL AS has_title_only,
+  review_comment_title IS NULL AND review_comment_message IS NOT NULL AS has_message_only
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY review_answer_ts DESC NULLS LAST,
+    review_creation_ts DESC NULLS LAST, order_id ASC NULLS LAST) AS rn
+  FROM ({STAGED_REVIEWS_SQL}) s
+  WHERE review_id IS NOT NULL AND review_score BETWEEN 1 AND 5
+) d
+WHERE rn = 1
+"""
+
+REVIEW_QUARANTINE_SQL = rf"""
+SELECT * FROM ({STAGED_REVIEWS_SQL}) s
+WHERE review_id IS NULL OR review_score IS NULL
+   OR (trim(review_creation_date_str) <> '' AND review_creation_ts IS NULL)
+   OR (trim(review_answer_timestamp_str) <> '' AND review_answer_ts IS NULL)
+"""
+
+SILVER_CUSTOMERS_SQL = r"""
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix,
+  lower(trim(regexp_replace(customer_city, '[ \t\n\x0B\f\r]+', ' ', 'g'))) AS customer_city,
+  upper(trim(customer_state)) AS customer_state
+FROM (SELECT DISTINCT * FROM customers WHERE customer_id IS NOT NULL) d
+"""
+
+SILVER_SELLERS_SQL = r"""
+SELECT seller_id, seller_zip_code_prefix,
+  lower(trim(regexp_replace(seller_city, '[ \t\n\x0B\f\r]+', ' ', 'g'))) AS seller_city,
+  upper(trim(seller_state)) AS seller_state
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY seller_city ASC NULLS LAST,
+    seller_state ASC NULLS LAST, seller_zip_code_prefix ASC NULLS LAST) AS rn
+  FROM sellers WHERE seller_id IS NOT NULL
+) d
+WHERE rn = 1
+"""
+
+# Without the run-time column `last_update_ts`.
+SILVER_PRODUCT_MEASURES_SQL = r"""
+WITH kept AS (
+  SELECT product_id, COALESCE(product_category_name, 'unknown_category') AS product_category_name,
+    product_name_lenght, product_description_lenght, COALESCE(product_photos_qty, 1) AS product_photos_qty,
+    CAST(product_weight_g AS FLOAT) AS product_weight_g, CAST(product_length_cm AS FLOAT) AS product_length_cm,
+    CAST(product_height_cm AS FLOAT) AS product_height_cm, CAST(product_width_cm AS FLOAT) AS product_width_cm
+  FROM products
+  WHERE product_weight_g > 0 AND product_weight_g < 10000 AND product_length_cm > 0 AND product_length_cm < 200
+    AND product_height_cm > 0 AND product_height_cm < 200 AND product_width_cm > 0 AND product_width_cm < 200
+),
+means AS (
+  SELECT product_category_name,
+    CAST(ROUND(CAST(AVG(product_name_lenght) AS DECIMAL(38,9)), 0) AS INTEGER) AS m_name,
+    CAST(ROUND(CAST(AVG(product_description_lenght) AS DECIMAL(38,9)), 0) AS INTEGER) AS m_desc
+  FROM kept GROUP BY product_category_name
+)
+SELECT k.product_id, k.product_category_name,
+  COALESCE(k.product_name_lenght, m.m_name) AS product_name_lenght,
+  COALESCE(k.product_description_lenght, m.m_desc) AS product_description_lenght,
+  k.product_photos_qty, k.product_weight_g, k.product_length_cm, k.product_height_cm, k.product_width_cm,
+  CAST(k.product_length_cm * k.product_height_cm * k.product_width_cm AS DECIMAL(18,2)) AS product_volume_cm3,
+  CAST(ROUND(CAST(k.product_weight_g / CAST(k.product_length_cm * k.product_height_cm * k.product_width_cm
+    AS DECIMAL(18,2)) AS DECIMAL(38,9)), 4) AS DECIMAL(18,4)) AS product_density_g_per_cm3
+FROM kept k JOIN means m ON k.product_category_name = m.product_category_name
+"""
+
+SILVER_GEOLOCATION_SQL = r"""
+WITH pts AS (
+  SELECT geolocation_zip_code_prefix AS z, geolocation_lat AS lat, geolocation_lng AS lng,
+    regexp_replace(translate(lower(geolocation_city), 'áàãâäéèêëíìîïóòõôöúùûüçñýÿ', 'aaaaaeeeeiiiiooooouuuucnyy'),
+                   '[^a-z ]', '', 'g') AS city,
+    upper(geolocation_state) AS state
+  FROM geolocation WHERE geolocation_zip_code_prefix IS NOT NULL
+),
+centres AS (
+  SELECT z, CAST(ROUND(CAST(AVG(CAST(lat AS DECIMAL(30,14))) AS DECIMAL(38,12)), 6) AS DOUBLE) AS lat,
+    CAST(ROUND(CAST(AVG(CAST(lng AS DECIMAL(30,14))) AS DECIMAL(38,12)), 6) AS DOUBLE) AS lng
+  FROM pts GROUP BY z
+),
+modes AS (
+  SELECT z, city, state, row_number() OVER (PARTITION BY z ORDER BY cnt DESC, city ASC NULLS LAST,
+    state ASC NULLS LAST) AS rn
+  FROM (SELECT z, city, state, COUNT(*) AS cnt FROM pts GROUP BY z, city, state) c
+)
+SELECT c.z AS geolocation_zip_code_prefix, c.lat AS geolocation_lat, c.lng AS geolocation_lng,
+  m.city AS geolocation_city, m.state AS geolocation_state
+FROM centres c JOIN modes m ON c.z = m.z AND m.rn = 1
+"""
+
+CATEGORY_LOOKUP_SQL = r"""
+SELECT product_category_name AS category_pt, product_category_name_english AS category_en FROM category_translation
+"""
