@@ -1,6 +1,7 @@
 """Relational building blocks shared by the jobs: dedupe, mode, imputation, ranking, joins."""
 
 from marketlake.operators.relational import (
+    exact_quantile,
     Order,
     bucketize,
     dedupe_by_key,
@@ -15,6 +16,7 @@ from marketlake.operators.relational import (
 )
 
 __all__ = [
+    "exact_quantile",
     "Order",
     "bucketize",
     "dedupe_by_key",

@@ -132,3 +132,34 @@ def running_share(df: DataFrame, count_col: str, order: Sequence[Order | str], o
     total = Window.partitionBy()
     ratio = F.try_divide(F.sum(count_col).over(w).cast("decimal(20,0)"), F.sum(count_col).over(total).cast("decimal(20,0)"))
     return df.withColumn(out, round_half_up(ratio, places))
+
+
+def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
+    """Exact q-quantile of a column with linear interpolation between closest ranks.
+
+    The values are range-partitioned, sorted within partitions and checkpointed once (range
+    bounds are sampled, so the ranking must not be recomputed). Per-partition counts, one row per
+    partition, give each partition's offset, so every value gets its global rank without a
+    single-task sort or an in-memory value map. Only the two values around the quantile's
+    position reach the driver. NULLs are ignored; None when there is no value.
+    """
+    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranked = (vals.repartitionByRange(parts, "v").sortWithinPartitions("v")
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
+    low_bits = (1 << 33) - 1
+    ranked = ranked.select("v", F.shiftright("_mid", 33).alias("pid"),
+                           F.col("_mid").bitwiseAND(F.lit(low_bits)).alias("local_idx"))
+    counts = ranked.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
+    offsets = counts.select("pid", "n", F.coalesce(F.sum("n").over(
+        Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
+    total = counts.agg(F.sum("n").alias("n")).first()["n"]
+    if not total:
+        return None
+    pos = q * (total - 1)
+    lo, hi = int(pos // 1), int(-(-pos // 1))
+    picked = (ranked.join(offsets.select("pid", "offset"), "pid")
+              .withColumn("idx", F.col("offset") + F.col("local_idx"))
+              .where(F.col("idx").isin(lo, hi)).select("idx", "v").collect())
+    at = {r["idx"]: r["v"] for r in picked}
+    return at[lo] + (at[hi] - at[lo]) * (pos - lo)
