@@ -111,13 +111,14 @@ def _as_text(c: Column, dtype) -> Column:
     return c.cast("string")
 
 
-def _long_values(table: str, df: DataFrame) -> DataFrame:
-    """(table_name, column_name, value-as-text) for every non-NULL cell."""
+def _long_values(table: str, df: DataFrame, keep_nulls: bool = False) -> DataFrame:
+    """(table_name, column_name, value-as-text) for every cell (non-NULL ones unless `keep_nulls`)."""
     fields = df.schema.fields
     parts = ", ".join(f"'{f.name}', {_sql_text(f)}" for f in fields)
-    return (df.selectExpr(f"stack({len(fields)}, {parts}) as (column_name, value)")
-            .where(F.col("value").isNotNull())
-            .select(F.lit(table).alias("table_name"), "column_name", "value"))
+    cells = df.selectExpr(f"stack({len(fields)}, {parts}) as (column_name, value)")
+    if not keep_nulls:
+        cells = cells.where(F.col("value").isNotNull())
+    return cells.select(F.lit(table).alias("table_name"), "column_name", "value")
 
 
 def _sql_text(f) -> str:
@@ -153,16 +154,16 @@ def build_profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def build_approx_profile_columns(tables: Mapping[str, DataFrame], rsd: float = 0.02) -> DataFrame:
-    """Per column: exact non-NULL count and a HyperLogLog++ distinct estimate, in one scan per table."""
-    frames = []
-    for n, df in tables.items():
-        cols = [f.name for f in df.schema.fields]
-        aggs = []
-        for c in cols:
-            aggs += [F.count(c).alias(f"non_null_count__{c}"),
-                     F.approx_count_distinct(c, rsd).cast("double").alias(f"approx_distinct__{c}")]
-        frames.append(_stack(df.agg(*aggs), n, cols, ["non_null_count", "approx_distinct"]))
-    return _union(frames)
+    """Per column: exact non-NULL count and a HyperLogLog++ distinct estimate.
+
+    Cells are unpivoted to (table, column, value) and grouped by column, so one small sketch per
+    column is merged map-side; the cost does not depend on how many columns a table has.
+    """
+    cells = _union([_long_values(n, df, keep_nulls=True) for n, df in tables.items()])
+    return cells.groupBy("table_name", "column_name").agg(
+        F.count("value").alias("non_null_count"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
+    )
 
 
 # --------------------------------------------------------------------------- keys

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marketlake") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marketlake",
+                  driver_memory: str = "16g") -> SparkSession:
     """A local session with the settings the jobs expect (UTC clock, AQE on, UI off)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
