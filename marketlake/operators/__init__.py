@@ -29,3 +29,28 @@ __all__ = [
     "running_share",
     "top_k",
 ]
+from marketlake.operators.transforms import (
+    cast_columns,
+    clamp_min,
+    fill_defaults,
+    global_dense_rank,
+    lowercase_columns,
+    parse_dirty_number,
+    running_total,
+    share_of_total,
+    top_by_rank,
+    union_all,
+)
+
+__all__ += [
+    "cast_columns",
+    "clamp_min",
+    "fill_defaults",
+    "global_dense_rank",
+    "lowercase_columns",
+    "parse_dirty_number",
+    "running_total",
+    "share_of_total",
+    "top_by_rank",
+    "union_all",
+]

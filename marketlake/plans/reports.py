@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from marketlake.functions.numeric import exact_avg, exact_sum, round_half_up
+from marketlake.operators.transforms import cast_columns, clamp_min, fill_defaults, lowercase_columns
 from marketlake.session import work_root
 from marketlake.sources.raw import read_raw
 from marketlake.sources.store import TableStore
@@ -51,16 +52,12 @@ def report_store(spark: SparkSession, folder: str) -> TableStore:
 
 def build_clean_flat_orders(raw: DataFrame) -> DataFrame:
     """Lower-case names, instants from ISO text, coupon and campaign defaults, no negative revenue."""
-    df = raw.toDF(*[c.lower() for c in raw.columns])
-    net = F.col("net_amount")
-    return df.withColumns({
-        "order_timestamp": F.col("order_timestamp").try_cast("timestamp"),
-        "delivered_timestamp": F.col("delivered_timestamp").try_cast("timestamp"),
-        "coupon_code": F.coalesce(F.col("coupon_code"), F.lit("NO_COUPON")),
-        "campaign_name": F.coalesce(F.col("campaign_name"), F.lit("UNKNOWN")),
-        "net_amount": F.when(net < 0, F.lit(0.0)).otherwise(net),
-        "delivery_status": F.when(F.col("is_late_delivery"), F.lit("late")).otherwise(F.lit("on_time")),
-    })
+    df = lowercase_columns(raw)
+    df = cast_columns(df, {"order_timestamp": "timestamp", "delivered_timestamp": "timestamp"})
+    df = fill_defaults(df, {"coupon_code": "NO_COUPON", "campaign_name": "UNKNOWN"})
+    df = clamp_min(df, "net_amount", 0.0)
+    return df.withColumn("delivery_status",
+                         F.when(F.col("is_late_delivery"), F.lit("late")).otherwise(F.lit("on_time")))
 
 
 def build_quality_snapshot(raw: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
