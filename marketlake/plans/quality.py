@@ -23,7 +23,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from marketlake.sources.raw import MARKETPLACE_TABLES, RAW_TABLES, read_raw, read_raw_tables
+from marketlake.plans.silver import REVIEW_QUARANTINE_SQL, SILVER_REVIEWS_SQL, STAGED_REVIEWS_SQL
+from marketlake.sources.raw import MARKETPLACE_TABLES, RAW_COLUMNS, RAW_TABLES, read_raw, read_raw_tables
 
 # Intended keys of the marketplace tables.
 INTENDED_KEYS = {
@@ -360,3 +361,80 @@ def run_missing_profile_history(spark: SparkSession, folder: str, run_ts: _dt.da
     store = default_store(spark)
     stored = store.replace_slices(report, history, ["run_ts"], report.select("run_ts").limit(1))
     return stored.where(F.col("run_ts") == F.lit(ts).cast("timestamp"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what each audit returns; the per-column ones are
+# spelled out from the raw column list.
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_cnt FROM {t}" for t in RAW_TABLES)
+
+DUPLICATE_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS total_rows, COUNT(DISTINCT row({', '.join(k)})) AS distinct_keys, "
+    f"COUNT(*) - COUNT(DISTINCT row({', '.join(k)})) AS duplicates FROM {t}" for t, k in INTENDED_KEYS.items())
+
+PRIMARY_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS n_rows, COUNT(DISTINCT {k}) AS unique_ids, "
+    f"COUNT(*) - COUNT(DISTINCT {k}) AS dupes, COUNT(*) FILTER (WHERE {k} IS NULL) AS null_ids FROM {t}"
+    for t, k in SINGLE_KEYS.items())
+
+NULL_COUNTS_SQL = "SELECT COUNT(*) AS total_rows, " + ", ".join(
+    f"COUNT(*) FILTER (WHERE {c} IS NULL) AS n_null_{c}" for c, _ in RAW_COLUMNS["order_reviews"]) + \
+    " FROM order_reviews"
+
+DUPLICATE_KEYS_SQL = """
+SELECT review_id, COUNT(*) AS cnt FROM order_reviews GROUP BY review_id HAVING COUNT(*) > 1 ORDER BY cnt DESC
+"""
+
+KEY_FREQUENCY_SQL = """
+SELECT geolocation_zip_code_prefix, COUNT(*) AS cnt, (SELECT COUNT(*) FROM geolocation) AS total_rows,
+  (SELECT COUNT(DISTINCT geolocation_zip_code_prefix) FROM geolocation) AS distinct_prefixes
+FROM geolocation WHERE geolocation_zip_code_prefix IS NOT NULL
+GROUP BY 1 ORDER BY cnt DESC, geolocation_zip_code_prefix LIMIT 10
+"""
+
+
+def _missing_sql(c: str, t: str) -> str:
+    if t == "string":
+        return f"{c} IS NULL OR trim({c}) = ''"
+    if t == "double":
+        return f"{c} IS NULL OR isnan({c})"
+    return f"{c} IS NULL"
+
+
+MISSING_VALUE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{tbl}' AS table_name, '{c}' AS column_name, COUNT(*) FILTER (WHERE {_missing_sql(c, t)}) AS missing_count, "
+    f"COALESCE(COUNT(*) FILTER (WHERE {_missing_sql(c, t)}) / NULLIF(COUNT(*), 0), 0.0) AS missing_ratio FROM {tbl}"
+    for tbl, cols in RAW_COLUMNS.items() for c, t in cols)
+
+NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{tbl}' AS table_name, '{c}' AS column_name, COUNT({c}) AS count, "
+    f"AVG(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END) AS mean, "
+    f"MIN(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END) AS min, "
+    f"MAX(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END) AS max FROM {tbl}"
+    for tbl, cols in RAW_COLUMNS.items() for c, t in cols if t in ("int", "bigint", "double"))
+
+REVIEW_SCORE_CHECK_SQL = f"""
+SELECT COUNT(*) AS rows_checked,
+  COUNT(*) FILTER (WHERE review_score IS NULL OR review_score NOT BETWEEN 1 AND 5) AS violations,
+  COUNT(*) FILTER (WHERE review_score IS NULL OR review_score NOT BETWEEN 1 AND 5) = 0 AS passed
+FROM ({SILVER_REVIEWS_SQL}) r
+"""
+
+QUARANTINE_AUDIT_SQL = f"""
+WITH s AS (SELECT * FROM ({STAGED_REVIEWS_SQL}) x),
+q AS (SELECT * FROM ({REVIEW_QUARANTINE_SQL}) y),
+c AS (SELECT DISTINCT review_id FROM ({SILVER_REVIEWS_SQL}) z)
+SELECT (SELECT COUNT(*) FROM s) AS staged_rows, (SELECT COUNT(*) FROM q) AS quarantined_rows,
+  COALESCE((SELECT COUNT(*) FROM q) / NULLIF((SELECT COUNT(*) FROM s), 0), 0.0) AS bad_ratio,
+  (SELECT COUNT(*) FROM s WHERE review_id IS NULL) AS null_id_rows,
+  (SELECT COUNT(*) FROM s WHERE review_score IS NULL) AS null_score_rows,
+  (SELECT COUNT(*) FROM s WHERE trim(review_creation_date_str) <> '' AND review_creation_ts IS NULL)
+    AS bad_creation_rows,
+  (SELECT COUNT(*) FROM s WHERE trim(review_answer_timestamp_str) <> '' AND review_answer_ts IS NULL)
+    AS bad_answer_rows,
+  (SELECT COUNT(*) FROM s WHERE review_id IS NOT NULL AND review_score IS NOT NULL
+     AND review_score NOT BETWEEN 1 AND 5) AS out_of_range_rows,
+  (SELECT COUNT(*) FROM q WHERE review_id IN (SELECT review_id FROM c)) AS quarantined_with_clean_id
+"""

@@ -41,3 +41,41 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_raw_tables(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str, DataFrame]:
     """Several raw tables by name (lazy: nothing is read until an action)."""
     return {n: read_raw(spark, folder, n) for n in names}
+
+
+# Column names and types of the raw inputs (Spark type names), as the exports deliver them.
+RAW_COLUMNS = {
+    "order_headers": [("order_id", "string"), ("customer_id", "string"), ("order_status", "string"),
+                      ("order_purchase_timestamp", "timestamp"), ("order_approved_at", "timestamp"),
+                      ("order_delivered_carrier_date", "timestamp"), ("order_delivered_customer_date", "timestamp"),
+                      ("order_estimated_delivery_date", "timestamp")],
+    "customers": [("customer_id", "string"), ("customer_unique_id", "string"), ("customer_zip_code_prefix", "int"),
+                  ("customer_city", "string"), ("customer_state", "string")],
+    "sellers": [("seller_id", "string"), ("seller_zip_code_prefix", "int"), ("seller_city", "string"),
+                ("seller_state", "string")],
+    "products": [("product_id", "string"), ("product_category_name", "string"), ("product_name_lenght", "int"),
+                 ("product_description_lenght", "int"), ("product_photos_qty", "int"), ("product_weight_g", "int"),
+                 ("product_length_cm", "int"), ("product_height_cm", "int"), ("product_width_cm", "int")],
+    "category_translation": [("product_category_name", "string"), ("product_category_name_english", "string")],
+    "order_items": [("order_id", "string"), ("order_item_id", "int"), ("product_id", "string"),
+                    ("seller_id", "string"), ("shipping_limit_date", "timestamp"), ("price", "double"),
+                    ("freight_value", "double")],
+    "order_payments": [("order_id", "string"), ("payment_sequential", "int"), ("payment_type", "string"),
+                       ("payment_installments", "int"), ("payment_value", "double")],
+    "order_reviews": [("review_id", "string"), ("order_id", "string"), ("review_score", "string"),
+                      ("review_comment_title", "string"), ("review_comment_message", "string"),
+                      ("review_creation_date", "string"), ("review_answer_timestamp", "string")],
+    "geolocation": [("geolocation_zip_code_prefix", "int"), ("geolocation_lat", "double"),
+                    ("geolocation_lng", "double"), ("geolocation_city", "string"), ("geolocation_state", "string")],
+    "flat_orders": [("Campaign_Name", "string"), ("City", "string"), ("Coupon_Code", "string"), ("Currency", "string"),
+                    ("Customer_Id", "string"), ("Customer_Segment", "string"), ("Delivered_Timestamp", "string"),
+                    ("Delivery_Days", "int"), ("Device_Type", "string"), ("Discount_Amount", "double"),
+                    ("Discount_Rate", "double"), ("Gross_Amount", "double"), ("Is_Late_Delivery", "boolean"),
+                    ("Net_Amount", "double"), ("Order_Id", "string"), ("Order_Status", "string"),
+                    ("Order_Timestamp", "string"), ("Payment_Method", "string"), ("Product_Category", "string"),
+                    ("Product_Id", "string"), ("Product_Name", "string"), ("Quantity", "int"), ("Review_Score", "int"),
+                    ("Sales_Channel", "string"), ("Shipping_Fee", "double"), ("Shipping_Type", "string"),
+                    ("State", "string"), ("Unit_Price", "double"), ("Warehouse_Code", "string")],
+    "landing_lines": [("feed", "string"), ("file_name", "string"), ("landed_at", "timestamp"), ("line_no", "int"),
+                      ("line", "string")],
+}
