@@ -261,3 +261,22 @@ def run_marketplace_batch_build(spark: SparkSession, folder: str, now: _dt.datet
     counts = [tables[n].agg(F.count(F.lit(1)).alias("row_cnt")).select(F.lit(n).alias("table_name"), "row_cnt")
               for n in names]
     return reduce(DataFrame.unionAll, counts)
+
+
+# DuckDB statement stating the batch build's result: each stored table's row count, from the
+# reference SQL of the step that builds it.
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, COUNT(*) AS row_cnt FROM ({sql}) q"
+
+
+MARKETPLACE_BATCH_BUILD_SQL = "\nUNION ALL\n".join(
+    [_count_sql(f"bronze_{n}", f"SELECT * FROM {n}") for n in MARKETPLACE_TABLES]
+    + [_count_sql(n, sql) for n, sql in [
+        ("silver_customers", silver.SILVER_CUSTOMERS_SQL), ("silver_sellers", silver.SILVER_SELLERS_SQL),
+        ("silver_products", silver.SILVER_PRODUCT_MEASURES_SQL), ("silver_orders", silver.SILVER_ORDERS_SQL),
+        ("silver_order_items", silver.SILVER_ORDER_ITEMS_SQL), ("silver_payments", silver.SILVER_PAYMENTS_SQL),
+        ("silver_reviews", silver.SILVER_REVIEWS_SQL), ("review_quarantine", silver.REVIEW_QUARANTINE_SQL),
+        ("silver_geolocation", silver.SILVER_GEOLOCATION_SQL), ("category_lookup", silver.CATEGORY_LOOKUP_SQL),
+        ("order_performance", gold.ORDER_PERFORMANCE_SQL),
+        ("product_category_summary", gold.PRODUCT_CATEGORY_SUMMARY_SQL),
+        ("translated_category_summary", gold.TRANSLATED_CATEGORY_SUMMARY_SQL)]])

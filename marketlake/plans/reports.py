@@ -394,3 +394,12 @@ SELECT warehouse_code, shipping_type, {_SALES},
 FROM ({CLEAN_FLAT_ORDERS_SQL}) c
 WHERE warehouse_code IS NOT NULL AND shipping_type IS NOT NULL GROUP BY warehouse_code, shipping_type
 """
+
+# The report job's result: each stored output's row count, from the reference SQL of its step.
+FLAT_ORDERS_REPORT_JOB_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_cnt FROM ({sql}) q" for name, sql in [
+        ("clean_flat_orders", CLEAN_FLAT_ORDERS_SQL), ("flat_orders_quality_snapshot", FLAT_ORDERS_QUALITY_COUNTS_SQL),
+        ("state_category_sales", STATE_CATEGORY_SALES_SQL), ("state_segment_sales", STATE_SEGMENT_SALES_SQL),
+        ("customer_segments", CUSTOMER_SEGMENTS_SQL), ("segment_sales_fanout", SEGMENT_SALES_FANOUT_SQL),
+        ("order_status_frequency", ORDER_STATUS_FREQUENCY_SQL), ("top_status_sales", TOP_STATUS_SALES_SQL),
+        ("refresh_pair_lookup", WAREHOUSE_SHIPPING_PAIRS_SQL), ("refresh_delivery_summary", DELIVERY_SUMMARY_SQL)])

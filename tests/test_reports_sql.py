@@ -22,6 +22,7 @@ CASES = [
     ("refresh_pair_lookup", r.run_refresh_pair_lookup, r.WAREHOUSE_SHIPPING_PAIRS_SQL, ()),
     ("delivery_summary_append", r.run_delivery_summary_append, r.DELIVERY_SUMMARY_SQL, ()),
     ("refresh_delivery_summary", r.run_refresh_delivery_summary, r.DELIVERY_SUMMARY_SQL, ()),
+    ("flat_orders_report_job", r.run_flat_orders_report_job, r.FLAT_ORDERS_REPORT_JOB_SQL, ()),
 ]
 
 

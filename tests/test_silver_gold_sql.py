@@ -56,3 +56,10 @@ CUSTOMER_SELLER = [
 @pytest.mark.parametrize("name,fn,sql", CUSTOMER_SELLER, ids=[c[0] for c in CUSTOMER_SELLER])
 def test_customer_seller_reports_match_sql(spark, sf_dir, duck, name, fn, sql):
     assert_same_rows(fn(Marketplace(spark, sf_dir)), duck.sql(sql).df())
+
+
+def test_batch_build_counts_match_sql(spark, sf_dir, duck):
+    from marketlake.plans import marketplace
+
+    assert_same_rows(marketplace.run_marketplace_batch_build(spark, sf_dir),
+                     duck.sql(marketplace.MARKETPLACE_BATCH_BUILD_SQL).df())
