@@ -118,3 +118,35 @@ def test_item_staging_restart_takes_only_appends(spark):
     summary = {r["price_segment"]: r for r in items.item_segment_summary(items.enrich_items(staged)).collect()}
     assert summary["high"]["total_orders"] == 1 and summary["high"]["total_revenue"] is None
     assert staged.where(F.col("order_id") == "o1").first()["total_amount"] == 50.0
+
+
+def test_customer_feed_merged_file_by_file_equals_all_at_once(spark):
+    import time
+
+    from marketlake.plans import changes
+    from marketlake.sources.store import TableStore
+    from marketlake.streaming.changes import merge_customer_feed
+
+    base, landing, out, ckpt = _run()
+    store = TableStore(spark, out)
+    header = "customer_id,customer_name,membership_level,city,email,operation_ts"
+    # made-up customers and changes; each file is stamped with its landing time
+    batches = [
+        ("c/1.csv", [header, "1,Ana,Standard,Lakemont,ana@mail.example,2018-01-01 00:00:00",
+                     "2,Bo,Silver,Ashgrove,bo@mail.example,2018-01-01 00:00:00"]),
+        ("c/2.csv", [header, "1,Ana,Gold,Lakemont,ana@mail.example,2018-02-01 00:00:00",
+                     "3,Cy,Premium,Rio,cy@mail.example,2018-02-01 00:00:00", ",NoId,Gold,X,x@mail.example,"]),
+        ("c/3.csv", [header + "\r", "2,Bo,Gold,Ashgrove,bo@mail.example,2017-12-01 00:00:00\r",
+                     "4,,Gold,X,x@mail.example,2018-03-01 00:00:00\r"]),
+    ]
+    stamp = time.time() - 1000
+    for i, (name, lines) in enumerate(batches):
+        _land(landing, name, lines)
+        os.utime(os.path.join(landing, name), (stamp + i, stamp + i))
+    current = {r["customer_id"]: r for r in merge_customer_feed(spark, landing, store, ckpt).collect()}
+    assert current[1]["membership_level"] == "Gold"
+    assert current[2]["membership_level"] == "Silver"  # the later file carries an older change
+    assert set(current) == {1, 2, 3}
+    again = merge_customer_feed(spark, landing, store, ckpt).collect()
+    assert sorted(map(tuple, again)) == sorted(tuple(r) for r in current.values())
+    assert files.read_batches(spark, store.path("customer_change_quarantine")).count() == 2
