@@ -350,6 +350,13 @@ def run_quarantine_audit(spark: SparkSession, folder: str) -> DataFrame:
     return build_quarantine_audit(m.staged_reviews, m.silver_reviews)
 
 
+def store_history_slice(store, report: DataFrame, history: str = "missing_profile_history") -> DataFrame:
+    """Write a report as its `run_ts` slice of the history (a partition); other runs stay untouched."""
+    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_ts")
+     .parquet(store.path(history)))
+    return store.read(history)
+
+
 def run_missing_profile_history(spark: SparkSession, folder: str, run_ts: _dt.datetime | None = None,
                                 history: str = "missing_profile_history") -> DataFrame:
     """Store this run's missing-value report as the `run_ts` slice of the history; return that slice."""
@@ -358,9 +365,9 @@ def run_missing_profile_history(spark: SparkSession, folder: str, run_ts: _dt.da
     ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     report = run_missing_value_report(spark, folder).select(
         F.lit(ts).cast("timestamp").alias("run_ts"), "table_name", "column_name", "missing_count", "missing_ratio")
-    store = default_store(spark)
-    stored = store.replace_slices(report, history, ["run_ts"], report.select("run_ts").limit(1))
-    return stored.where(F.col("run_ts") == F.lit(ts).cast("timestamp"))
+    stored = store_history_slice(default_store(spark), report, history)
+    return (stored.where(F.col("run_ts") == F.lit(ts).cast("timestamp"))
+            .select(F.col("run_ts").cast("timestamp"), "table_name", "column_name", "missing_count", "missing_ratio"))
 
 
 # --------------------------------------------------------------------------- reference SQL

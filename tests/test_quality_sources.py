@@ -88,3 +88,19 @@ def test_csv_readers(spark):
     big = files.largest_files(spark, root, k=1).first()
     assert big["path"].endswith("one.csv") and math.isclose(big["size_kb"], round(45 / 1024, 2))
     assert files.read_binary_files(spark, os.path.join(root, "b/*.csv")).first()["length"] == 22
+
+
+def test_history_keeps_one_slice_per_run(spark, sf_dir):
+    import datetime as dt
+
+    from marketlake.sources.store import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    df = spark.createDataFrame([("t", "c", 1, 0.5)], "table_name string, column_name string, missing_count bigint, "
+                                                      "missing_ratio double")
+    from pyspark.sql import functions as F
+
+    for ts in (t1, t2, t1):
+        hist = quality.store_history_slice(store, df.select(F.lit(ts).alias("run_ts"), "*"), "hist")
+    assert hist.count() == 2
