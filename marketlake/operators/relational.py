@@ -143,6 +143,9 @@ def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
     single-task sort or an in-memory value map. Only the two values around the quantile's
     position reach the driver. NULLs are ignored; None when there is no value.
     """
+    from marketlake.session import work_root
+
+    work_root(df.sparkSession)  # makes sure a shared checkpoint folder is set
     vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranked = (vals.repartitionByRange(parts, "v").sortWithinPartitions("v")

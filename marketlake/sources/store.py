@@ -90,8 +90,31 @@ class TableStore:
 
         return self.rewrite(name, merged)
 
+    def publish(self, name: str, table: str | None = None, comment: str | None = None,
+                column_comments: dict[str, str] | None = None) -> DataFrame:
+        """Register the stored table in the session catalog as an external table, with comments.
+
+        `table` may be qualified (`schema.table`); the schema is created on demand. Dropping the
+        catalog entry later leaves the files in place.
+        """
+        qualified = table or name
+        if "." in qualified:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified.rsplit('.', 1)[0]}")
+        location = self.path(name).replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'")
+        self.spark.sql(f"REFRESH TABLE {qualified}")
+        if comment is not None:
+            self.spark.sql(f"COMMENT ON TABLE {qualified} IS {_sql_literal(comment)}")
+        for col, text in (column_comments or {}).items():
+            self.spark.sql(f"ALTER TABLE {qualified} ALTER COLUMN `{col}` COMMENT {_sql_literal(text)}")
+        return self.spark.table(qualified)
+
     def _delete(self, path: str) -> None:
         """Remove a folder this store made itself in the same run (stage folders only)."""
         fs, jpath = self._jfs(path)
         if fs.exists(jpath):
             fs.delete(jpath, True)
+
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -104,3 +104,16 @@ def test_history_keeps_one_slice_per_run(spark, sf_dir):
     for ts in (t1, t2, t1):
         hist = quality.store_history_slice(store, df.select(F.lit(ts).alias("run_ts"), "*"), "hist")
     assert hist.count() == 2
+
+
+def test_publish_with_comments(spark):
+    from marketlake.sources.store import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.replace(spark.createDataFrame([(1, "a")], "id int, name string"), "people")
+    t = store.publish("people", "silver_test.people", comment="People's table", column_comments={"id": "the key"})
+    assert t.count() == 1
+    described = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE silver_test.people").collect()}
+    assert described["id"] == "the key"
+    info = spark.sql("DESCRIBE TABLE EXTENDED silver_test.people").collect()
+    assert any(r["data_type"] == "People's table" for r in info)
