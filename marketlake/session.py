@@ -29,11 +29,11 @@ def work_root(spark: SparkSession) -> str:
     back to a folder inside the session's warehouse, which is shared storage as well, and make it
     the checkpoint folder too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context_dir = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marketlake_work"
+    if not context_dir:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
