@@ -9,6 +9,7 @@ reading each layer back from storage before building the next.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -238,24 +239,39 @@ def run_seller_city_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return gold.build_seller_city_pareto(Marketplace(spark, folder).silver_sellers)
 
 
-def run_marketplace_batch_build(spark: SparkSession, folder: str, now: _dt.datetime | None = None) -> DataFrame:
+def _write_layer(jobs: dict[str, "callable"], parallel: int) -> dict[str, DataFrame]:
+    """Run the independent table writes of one layer, several Spark jobs at a time."""
+    if parallel <= 1:
+        return {name: job() for name, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def run_marketplace_batch_build(spark: SparkSession, folder: str, now: _dt.datetime | None = None,
+                                parallel: int = 4) -> DataFrame:
     """The whole batch job: bronze copies, silver tables, quarantine, gold tables; one count per table.
 
-    Each layer is stored and read back before the next is built, so a lost executor only
-    recomputes from the last stored layer. A rerun replaces every table.
+    Layers run in order and each is stored and read back before the next is built, so a lost
+    executor only recomputes from the last stored layer. Within a layer the tables are
+    independent and are written `parallel` jobs at a time. A rerun replaces every table.
     """
     store = default_store(spark)
-    bronze = {n: store.replace(read_raw(spark, folder, n), f"bronze_{n}") for n in MARKETPLACE_TABLES}
+    bronze = _write_layer({n: (lambda n=n: store.replace(read_raw(spark, folder, n), f"bronze_{n}"))
+                           for n in MARKETPLACE_TABLES}, parallel)
     m = Marketplace(spark, bronze=bronze, now=now)
-    stored: dict[str, DataFrame] = {}
+    silver_jobs = {}
     for name in SILVER_TABLES:
         df = getattr(m, name)
-        stored[name] = store_silver_reviews(store, df) if name == "silver_reviews" else store.replace(df, name)
+        silver_jobs[name] = ((lambda df=df: store_silver_reviews(store, df)) if name == "silver_reviews"
+                             else (lambda df=df, name=name: store.replace(df, name)))
+    stored = _write_layer(silver_jobs, parallel)
     g = Marketplace(spark, bronze=bronze, now=now)
     for name in SILVER_TABLES:
         g.__dict__[name] = stored[name]
-    for name in GOLD_TABLES:
-        stored[name] = store.replace(getattr(g, name), name)
+    gold_frames = {name: getattr(g, name) for name in GOLD_TABLES}
+    stored.update(_write_layer({name: (lambda df=df, name=name: store.replace(df, name))
+                                for name, df in gold_frames.items()}, parallel))
     names = [f"bronze_{n}" for n in MARKETPLACE_TABLES] + list(SILVER_TABLES) + list(GOLD_TABLES)
     tables = {**{f"bronze_{n}": bronze[n] for n in MARKETPLACE_TABLES}, **stored}
     counts = [tables[n].agg(F.count(F.lit(1)).alias("row_cnt")).select(F.lit(n).alias("table_name"), "row_cnt")
