@@ -548,7 +548,7 @@ def run_impute_category_median(spark: SparkSession, folder: str) -> DataFrame:
     return build_impute_category_median(read_raw(spark, folder, "products"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables stating what each analytic returns.
 
 _R2 = "CAST(ROUND(CAST({} AS DECIMAL(38,9)), 2) AS DOUBLE)"

@@ -202,7 +202,7 @@ def build_translated_category_summary(summary: DataFrame, lookup: DataFrame) ->
     return out.withColumn("category_en_display", display_label("category_en"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables stating what each gold step returns (see silver.py).
 
 ORDER_PERFORMANCE_SQL = f"""

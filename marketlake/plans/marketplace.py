@@ -280,7 +280,7 @@ def run_marketplace_batch_build(spark: SparkSession, folder: str, now: _dt.datet
 
 
 # DuckDB statement stating the batch build's result: each stored table's row count, from the
-# reference SQL of the step that builds it.
+# expected-result SQL of the step that builds it.
 def _count_sql(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS table_name, COUNT(*) AS row_cnt FROM ({sql}) q"
 

@@ -370,7 +370,7 @@ def run_missing_profile_history(spark: SparkSession, folder: str, run_ts: _dt.da
             .select(F.col("run_ts").cast("timestamp"), "table_name", "column_name", "missing_count", "missing_ratio"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables stating what each audit returns; the per-column ones are
 # spelled out from the raw column list.
 

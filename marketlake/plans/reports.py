@@ -314,7 +314,7 @@ def run_flat_orders_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionAll, counts)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw export stating what each report returns.
 
 CLEAN_FLAT_ORDERS_SQL = """
@@ -395,7 +395,7 @@ FROM ({CLEAN_FLAT_ORDERS_SQL}) c
 WHERE warehouse_code IS NOT NULL AND shipping_type IS NOT NULL GROUP BY warehouse_code, shipping_type
 """
 
-# The report job's result: each stored output's row count, from the reference SQL of its step.
+# The report job's result: each stored output's row count, from the expected-result SQL of its step.
 FLAT_ORDERS_REPORT_JOB_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS row_cnt FROM ({sql}) q" for name, sql in [
         ("clean_flat_orders", CLEAN_FLAT_ORDERS_SQL), ("flat_orders_quality_snapshot", FLAT_ORDERS_QUALITY_COUNTS_SQL),

@@ -278,7 +278,7 @@ def build_category_lookup(translation: DataFrame) -> DataFrame:
                               F.col("product_category_name_english").alias("category_en"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw tables that state what each cleaning step returns; the tests
 # compare the DataFrame jobs with them. Exact decimal rounding is written out as casts.
 

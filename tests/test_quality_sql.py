@@ -1,4 +1,4 @@
-"""Quality audits and the file inventory return what their reference SQL states, on sf0.01."""
+"""Quality audits and the file inventory return what their expected-result SQL states, on sf0.01."""
 
 from __future__ import annotations
 

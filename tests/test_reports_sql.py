@@ -1,4 +1,4 @@
-"""The wide-export reports return what their reference SQL states, on the sf0.01 tables."""
+"""The wide-export reports return what their expected-result SQL states, on the sf0.01 tables."""
 
 from __future__ import annotations
 

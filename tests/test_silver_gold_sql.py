@@ -1,4 +1,4 @@
-"""The silver and gold jobs return exactly what their reference SQL states, on the sf0.01 tables."""
+"""The silver and gold jobs return exactly what their expected-result SQL states, on the sf0.01 tables."""
 
 from __future__ import annotations
 
