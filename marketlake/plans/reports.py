@@ -127,9 +127,9 @@ def build_top_status_sales(clean: DataFrame, status: str | None = None) -> DataF
     """
     if status is None:
         chosen = build_order_status_frequency(clean).limit(1).select("order_status")
+        rows = clean.join(chosen, "order_status", "left_semi")
     else:
-        chosen = clean.sparkSession.range(1).select(F.lit(status).alias("order_status"))
-    rows = clean.join(chosen, "order_status", "left_semi")
+        rows = clean.where(F.col("order_status") == F.lit(status))  # pushed down to the scan
     return rows.groupBy("state", "order_status").agg(*sales_measures())
 
 
@@ -228,10 +228,15 @@ def run_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 def run_segment_sales_fanout(spark: SparkSession, folder: str, segments: Sequence[str] | None = None) -> DataFrame:
     """The per-segment report: one stored output per segment, returned as their union."""
     clean = clean_flat_orders(spark, folder)
-    keys = (build_customer_segments(clean) if segments is None
-            else spark.createDataFrame([(s,) for s in segments], "customer_segment string"))
-    stored = store_segment_outputs(report_store(spark, folder), build_segment_sales(clean, keys))
-    out = stored.join(keys, "customer_segment", "left_semi")
+    if segments is None:
+        keys = build_customer_segments(clean)
+        stored = store_segment_outputs(report_store(spark, folder), build_segment_sales(clean, keys))
+        out = stored.join(keys, "customer_segment", "left_semi")
+    else:
+        listed = clean.where(F.col("customer_segment").isin(list(segments)))  # pushed down to the scan
+        sales = listed.groupBy("customer_segment", "state").agg(*sales_measures())
+        out = store_segment_outputs(report_store(spark, folder), sales).where(
+            F.col("customer_segment").isin(list(segments)))
     return out.select("customer_segment", "state", "total_orders", "total_sales_amount", "avg_delivery_days")
 
 

@@ -74,3 +74,12 @@ def test_segment_outputs_are_partitions(spark, sf_dir):
     if os.path.isdir(fs_root):
         parts = {p.split("=", 1)[1] for p in os.listdir(fs_root) if p.startswith("customer_segment=")}
         assert segs <= parts
+
+
+def test_given_status_and_segments_filter_at_the_scan(spark, sf_dir):
+    df = r.run_top_status_sales(spark, sf_dir, status="shipped")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(Order_Status), EqualTo(Order_Status,shipped)]" in plan
+    assert df.where("order_status <> 'shipped'").count() == 0
+    seg = r.run_segment_sales_fanout(spark, sf_dir, segments=["consumer", "enterprise"])
+    assert {x[0] for x in seg.select("customer_segment").distinct().collect()} == {"consumer", "enterprise"}
