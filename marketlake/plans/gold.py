@@ -81,15 +81,15 @@ def build_avg_order_value(perf: DataFrame) -> DataFrame:
     return perf.agg(round_half_up(exact_avg("order_value"), 2).alias("avg_order_value"))
 
 
-# SQL bodies of the stored functions; they read the `order_performance` table or view.
+# SQL bodies of the stored functions over a table of `order_performance` rows.
 AVG_ORDER_VALUE_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION avg_order_value()
+CREATE OR REPLACE {kind} FUNCTION avg_order_value()
 RETURNS DOUBLE
-RETURN (SELECT CAST(ROUND(AVG(CAST(order_value AS DECIMAL(24,8))), 2) AS DOUBLE) FROM order_performance)
+RETURN (SELECT CAST(ROUND(AVG(CAST(order_value AS DECIMAL(24,8))), 2) AS DOUBLE) FROM {table})
 """
 
 ORDER_PERFORMANCE_SUMMARY_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION order_performance_summary(
+CREATE OR REPLACE {kind} FUNCTION order_performance_summary(
     payment_filter STRING DEFAULT NULL, min_order_value DOUBLE DEFAULT NULL, max_delivery_days INT DEFAULT NULL)
 RETURNS TABLE (payment_type STRING, order_count BIGINT, avg_order_value DOUBLE, avg_review DOUBLE,
                avg_delivery_days DOUBLE)
@@ -99,7 +99,7 @@ RETURN
          CAST(ROUND(AVG(CAST(order_value AS DECIMAL(24,8))), 2) AS DOUBLE) AS avg_order_value,
          CAST(ROUND(AVG(CAST(avg_review_score AS DECIMAL(24,8))), 2) AS DOUBLE) AS avg_review,
          CAST(ROUND(AVG(CAST(delivery_days AS DECIMAL(24,8))), 2) AS DOUBLE) AS avg_delivery_days
-  FROM order_performance
+  FROM {table}
   WHERE (payment_filter IS NULL OR payment_type = payment_filter)
     AND (min_order_value IS NULL OR order_value >= min_order_value)
     AND (max_delivery_days IS NULL OR delivery_days <= max_delivery_days)
@@ -107,10 +107,15 @@ RETURN
 """
 
 
-def register_order_functions(spark: SparkSession) -> None:
-    """Register `avg_order_value()` and `order_performance_summary(...)` over `order_performance`."""
-    spark.sql(AVG_ORDER_VALUE_FUNCTION)
-    spark.sql(ORDER_PERFORMANCE_SUMMARY_FUNCTION)
+def register_order_functions(spark: SparkSession, table: str = "order_performance", persistent: bool = True) -> None:
+    """Store `avg_order_value()` and `order_performance_summary(...)` in the current schema.
+
+    With `persistent`, `table` must be a catalog table and the functions outlive the session;
+    otherwise they are session functions (which may also read a temporary view).
+    """
+    kind = "" if persistent else "TEMPORARY"
+    spark.sql(AVG_ORDER_VALUE_FUNCTION.format(kind=kind, table=table))
+    spark.sql(ORDER_PERFORMANCE_SUMMARY_FUNCTION.format(kind=kind, table=table))
 
 
 def build_order_performance_by_payment(perf: DataFrame, payment_filter: str | None = None,

@@ -202,9 +202,20 @@ def run_delivery_speed_satisfaction(spark: SparkSession, folder: str) -> DataFra
     return gold.build_delivery_speed_satisfaction(Marketplace(spark, folder).order_performance)
 
 
+GOLD_SCHEMA = "marketlake_gold"
+
+
 def _stored_order_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the gold order table, publish it in the catalog and store the SQL functions over it."""
+    from pyspark.errors import AnalysisException
+
     perf = run_order_performance(spark, folder)
-    gold.register_order_functions(spark)
+    try:
+        default_store(spark).publish("order_performance", f"{GOLD_SCHEMA}.order_performance",
+                                     comment="One row per order: timing, value, items, payments, mean review")
+        gold.register_order_functions(spark, f"{GOLD_SCHEMA}.order_performance", persistent=True)
+    except AnalysisException:
+        gold.register_order_functions(spark, "order_performance", persistent=False)
     return perf
 
 

@@ -63,3 +63,14 @@ def test_batch_build_counts_match_sql(spark, sf_dir, duck):
 
     assert_same_rows(marketplace.run_marketplace_batch_build(spark, sf_dir),
                      duck.sql(marketplace.MARKETPLACE_BATCH_BUILD_SQL).df())
+
+
+def test_stored_table_function_agrees_with_dataframe_form(spark, sf_dir):
+    from marketlake.plans import marketplace
+
+    args = dict(payment_filter="credit_card", min_order_value=50.0, max_delivery_days=10)
+    stored = marketplace.run_order_performance_by_payment(spark, sf_dir, **args)
+    direct = gold.build_order_performance_by_payment(Marketplace(spark, sf_dir).order_performance, **args)
+    assert sorted(stored.collect()) == sorted(direct.collect())
+    assert spark.sql("SELECT avg_order_value() AS v").first()["v"] == \
+        gold.build_avg_order_value(Marketplace(spark, sf_dir).order_performance).first()[0]
