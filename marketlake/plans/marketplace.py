@@ -204,6 +204,47 @@ def run_delivery_speed_satisfaction(spark: SparkSession, folder: str) -> DataFra
 
 GOLD_SCHEMA = "marketlake_gold"
 
+# Catalog descriptions of the stored tables.
+TABLE_COMMENTS = {
+    "silver_orders": "Orders with dates, hours, weekdays, day gaps, part of day, status group and integrity flags",
+    "silver_order_items": "One row per order line: latest limit date, then highest price; bad values flagged",
+    "silver_payments": "Payments with normalised type and decimal money; not deduplicated",
+    "silver_reviews": "One row per review id with a score of 1 to 5; title backfilled from the message",
+    "review_quarantine": "Staged reviews with a missing id or score, or a time text that does not parse",
+    "silver_customers": "Customers without NULL ids or exact duplicate rows; city and state normalised",
+    "silver_sellers": "One row per seller id; city and state normalised",
+    "silver_products": "Plausible products with defaults, category-mean lengths, volume and density",
+    "silver_geolocation": "One row per zip prefix: mean point and most frequent folded city and state",
+    "category_lookup": "Category names in Portuguese and English",
+    "order_performance": "One row per order: timing, value, items, payments, mean review",
+    "product_category_summary": "Mean product measures per category",
+    "translated_category_summary": "Category summary with English names and display labels",
+}
+COLUMN_COMMENTS = {
+    "silver_reviews": {"review_score": "1 to 5; the table refuses other values",
+                       "review_comment_title": "title, or the first 50 characters of the message"},
+}
+
+
+def publish_layers(store: TableStore, names: list[str]) -> None:
+    """Register stored tables in one catalog schema per layer (bronze, silver, gold) with comments.
+
+    Catalogs that refuse external tables leave the stored files as they are.
+    """
+    from pyspark.errors import AnalysisException
+
+    for name in names:
+        if name.startswith("bronze_"):
+            qualified = f"marketlake_bronze.{name[len('bronze_'):]}"
+        elif name in GOLD_TABLES:
+            qualified = f"{GOLD_SCHEMA}.{name}"
+        else:
+            qualified = f"marketlake_silver.{name}"
+        try:
+            store.publish(name, qualified, TABLE_COMMENTS.get(name), COLUMN_COMMENTS.get(name))
+        except AnalysisException:
+            return
+
 
 def _stored_order_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Store the gold order table, publish it in the catalog and store the SQL functions over it."""
@@ -285,6 +326,7 @@ def run_marketplace_batch_build(spark: SparkSession, folder: str, now: _dt.datet
                                 for name, df in gold_frames.items()}, parallel))
     names = [f"bronze_{n}" for n in MARKETPLACE_TABLES] + list(SILVER_TABLES) + list(GOLD_TABLES)
     tables = {**{f"bronze_{n}": bronze[n] for n in MARKETPLACE_TABLES}, **stored}
+    publish_layers(store, names)
     counts = [tables[n].agg(F.count(F.lit(1)).alias("row_cnt")).select(F.lit(n).alias("table_name"), "row_cnt")
               for n in names]
     return reduce(DataFrame.unionAll, counts)
