@@ -12,6 +12,7 @@ from marketlake.operators.relational import (
     lookup_with_fallback,
     optional_filters,
     running_share,
+    sequence_within_key,
     top_k,
 )
 
@@ -27,6 +28,7 @@ __all__ = [
     "lookup_with_fallback",
     "optional_filters",
     "running_share",
+    "sequence_within_key",
     "top_k",
 ]
 from marketlake.operators.transforms import (

@@ -166,3 +166,42 @@ def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
               .where(F.col("idx").isin(lo, hi)).select("idx", "v").collect())
     at = {r["idx"]: r["v"] for r in picked}
     return at[lo] + (at[hi] - at[lo]) * (pos - lo)
+
+
+def sequence_within_key(df: DataFrame, key: str, order: Sequence[str], next_of: str,
+                        seq_col: str = "_seq", next_col: str = "_next") -> DataFrame:
+    """Number rows 1, 2, ... within each key in `order`, and give each row the next row's `next_of`.
+
+    Equivalent to `row_number()` and `lead(next_of)` over a window partitioned by `key`, but a
+    key holding a large share of the rows is not sorted in one task: rows are range-partitioned
+    on (key, order) and checkpointed, so a hot key spans many partitions. Each (partition, key)
+    segment gets its offset from the segments before it (one row per segment), and a row's next
+    value is the following row of its partition, or the first row of the key's next segment.
+    Order columns must not be NULL.
+    """
+    from marketlake.session import work_root
+
+    work_root(df.sparkSession)
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sort_cols = [key, *order]
+    low_bits = (1 << 33) - 1
+    ranged = (df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
+    ranged = ranged.withColumns({"_pid": F.shiftright("_mid", 33),
+                                 "_idx": F.col("_mid").bitwiseAND(F.lit(low_bits))}).drop("_mid")
+    segments = ranged.groupBy("_pid", key).agg(
+        F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"),
+        F.min_by(next_of, "_idx").alias("_first_val"))
+    by_key = Window.partitionBy(key).orderBy("_pid")
+    segments = segments.select(
+        "_pid", key, "_first", "_n",
+        F.coalesce(F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead("_first_val").over(by_key).alias("_next_seg_val"))
+    following = ranged.select("_pid", (F.col("_idx") - 1).alias("_idx"), F.col(next_of).alias("_next_in"))
+    joined = (ranged.join(segments, ["_pid", key]).join(following, ["_pid", "_idx"], "left"))
+    pos = F.col("_idx") - F.col("_first")
+    return joined.select(
+        *df.columns,
+        (F.col("_offset") + pos + 1).cast("int").alias(seq_col),
+        F.when(pos + 1 < F.col("_n"), F.col("_next_in")).otherwise(F.col("_next_seg_val")).alias(next_col),
+    )

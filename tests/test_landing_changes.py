@@ -133,3 +133,12 @@ def test_email_validation(spark):
            for r in changes.build_email_validation(_lines(spark, files, "customer_updates")).collect()}
     assert got == {2: ("ana@mail.example", True), 3: ("bo@mail", False), 4: (None, False),
                    5: ("a b@x.example", False), 6: ("UP.per+tag@Sub-Domain.Example.COM", True), 7: ("x@y.z1", False)}
+
+
+def test_history_skew_safe_equals_window_form(spark, sf_dir):
+    from marketlake.sources.raw import read_raw
+
+    valid, _ = changes.split_by_expectations(changes.parse_customer_changes(read_raw(spark, sf_dir, "landing_lines")))
+    spread = sorted(tuple(r) for r in changes.build_change_history(valid, skew_safe=True).collect())
+    window = sorted(tuple(r) for r in changes.build_change_history(valid, skew_safe=False).collect())
+    assert spread == window and len(spread) > 0

@@ -111,3 +111,19 @@ def test_header_binding_matches_csv_module(spark, header, records):
     want = sorted((i + 2, *[(dict(zip(parsed[0], rec)).get(c) or None) for c in ["id", "x", "y"]])
                   for i, rec in enumerate(parsed[1:]))
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(min_value=0, max_value=9),
+                          st.integers(min_value=0, max_value=3)), min_size=1, max_size=60, unique=True))
+def test_sequence_within_key_matches_window(spark, rows):
+    from pyspark.sql import Window
+
+    from marketlake.operators.relational import sequence_within_key
+
+    df = spark.createDataFrame(rows, "k string, t int, u int").repartition(5)
+    got = sorted(tuple(r) for r in sequence_within_key(df, "k", ["t", "u"], "t", "seq", "nxt").collect())
+    w = Window.partitionBy("k").orderBy("t", "u")
+    want = sorted(tuple(r) for r in df.select("k", "t", "u", F.row_number().over(w).alias("seq"),
+                                               F.lead("t").over(w).alias("nxt")).collect())
+    assert got == want
