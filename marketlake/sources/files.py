@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.sources.landing import bind_by_header, strip_cr
+from marketlake.sources.landing import bind_by_header, number_lines, strip_cr
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False,
@@ -38,13 +38,14 @@ def with_file_metadata(df: DataFrame, out: str = "source_file") -> DataFrame:
 
 
 def read_file_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """(file_name, line_no, line) for every non-empty line of the matching files under `path`."""
-    files = (spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-             .option("pathGlobFilter", glob).load(path))
-    lines = files.select(F.col("_metadata.file_path").alias("file_name"),
-                         F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    return lines.where(strip_cr("line") != "").select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
-                                                       "line")
+    """(file_name, line_no, line) for every non-empty line of the matching files under `path`.
+
+    Files are read line by line in splits, so a large file is spread over many tasks.
+    """
+    raw = (spark.read.format("text").option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(path)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line")))
+    return number_lines(raw).where(strip_cr("line") != "").select("file_name", "line_no", "line")
 
 
 def read_csv_folder(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:

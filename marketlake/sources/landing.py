@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,24 @@ def strip_cr(col: str | Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give each line of a line-mode file read its 1-based number within its file.
+
+    `raw` has `file_name`, `_block` (the start offset of the file split the line came from) and
+    `line`, in scan order. Within a split the lines keep file order, so a line's number is its
+    rank inside its split plus the lines of the earlier splits of the same file (one row per
+    split). No file has to fit in one task.
+    """
+    with_id = raw.withColumn("_mid", F.monotonically_increasing_id())
+    ranked = with_id.withColumn("_pos", F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_mid")))
+    splits = ranked.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    numbered = ranked.join(offsets, ["file_name", "_block"])
+    rest = [c for c in raw.columns if c not in ("_block", "line")]
+    return numbered.select(*rest, (F.col("_off") + F.col("_pos")).cast("int").alias("line_no"), "line")
+
+
 def header_width(lines: DataFrame) -> int:
     """The widest header among the files (one small aggregate over header lines only)."""
     w = (lines.where(F.col("line_no") == 1)

@@ -150,3 +150,22 @@ def test_customer_feed_merged_file_by_file_equals_all_at_once(spark):
     again = merge_customer_feed(spark, landing, store, ckpt).collect()
     assert sorted(map(tuple, again)) == sorted(tuple(r) for r in current.values())
     assert files.read_batches(spark, store.path("customer_change_quarantine")).count() == 2
+
+
+def test_line_numbers_survive_file_splits(spark):
+    from marketlake.sources.files import read_file_lines
+
+    base, landing, _, _ = _run()
+    lines = ["h1,h2"] + [f"{i},{'x' * (i % 7)}" for i in range(400)]
+    _land(landing, "big/one.csv", lines)
+    _land(landing, "big/two.csv", ["h1,h2", "a,b", "", "c,d\r"])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]): r["line"]
+               for r in read_file_lines(spark, landing).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {("one.csv", i + 1): line for i, line in enumerate(lines)}
+    want.update({("two.csv", 1): "h1,h2", ("two.csv", 2): "a,b", ("two.csv", 4): "c,d"})
+    assert got == want
