@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.numeric import exact, exact_avg, exact_sum, round_half_up
+from marketlake.functions.numeric import exact, exact_avg, round_half_up
 from marketlake.functions.text import display_label
 from marketlake.operators.relational import (
     Order,

@@ -45,13 +45,10 @@ def header_width(lines: DataFrame) -> int:
     return int(w or 1)
 
 
-def bind_by_header(lines: DataFrame, columns: Sequence[str], rescue: bool = False, width: int | None = None,
-                   keep: Sequence[str] = ("feed", "file_name", "landed_at", "line_no")) -> DataFrame:
-    """One row per data line with each of `columns` as its raw text, found by header name.
+def parse_fields(lines: DataFrame, width: int | None = None) -> DataFrame:
+    """Data lines joined to their file's header: `_header` (names) and `_arr` (raw field texts).
 
-    A column the file lacks is NULL; an empty field is NULL; quotes are removed. With `rescue`,
-    `_rescued_data` holds the file's other columns as a JSON object of name to raw text (NULL when
-    there are none with a value).
+    Fields are parsed with Spark's CSV parser (quotes removed, an empty field is NULL).
     """
     width = width or header_width(lines)
     text = lines.withColumn("_text", strip_cr("line"))
@@ -59,18 +56,33 @@ def bind_by_header(lines: DataFrame, columns: Sequence[str], rescue: bool = Fals
     data = text.where(F.col("line_no") > 1).join(headers, "file_name", "inner")
     schema = ", ".join(f"_f{i} string" for i in range(width))
     parsed = data.withColumn("_fields", F.from_csv("_text", schema, {"escape": '"', "mode": "PERMISSIVE"}))
-    fields = F.array(*[F.col(f"_fields._f{i}") for i in range(width)])
-    parsed = parsed.withColumn("_arr", fields)
+    return parsed.withColumn("_arr", F.array(*[F.col(f"_fields._f{i}") for i in range(width)]))
+
+
+def field(name: str) -> Column:
+    """The raw text of the named field in a `parse_fields` row; NULL when the file lacks the column."""
+    pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
+    return F.when(pos > 0, F.try_element_at(F.col("_arr"), pos))
+
 
-    def pick(name: str) -> Column:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.try_element_at(F.col("_arr"), pos))
+def fields_by_name() -> Column:
+    """Every field of a `parse_fields` row as a map from header name to raw text, in header order."""
+    return F.map_from_arrays(F.col("_header"), F.slice(F.col("_arr"), 1, F.size(F.col("_header"))))
 
-    out = [F.col(k) for k in keep if k in lines.columns] + [pick(c).alias(c) for c in columns]
+
+def bind_by_header(lines: DataFrame, columns: Sequence[str], rescue: bool = False, width: int | None = None,
+                   keep: Sequence[str] = ("feed", "file_name", "landed_at", "line_no")) -> DataFrame:
+    """One row per data line with each of `columns` as its raw text, found by header name.
+
+    A column the file lacks is NULL; an empty field is NULL; quotes are removed. With `rescue`,
+    `_rescued_data` holds the file's other columns as a JSON object of name to raw text (NULL when
+    there are none with a value).
+    """
+    parsed = parse_fields(lines, width)
+    out = [F.col(k) for k in keep if k in lines.columns] + [field(c).alias(c) for c in columns]
     if rescue:
         known = F.array(*[F.lit(c) for c in columns])
-        pairs = F.map_from_arrays(F.col("_header"), F.slice(F.col("_arr"), 1, F.size(F.col("_header"))))
-        extra = F.map_filter(pairs, lambda k, v: ~F.array_contains(known, k) & v.isNotNull())
+        extra = F.map_filter(fields_by_name(), lambda k, v: ~F.array_contains(known, k) & v.isNotNull())
         out.append(F.when(F.cardinality(extra) > 0, F.to_json(extra)).alias("_rescued_data"))
     return parsed.select(*out)
 

@@ -123,7 +123,6 @@ def test_item_staging_restart_takes_only_appends(spark):
 def test_customer_feed_merged_file_by_file_equals_all_at_once(spark):
     import time
 
-    from marketlake.plans import changes
     from marketlake.sources.store import TableStore
     from marketlake.streaming.changes import merge_customer_feed
 
