@@ -760,3 +760,93 @@ SELECT p.product_id, p.product_category_name, COALESCE(w, mw) AS product_weight_
     + (d IS NULL AND md IS NOT NULL)::INT AS INTEGER) AS filled_cells
 FROM p JOIN m ON p.product_category_name = m.product_category_name
 """
+
+_CUSTOMER_LOCATIONS = f"""
+(SELECT customer_id, customer_state, customer_zip_code_prefix FROM (
+   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY customer_state NULLS LAST,
+     customer_zip_code_prefix NULLS LAST, customer_city NULLS LAST) AS rn
+   FROM ({SILVER_CUSTOMERS_SQL}) c) x WHERE rn = 1)
+"""
+
+_HAVERSINE = ("2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(s_lat) - radians(c_lat)) / 2), 2) "
+              "+ cos(radians(c_lat)) * cos(radians(s_lat)) * pow(sin((radians(s_lng) - radians(c_lng)) / 2), 2))))")
+
+_CORR = """CASE WHEN COUNT({y}) FILTER (WHERE {x} IS NOT NULL) >= 2
+  AND stddev_pop(CASE WHEN {y} IS NOT NULL THEN {x} END) > 0 AND stddev_pop(CASE WHEN {x} IS NOT NULL THEN {y} END) > 0
+  THEN covar_pop({x}, {y}) / (stddev_pop(CASE WHEN {y} IS NOT NULL THEN {x} END)
+                              * stddev_pop(CASE WHEN {x} IS NOT NULL THEN {y} END)) END"""
+
+REGIONAL_LOGISTICS_SQL = f"""
+WITH pts AS (SELECT geolocation_zip_code_prefix AS z, geolocation_lat AS lat, geolocation_lng AS lng
+             FROM ({SILVER_GEOLOCATION_SQL}) g),
+wc AS (SELECT c.customer_id, c.customer_state, p.lat AS c_lat, p.lng AS c_lng
+       FROM {_CUSTOMER_LOCATIONS} c LEFT JOIN pts p ON c.customer_zip_code_prefix = p.z),
+ws AS (SELECT s.seller_id, p.lat AS s_lat, p.lng AS s_lng
+       FROM ({SILVER_SELLERS_SQL}) s LEFT JOIN pts p ON s.seller_zip_code_prefix = p.z),
+owners AS (SELECT o.order_id, wc.customer_state, wc.c_lat, wc.c_lng
+           FROM (SELECT DISTINCT order_id, customer_id FROM ({SILVER_ORDERS_SQL}) x) o
+           LEFT JOIN wc ON o.customer_id = wc.customer_id),
+line_dist AS (SELECT i.order_id, {_HAVERSINE} AS km
+              FROM ({SILVER_ORDER_ITEMS_SQL}) i LEFT JOIN ws ON i.seller_id = ws.seller_id
+              JOIN owners ON i.order_id = owners.order_id),
+od AS (SELECT order_id, AVG(km) AS distance_km FROM line_dist GROUP BY order_id),
+po AS (SELECT p.order_id, p.delivery_days, p.delay_days, ow.customer_state, od.distance_km
+       FROM ({ORDER_PERFORMANCE_SQL}) p LEFT JOIN owners ow ON p.order_id = ow.order_id
+       LEFT JOIN od ON p.order_id = od.order_id)
+SELECT customer_state, COUNT(*) AS orders, COUNT(delivery_days) AS delivered_orders,
+  {_R2.format("AVG(delivery_days)")} AS avg_delivery_days, {_R2.format("AVG(delay_days)")} AS avg_delay_days,
+  COALESCE({_SHARE.format("COUNT(*) FILTER (WHERE delay_days > 0)", "NULLIF(COUNT(delay_days), 0)")}, 0.0)
+    AS late_share,
+  {_R2.format("AVG(distance_km)")} AS avg_distance_km,
+  CAST(ROUND(CAST({_CORR.format(x="distance_km", y="CAST(delivery_days AS DOUBLE)")} AS DECIMAL(38,9)), 4)
+    AS DOUBLE) AS distance_delivery_corr
+FROM po GROUP BY customer_state
+"""
+
+PAYMENT_BEHAVIOR_SQL = f"""
+WITH per_order AS (
+  SELECT order_id, first(payment_type ORDER BY payment_sequential, payment_type) AS payment_type,
+    SUM(payment_value) AS order_value, MAX(payment_installments) AS installments
+  FROM ({SILVER_PAYMENTS_SQL}) p GROUP BY order_id
+),
+placed AS (
+  SELECT po.*, cl.customer_state FROM per_order po
+  JOIN (SELECT DISTINCT order_id, customer_id FROM ({SILVER_ORDERS_SQL}) x) o ON po.order_id = o.order_id
+  LEFT JOIN {_CUSTOMER_LOCATIONS} cl ON o.customer_id = cl.customer_id
+)
+SELECT payment_type, customer_state,
+  CASE WHEN installments >= 13 THEN '13+' WHEN installments >= 7 THEN '7-12' WHEN installments >= 4 THEN '4-6'
+       WHEN installments >= 2 THEN '2-3' WHEN installments = 1 THEN '1' ELSE 'none' END AS installment_band,
+  COUNT(*) AS orders, {_R2.format("SUM(order_value)")} AS total_value, {_R2.format("AVG(order_value)")}
+    AS avg_order_value,
+  COUNT(*) FILTER (WHERE order_value >= 500) AS high_ticket_orders,
+  COUNT(*) FILTER (WHERE order_value < 50) AS low_ticket_orders
+FROM placed GROUP BY 1, 2, 3
+"""
+
+BUSINESS_KPIS_SQL = f"""
+WITH placed AS (
+  SELECT p.*, cl.customer_state FROM ({ORDER_PERFORMANCE_SQL}) p
+  LEFT JOIN (SELECT DISTINCT order_id, customer_id FROM ({SILVER_ORDERS_SQL}) x) o ON p.order_id = o.order_id
+  LEFT JOIN {_CUSTOMER_LOCATIONS} cl ON o.customer_id = cl.customer_id
+),
+k AS (
+  SELECT COUNT(*) AS orders, COUNT(delay_days) AS delivered_orders,
+    COUNT(*) FILTER (WHERE delay_days <= 0) AS on_time, COUNT(avg_review_score) AS reviewed_orders,
+    COUNT(*) FILTER (WHERE avg_review_score >= 4) AS satisfied,
+    SUM(CAST(order_value AS DECIMAL(24,8))) AS revenue, COUNT(DISTINCT customer_state) AS regions,
+    AVG(CASE WHEN delay_days <= 0 THEN avg_review_score END) AS s_on_time,
+    AVG(CASE WHEN delay_days > 0 THEN avg_review_score END) AS s_late
+  FROM placed
+),
+s AS (SELECT COUNT(DISTINCT seller_id) AS active_sellers FROM ({SILVER_ORDER_ITEMS_SQL}) i)
+SELECT orders, delivered_orders,
+  COALESCE({_SHARE.format("on_time", "NULLIF(delivered_orders, 0)")}, 0.0) AS on_time_rate,
+  reviewed_orders, COALESCE({_SHARE.format("satisfied", "NULLIF(reviewed_orders, 0)")}, 0.0) AS satisfaction_index,
+  CAST(ROUND(revenue, 2) AS DOUBLE) AS revenue, active_sellers,
+  {_R2.format("revenue / active_sellers")} AS revenue_per_seller, regions,
+  {_R2.format("revenue / regions")} AS revenue_per_region,
+  {_R2.format("s_on_time")} AS avg_review_on_time, {_R2.format("s_late")} AS avg_review_late,
+  {_R2.format("s_on_time - s_late")} AS delay_impact
+FROM k, s
+"""
