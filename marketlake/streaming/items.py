@@ -39,3 +39,20 @@ def item_segment_summary(enriched: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("total_revenue"),
         F.avg("total_amount").alias("avg_order_value"),
     )
+
+
+# DuckDB statements over the raw order lines stating what the staged, enriched and summarised
+# streams hold once every append has been taken.
+ITEM_STREAM_STAGING_SQL = "SELECT *, price + freight_value AS total_amount FROM order_items"
+
+ITEM_ENRICHMENT_SQL = f"""
+SELECT *, CASE WHEN total_amount < 50 THEN 'low' WHEN total_amount < 150 THEN 'medium' ELSE 'high' END
+    AS price_segment,
+  COALESCE(freight_value > 0, false) AS has_freight
+FROM ({ITEM_STREAM_STAGING_SQL}) s
+"""
+
+ITEM_SEGMENT_SUMMARY_SQL = f"""
+SELECT price_segment, COUNT(*) AS total_orders, SUM(total_amount) AS total_revenue, AVG(total_amount) AS avg_order_value
+FROM ({ITEM_ENRICHMENT_SQL}) e GROUP BY price_segment
+"""
