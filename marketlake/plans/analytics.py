@@ -445,106 +445,129 @@ def build_impute_category_median(products: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- runners
 
 def run_item_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price, freight and line value per product category, with freight-heavy lines."""
     m = Marketplace(spark, folder)
     return build_item_cost_summary(m.silver_order_items, m.silver_products)
 
 
 def run_shipping_trend(spark: SparkSession, folder: str, grain: str = "month") -> DataFrame:
+    """Order lines per shipping-limit period (day, month or year)."""
     return build_shipping_trend(Marketplace(spark, folder).silver_order_items, grain)
 
 
 def run_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of payments per method with installment and value statistics."""
     return build_payment_mix(Marketplace(spark, folder).silver_payments)
 
 
 def run_payment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments per purchase month of their order."""
     m = Marketplace(spark, folder)
     return build_payment_trend(m.silver_payments, m.silver_orders)
 
 
 def run_review_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of reviews per score with a sentiment label."""
     return build_review_distribution(Marketplace(spark, folder).silver_reviews)
 
 
 def run_review_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Comment ratios and mean days from purchase to review."""
     m = Marketplace(spark, folder)
     return build_review_engagement(m.silver_reviews, m.silver_orders)
 
 
 def run_geo_density_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Geolocation points farther than 100 km from their zip prefix's centre."""
     return build_geo_density_outliers(read_raw(spark, folder, "geolocation"))
 
 
 def run_order_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed, canceled and pending shares of orders."""
     return build_order_status_breakdown(Marketplace(spark, folder).silver_orders)
 
 
 def run_purchase_time_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per purchase weekday and hour, with a weekend flag."""
     return build_purchase_time_patterns(Marketplace(spark, folder).silver_orders)
 
 
 def run_order_integrity_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates of invalid time flow and of each missing order date."""
     return build_order_integrity_rates(Marketplace(spark, folder).silver_orders)
 
 
 def run_delivery_estimate_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and absolute delay against the estimate, late and early shares."""
     return build_delivery_estimate_accuracy(Marketplace(spark, folder).silver_orders)
 
 
 def run_customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person: orders, value, repeat buying, satisfaction and a VIP flag."""
     m = Marketplace(spark, folder)
     return build_customer_lifetime_value(m.order_performance, m.silver_orders, m.silver_customers)
 
 
 def run_seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: orders, units, sales, delivery days and review score."""
     m = Marketplace(spark, folder)
     return build_seller_performance(m.silver_order_items, m.order_performance)
 
 
 def run_category_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per English category: units, sales, mean review and price-score correlation."""
     m = Marketplace(spark, folder)
     return build_category_performance(m.silver_order_items, m.silver_products, m.category_lookup, m.order_performance)
 
 
 def run_regional_logistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state: volume, delivery time, lateness and buyer-seller distance."""
     m = Marketplace(spark, folder)
     return build_regional_logistics(m.order_performance, m.silver_orders, m.silver_customers, m.silver_order_items,
                                     m.silver_sellers, m.silver_geolocation)
 
 
 def run_payment_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    """Order value by payment method, customer state and installment band, with ticket sizes."""
     m = Marketplace(spark, folder)
     return build_payment_behavior(m.silver_payments, m.silver_orders, m.silver_customers)
 
 
 def run_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per month with growth over the preceding month."""
     return build_sales_trend(Marketplace(spark, folder).order_performance)
 
 
 def run_sales_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    """Revenue forecast for the next months from a linear trend."""
     return build_sales_forecast(build_sales_trend(Marketplace(spark, folder).order_performance), horizon)
 
 
 def run_business_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of on-time rate, satisfaction index, revenue per seller and region, delay impact."""
     m = Marketplace(spark, folder)
     return build_business_kpis(m.order_performance, m.silver_order_items, m.silver_orders, m.silver_customers)
 
 
 def run_orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose order does not exist."""
     m = Marketplace(spark, folder)
     return build_orphan_order_items(m.silver_order_items, m.silver_orders)
 
 
 def run_payment_reconciliation(spark: SparkSession, folder: str, tolerance: float = 0.01) -> DataFrame:
+    """Orders whose payments differ from their line value beyond a tolerance."""
     return build_payment_reconciliation(Marketplace(spark, folder).order_performance, tolerance)
 
 
 def run_address_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and sellers whose city or state disagrees with their zip's place."""
     m = Marketplace(spark, folder)
     return build_address_consistency(m.silver_customers, m.silver_sellers, m.silver_geolocation)
 
 
 def run_impute_category_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing product measures filled with the category median, with filled-cell counts."""
     return build_impute_category_median(read_raw(spark, folder, "products"))
 
 

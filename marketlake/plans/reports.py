@@ -194,6 +194,7 @@ def insert_rows_by_name(store: TableStore, name: str, rows: DataFrame) -> DataFr
 # --------------------------------------------------------------------------- runners
 
 def clean_flat_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned wide export as a lazy DataFrame (not stored)."""
     return build_clean_flat_orders(read_raw(spark, folder, "flat_orders"))
 
 
