@@ -109,6 +109,22 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {qualified} ALTER COLUMN `{col}` COMMENT {_sql_literal(text)}")
         return self.spark.table(qualified)
 
+    def replace_partitions(self, name: str, rows: DataFrame, partition_col: str) -> DataFrame:
+        """Overwrite only the partitions of `partition_col` present in `rows`; others stay as they are.
+
+        `rows` may be computed from the table itself: it is staged first, then written over the
+        table with dynamic partition overwrite.
+        """
+        if not self.exists(name):
+            rows.write.mode("overwrite").partitionBy(partition_col).parquet(self.path(name))
+            return self.read(name)
+        stage = f"_stage_{name}_{uuid.uuid4().hex[:8]}"
+        rows.write.mode("overwrite").partitionBy(partition_col).parquet(self.path(stage))
+        (self.spark.read.parquet(self.path(stage)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(self.path(name)))
+        self._delete(self.path(stage))
+        return self.read(name)
+
     def _delete(self, path: str) -> None:
         """Remove a folder this store made itself in the same run (stage folders only)."""
         fs, jpath = self._jfs(path)

@@ -168,3 +168,27 @@ def test_line_numbers_survive_file_splits(spark):
     want = {("one.csv", i + 1): line for i, line in enumerate(lines)}
     want.update({("two.csv", 1): "h1,h2", ("two.csv", 2): "a,b", ("two.csv", 4): "c,d"})
     assert got == want
+
+
+def test_customer_merge_rewrites_only_touched_buckets(spark):
+    from marketlake.sources.store import TableStore
+    from marketlake.streaming.changes import merge_customer_feed
+
+    base, landing, out, ckpt = _run()
+    store = TableStore(spark, out)
+    header = "customer_id,customer_name,membership_level,city,email,operation_ts"
+    # made-up customers
+    _land(landing, "c/1.csv", [header] + [f"{i},N{i},Standard,X,n{i}@mail.example,2018-01-01 00:00:00"
+                                          for i in range(1, 41)])
+    merge_customer_feed(spark, landing, store, ckpt)
+    root = store.path("customers_current")
+
+    def snapshot():
+        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("_bucket=")}
+
+    before = snapshot()
+    _land(landing, "c/2.csv", [header, "7,N7,Gold,X,n7@mail.example,2018-02-01 00:00:00"])
+    current = {r["customer_id"]: r for r in merge_customer_feed(spark, landing, store, ckpt).collect()}
+    after = snapshot()
+    changed = [d for d in after if after[d] != before.get(d)]
+    assert len(changed) == 1 and current[7]["membership_level"] == "Gold" and len(current) == 40
