@@ -192,3 +192,12 @@ def test_customer_merge_rewrites_only_touched_buckets(spark):
     after = snapshot()
     changed = [d for d in after if after[d] != before.get(d)]
     assert len(changed) == 1 and current[7]["membership_level"] == "Gold" and len(current) == 40
+
+
+def test_segment_thresholds(spark):
+    totals = spark.createDataFrame([(v,) for v in [49.99, 50.0, 149.99, 150.0, None]], "total_amount double")
+    got = [r[0] for r in totals.select(items.price_segment(F.col("total_amount"))).collect()]
+    assert got == ["low", "medium", "medium", "high", "high"]
+    amounts = spark.createDataFrame([(v,) for v in [99.99, 100.0, 499.99, 500.0, None]], "amount double")
+    got = [r[0] for r in amounts.select(feeds.amount_segment(F.col("amount"))).collect()]
+    assert got == ["low", "medium", "medium", "high", "low"]
