@@ -397,6 +397,31 @@ def build_business_kpis(perf: DataFrame, items: DataFrame, orders: DataFrame, cu
     )
 
 
+def build_top_sellers(items: DataFrame, k: int = 10) -> DataFrame:
+    """The k sellers with the highest sales (sum of line prices), ties by seller id."""
+    per = items.groupBy("seller_id").agg(_r2(exact_sum("price")).alias("sales"), F.count(F.lit(1)).alias("units"),
+                                         F.count_distinct("order_id").alias("orders"))
+    return per.orderBy(F.col("sales").desc(), F.col("seller_id")).limit(k)
+
+
+def build_sales_peaks(trend: DataFrame, k: int = 3) -> DataFrame:
+    """The k months with the highest revenue, ranked (ties by month)."""
+    top = trend.where(F.col("revenue").isNotNull()).orderBy(F.col("revenue").desc(), F.col("month_start")).limit(k)
+    return top.withColumn("peak_rank", F.row_number().over(Window.orderBy(F.col("revenue").desc(),
+                                                                          F.col("month_start")))).select(
+        "peak_rank", "month_start", "orders", "revenue")
+
+
+def build_state_centroids(geo: DataFrame) -> DataFrame:
+    """Per upper-cased state: geolocation points, distinct zip prefixes and the mean point (6 places)."""
+    return geo.groupBy(F.upper("geolocation_state").alias("state")).agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_distinct("geolocation_zip_code_prefix").alias("zip_prefixes"),
+        round_half_up(F.avg(F.col("geolocation_lat").cast("decimal(30,14)")), 6).alias("centroid_lat"),
+        round_half_up(F.avg(F.col("geolocation_lng").cast("decimal(30,14)")), 6).alias("centroid_lng"),
+    )
+
+
 # --------------------------------------------------------------------------- integrity
 
 def build_orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -549,6 +574,21 @@ def run_business_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return build_business_kpis(m.order_performance, m.silver_order_items, m.silver_orders, m.silver_customers)
 
 
+def run_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling sellers by sales, with units and orders."""
+    return build_top_sellers(Marketplace(spark, folder).silver_order_items)
+
+
+def run_sales_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The three months with the highest revenue."""
+    return build_sales_peaks(build_sales_trend(Marketplace(spark, folder).order_performance))
+
+
+def run_state_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Geolocation points, zip prefixes and mean point per state."""
+    return build_state_centroids(read_raw(spark, folder, "geolocation"))
+
+
 def run_orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines whose order does not exist."""
     m = Marketplace(spark, folder)
@@ -873,3 +913,21 @@ SELECT orders, delivered_orders,
   {_R2.format("s_on_time - s_late")} AS delay_impact
 FROM k, s
 """
+
+TOP_SELLERS_SQL = f"""
+SELECT seller_id, CAST(ROUND(SUM(CAST(price AS DECIMAL(24,8))), 2) AS DOUBLE) AS sales, COUNT(*) AS units,
+  COUNT(DISTINCT order_id) AS orders
+FROM ({SILVER_ORDER_ITEMS_SQL}) i GROUP BY seller_id ORDER BY sales DESC, seller_id LIMIT 10
+"""
+
+SALES_PEAKS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, month_start) AS INTEGER) AS peak_rank, month_start, orders, revenue
+FROM ({SALES_TREND_SQL}) t WHERE revenue IS NOT NULL ORDER BY revenue DESC, month_start LIMIT 3
+"""
+
+STATE_CENTROIDS_SQL = """
+SELECT upper(geolocation_state) AS state, COUNT(*) AS points, COUNT(DISTINCT geolocation_zip_code_prefix) AS zip_prefixes,
+  CAST(ROUND(CAST(AVG(CAST(geolocation_lat AS DECIMAL(30,14))) AS DECIMAL(38,12)), 6) AS DOUBLE) AS centroid_lat,
+  CAST(ROUND(CAST(AVG(CAST(geolocation_lng AS DECIMAL(30,14))) AS DECIMAL(38,12)), 6) AS DOUBLE) AS centroid_lng
+FROM geolocation GROUP BY 1
+"""
