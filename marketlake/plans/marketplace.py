@@ -31,15 +31,18 @@ class Marketplace:
     """Lazy silver and gold tables over one set of bronze inputs.
 
     `bronze` maps each of the nine input names to a DataFrame; by default they are read from a
-    folder of raw Parquet tables.
+    folder of raw Parquet tables. `tables` supplies already-built steps by name (for example the
+    stored silver tables), which later steps then read instead of rebuilding them.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, bronze: dict[str, DataFrame] | None = None,
-                 now: _dt.datetime | None = None):
+                 now: _dt.datetime | None = None, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self._bronze = dict(bronze or {})
         self.now = now
+        for name, df in (tables or {}).items():
+            self.__dict__[name] = df  # a cached property reads a value already in the instance
 
     def bronze(self, name: str) -> DataFrame:
         if name not in self._bronze:
@@ -318,9 +321,7 @@ def run_marketplace_batch_build(spark: SparkSession, folder: str, now: _dt.datet
         silver_jobs[name] = ((lambda df=df: store_silver_reviews(store, df)) if name == "silver_reviews"
                              else (lambda df=df, name=name: store.replace(df, name)))
     stored = _write_layer(silver_jobs, parallel)
-    g = Marketplace(spark, bronze=bronze, now=now)
-    for name in SILVER_TABLES:
-        g.__dict__[name] = stored[name]
+    g = Marketplace(spark, bronze=bronze, now=now, tables={n: stored[n] for n in SILVER_TABLES})
     gold_frames = {name: getattr(g, name) for name in GOLD_TABLES}
     stored.update(_write_layer({name: (lambda df=df, name=name: store.replace(df, name))
                                 for name, df in gold_frames.items()}, parallel))
