@@ -101,6 +101,11 @@ class TableStore:
         if "." in qualified:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified.rsplit('.', 1)[0]}")
         location = self.path(name).replace("'", "\\'")
+        if self.spark.catalog.tableExists(qualified):
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
+            current = next((r["data_type"] for r in rows if r["col_name"] == "Location"), None)
+            if current is not None and current.rstrip("/") != self._qualified_path(name):
+                self.spark.sql(f"DROP TABLE {qualified}")  # an external table: its files stay
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {qualified}")
         if comment is not None:
@@ -125,6 +130,10 @@ class TableStore:
         self._delete(self.path(stage))
         return self.read(name)
 
+    def _qualified_path(self, name: str) -> str:
+        fs, jpath = self._jfs(self.path(name))
+        return str(fs.makeQualified(jpath)).rstrip("/")
+
     def _delete(self, path: str) -> None:
         """Remove a folder this store made itself in the same run (stage folders only)."""
         fs, jpath = self._jfs(path)

@@ -117,3 +117,15 @@ def test_publish_with_comments(spark):
     assert described["id"] == "the key"
     info = spark.sql("DESCRIBE TABLE EXTENDED silver_test.people").collect()
     assert any(r["data_type"] == "People's table" for r in info)
+
+
+def test_publish_follows_a_moved_table(spark):
+    from marketlake.sources.store import TableStore
+
+    a = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    b = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    a.replace(spark.createDataFrame([(1,)], "id int"), "t")
+    b.replace(spark.createDataFrame([(1,), (2,)], "id int"), "t")
+    assert a.publish("t", "moved_test.t").count() == 1
+    assert b.publish("t", "moved_test.t").count() == 2
+    assert a.read("t").count() == 1  # the first folder is untouched
