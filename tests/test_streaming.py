@@ -142,12 +142,15 @@ def test_customer_feed_merged_file_by_file_equals_all_at_once(spark):
     for i, (name, lines) in enumerate(batches):
         _land(landing, name, lines)
         os.utime(os.path.join(landing, name), (stamp + i, stamp + i))
-    current = {r["customer_id"]: r for r in merge_customer_feed(spark, landing, store, ckpt).collect()}
+    current = {r["customer_id"]: r for r in merge_customer_feed(spark, landing, store, ckpt, max_files=1).collect()}
     assert current[1]["membership_level"] == "Gold"
     assert current[2]["membership_level"] == "Silver"  # the later file carries an older change
     assert set(current) == {1, 2, 3}
-    again = merge_customer_feed(spark, landing, store, ckpt).collect()
+    again = merge_customer_feed(spark, landing, store, ckpt, max_files=1).collect()
     assert sorted(map(tuple, again)) == sorted(tuple(r) for r in current.values())
+    _, _, out2, ckpt2 = _run()
+    at_once = merge_customer_feed(spark, landing, TableStore(spark, out2), ckpt2).collect()
+    assert sorted(map(tuple, at_once)) == sorted(tuple(r) for r in current.values())
     assert files.read_batches(spark, store.path("customer_change_quarantine")).count() == 2
 
 
