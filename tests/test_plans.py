@@ -6,6 +6,7 @@ import pytest
 
 from marketlake.plans import analytics, changes, marketplace, quality, reports
 from marketlake.plans.marketplace import Marketplace
+from marketlake.sources.raw import read_raw
 
 
 def _plan(df) -> str:
@@ -21,8 +22,7 @@ BUILDS = {
     "profile_columns": quality.run_profile_columns,
     "missing_value_report": quality.run_missing_value_report,
     "customer_change_history": lambda s, d: changes.build_change_history(
-        changes.split_by_expectations(changes.parse_customer_changes(
-            __import__("marketlake.sources.raw", fromlist=["read_raw"]).read_raw(s, d, "landing_lines")))[0]),
+        changes.split_by_expectations(changes.parse_customer_changes(read_raw(s, d, "landing_lines")))[0]),
     "seller_performance": analytics.run_seller_performance,
     "category_performance": analytics.run_category_performance,
     "regional_logistics": analytics.run_regional_logistics,
@@ -65,7 +65,6 @@ def test_keyed_dedupe_limits_before_shuffle(spark, sf_dir):
 
 def test_results_survive_repartitioning(spark, sf_dir):
     from marketlake.plans import gold, silver
-    from marketlake.sources.raw import read_raw
 
     raw = {n: read_raw(spark, sf_dir, n) for n in ("order_headers", "order_items", "order_payments", "order_reviews")}
     shuffled = {n: df.repartition(7) for n, df in raw.items()}
