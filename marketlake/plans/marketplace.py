@@ -229,25 +229,32 @@ COLUMN_COMMENTS = {
 }
 
 
-def publish_layers(store: TableStore, names: list[str]) -> None:
+def publish_layers(store: TableStore, names: list[str], parallel: int = 4) -> None:
     """Register stored tables in one catalog schema per layer (bronze, silver, gold) with comments.
 
     Catalogs that refuse external tables leave the stored files as they are.
     """
     from pyspark.errors import AnalysisException
 
-    for name in names:
+    def qualified(name: str) -> str:
         if name.startswith("bronze_"):
-            qualified = f"marketlake_bronze.{name[len('bronze_'):]}"
-        elif name in GOLD_TABLES:
-            qualified = f"{GOLD_SCHEMA}.{name}"
-        else:
-            qualified = f"marketlake_silver.{name}"
+            return f"marketlake_bronze.{name[len('bronze_'):]}"
+        return f"{GOLD_SCHEMA}.{name}" if name in GOLD_TABLES else f"marketlake_silver.{name}"
+
+    for schema in ("marketlake_bronze", "marketlake_silver", GOLD_SCHEMA):
         try:
-            store.publish(name, qualified, TABLE_COMMENTS.get(name), COLUMN_COMMENTS.get(name))
+            store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
         except AnalysisException:
             return
 
+    def one(name: str) -> None:
+        try:
+            store.publish(name, qualified(name), TABLE_COMMENTS.get(name), COLUMN_COMMENTS.get(name))
+        except AnalysisException:
+            pass
+
+    _write_layer({n: (lambda n=n: one(n)) for n in names}, parallel)
+
 
 def _stored_order_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Store the gold order table, publish it in the catalog and store the SQL functions over it."""
