@@ -345,6 +345,21 @@ def build_sales_trend(perf: DataFrame) -> DataFrame:
                          _r2(growth).alias("growth_pct"))
 
 
+def build_sales_trend_by_state(perf: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders and revenue per customer state and purchase month, with growth over the state's previous month."""
+    placed = perf.join(distinct_orders(orders).select("order_id", "customer_id"), "order_id", "left").join(
+        customer_locations(customers).select("customer_id", "customer_state"), "customer_id", "left")
+    monthly = placed.groupBy("customer_state", F.trunc("purchase_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(exact("order_value")).alias("_rev"))
+    prev = monthly.select(F.col("customer_state").alias("_state"), F.add_months("month_start", 1).alias("_month"),
+                          F.col("_rev").alias("_prev"))
+    joined = monthly.join(prev, monthly["customer_state"].eqNullSafe(prev["_state"])
+                          & (monthly["month_start"] == prev["_month"]), "left")
+    growth = F.when(F.col("_prev") != 0, F.try_divide((F.col("_rev") - F.col("_prev")) * 100, F.col("_prev")))
+    return joined.select("customer_state", "month_start", "orders", _r2(F.col("_rev")).alias("revenue"),
+                         _r2(growth).alias("growth_pct"))
+
+
 def build_sales_forecast(trend: DataFrame, horizon: int = 3) -> DataFrame:
     """Revenue for the `horizon` months after the last, from an OLS line over all months."""
     first = F.min("month_start").over(Window.partitionBy())
@@ -563,6 +578,12 @@ def run_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     return build_sales_trend(Marketplace(spark, folder).order_performance)
 
 
+def run_sales_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders and revenue per customer state with month-over-month growth."""
+    m = Marketplace(spark, folder)
+    return build_sales_trend_by_state(m.order_performance, m.silver_orders, m.silver_customers)
+
+
 def run_sales_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
     """Revenue forecast for the next months from a linear trend."""
     return build_sales_forecast(build_sales_trend(Marketplace(spark, folder).order_performance), horizon)
@@ -931,3 +952,20 @@ SELECT upper(geolocation_state) AS state, COUNT(*) AS points, COUNT(DISTINCT geo
   CAST(ROUND(CAST(AVG(CAST(geolocation_lng AS DECIMAL(30,14))) AS DECIMAL(38,12)), 6) AS DOUBLE) AS centroid_lng
 FROM geolocation GROUP BY 1
 """
+
+SALES_TREND_BY_STATE_SQL = f"""
+WITH placed AS (
+  SELECT p.*, cl.customer_state FROM ({ORDER_PERFORMANCE_SQL}) p
+  LEFT JOIN (SELECT DISTINCT order_id, customer_id FROM ({SILVER_ORDERS_SQL}) x) o ON p.order_id = o.order_id
+  LEFT JOIN {_CUSTOMER_LOCATIONS} cl ON o.customer_id = cl.customer_id
+),
+m AS (
+  SELECT customer_state, CAST(date_trunc('month', purchase_date) AS DATE) AS month_start, COUNT(*) AS orders,
+    SUM(CAST(order_value AS DECIMAL(24,8))) AS rev
+  FROM placed GROUP BY 1, 2
+)
+SELECT m.customer_state, m.month_start, m.orders, CAST(ROUND(m.rev, 2) AS DOUBLE) AS revenue,
+  CASE WHEN prev.rev <> 0 THEN {_R2.format("(m.rev - prev.rev) * 100 / prev.rev")} END AS growth_pct
+FROM m LEFT JOIN m prev ON prev.customer_state IS NOT DISTINCT FROM m.customer_state
+  AND prev.month_start = m.month_start - INTERVAL 1 MONTH
+"""
