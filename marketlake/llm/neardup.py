@@ -7,7 +7,7 @@ between two sketches count how many samples differ, which sorts out most candida
 full sets are compared.
 
 A group of m near copies isn't compared pair by pair. Every member of a band's bucket is first
-compared with the bucket's smallest id; only where that leaves a bucket in several components are
+compared with the one that shares most bands with others; only where that leaves a bucket in several components are
 members of different components compared with each other.
 """
 
@@ -25,17 +25,18 @@ from marketlake.sources.raw import read_raw
 SHINGLE = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS_A_BAND = 32, 4
-SAMPLES = BANDS * ROWS_A_BAND
-SKETCH_BITS = 512
-#: Candidates go on to the full comparison from an estimated similarity of 0.55; a pair at 0.75 is
-#: five standard deviations above that.
-SKETCH_FROM = 0.55
-MAX_DIFFERENT_BITS = int(SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - SKETCH_FROM) / SKETCH_BITS)))
+#: Odd sketches fold samples into parity bits, four bits a sample. All documents have a small sketch;
+#: candidates that are left between components have a large one.
+SMALL, LARGE = BANDS * ROWS_A_BAND, 1024
+BITS_A_SAMPLE = 4
+#: Pairs go on to the full comparison from this estimate. The standard deviation at a similarity of 0.75 is
+#: 0.04 for small and 0.016 for large sketches.
+LIKELY_FROM = {SMALL: 0.55, LARGE: 0.68}
 
 _draw = np.random.default_rng(4)
 _PLACES = _draw.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FACTORS = _draw.integers(1, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _draw.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
+_FACTORS = _draw.integers(1, 1 << 31, LARGE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _draw.integers(0, 1 << 32, LARGE, dtype=np.uint32)
 _ROW_BITS = np.uint64(13)
 
 
@@ -65,21 +66,31 @@ def distinct_shingles(words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
     return keyed & ((np.uint64(1) << (np.uint64(64) - _ROW_BITS)) - np.uint64(1)), np.append(cuts, len(keyed))
 
 
-def signatures(shingles: np.ndarray, cuts: np.ndarray, sets_only: bool = False):
-    """For rows that have shingles: two sums that identify the set, band keys, and odd sketches."""
+def set_names(shingles: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows that have shingles: two sums that together identify the set."""
     held = cuts[:-1][np.diff(cuts) > 0]
-    sets = np.stack([np.add.reduceat(mix(shingles + np.uint64(k)), held) for k in (1, 2)], 1)
-    if sets_only:
-        return sets
-    short = mix(shingles).astype(np.uint32)
-    samples = np.empty((len(held), SAMPLES), np.uint64)
-    for j in range(SAMPLES):
-        samples[:, j] = np.minimum.reduceat((short ^ _SHIFTS[j]) * _FACTORS[j], held)
-    samples = mix(samples | np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))
-    bands = mix(np.add.reduce(samples.reshape(len(held), BANDS, ROWS_A_BAND) * _PLACES[:ROWS_A_BAND], 2))
-    bits = np.arange(len(held))[:, None] * SKETCH_BITS + (samples % np.uint64(SKETCH_BITS)).astype(np.int64)
-    parity = (np.bincount(bits.ravel(), minlength=len(held) * SKETCH_BITS) & 1).astype(np.uint8)
-    return sets, bands, np.packbits(parity).view(np.uint64).reshape(len(held), SKETCH_BITS // 64)
+    return tuple(np.add.reduceat(mix(shingles + np.uint64(k)), held).astype(np.int64) for k in (1, 2))
+
+
+def min_hashes(shingles: np.ndarray, cuts: np.ndarray, samples: int) -> np.ndarray:
+    """For rows that have shingles: `samples` MinHash values, each mixed with its number."""
+    held, short = cuts[:-1][np.diff(cuts) > 0], mix(shingles).astype(np.uint32)
+    out = np.empty((len(held), samples), np.uint64)
+    for j in range(samples):
+        out[:, j] = np.minimum.reduceat((short ^ _SHIFTS[j]) * _FACTORS[j], held)
+    return mix(out | np.arange(samples, dtype=np.uint64) << np.uint64(32))
+
+
+def band_keys(samples: np.ndarray) -> np.ndarray:
+    return mix(np.add.reduce(samples.reshape(len(samples), BANDS, ROWS_A_BAND) * _PLACES[:ROWS_A_BAND], 2))
+
+
+def odd_sketches(samples: np.ndarray) -> np.ndarray:
+    """Bitmaps in which a bit is set if an odd number of samples fall on it."""
+    rows, bits = len(samples), samples.shape[1] * BITS_A_SAMPLE
+    places = np.arange(rows)[:, None] * bits + (samples % np.uint64(bits)).astype(np.int64)
+    parity = (np.bincount(places.ravel(), minlength=rows * bits) & 1).astype(np.uint8)
+    return np.packbits(parity).view(np.uint64).reshape(rows, bits // 64)
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -96,10 +107,10 @@ def _sign(batches):
             none = [pa.nulls(len(empty), t) for t in _SIGNED.types[2:]]
             yield pa.RecordBatch.from_arrays([empty, pa.array(np.zeros(len(empty), np.int64)), *none], schema=_SIGNED)
             if len(shingles):
-                sets, bands, sketches = signatures(shingles, cuts)
+                samples = min_hashes(shingles, cuts, SMALL)
                 yield pa.RecordBatch.from_arrays(
-                    [own.filter(pa.array(sizes > 0)), pa.array(sizes[sizes > 0]), *(pa.array(sets[:, k].astype(np.int64)) for k in (0, 1)),
-                     _lists(bands), _lists(sketches)], schema=_SIGNED)
+                    [own.filter(pa.array(sizes > 0)), pa.array(sizes[sizes > 0]), *map(pa.array, set_names(shingles, cuts)),
+                     _lists(band_keys(samples)), _lists(odd_sketches(samples))], schema=_SIGNED)
 
 
 _SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
@@ -111,9 +122,9 @@ def _shingle_sets(batches):
         for first, last, data, offsets in runs(batch["text"]):
             shingles, cuts = distinct_shingles(split_words(data, offsets, NOT_SPACE), last - first)
             if len(shingles):
-                sets = signatures(shingles, cuts, sets_only=True)
                 lists = pa.ListArray.from_arrays(np.unique(cuts).astype(np.int32), pa.array(shingles.astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([*(pa.array(sets[:, k].astype(np.int64)) for k in (0, 1)), lists], ["set_a", "set_b", "shingles"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, set_names(shingles, cuts)), lists, _lists(odd_sketches(min_hashes(shingles, cuts, LARGE)))],
+                                                 ["set_a", "set_b", "shingles", "large"])
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -136,9 +147,14 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _close(x: Column, y: Column) -> Column:
-    """Whether two odd sketches differ in few enough bits."""
-    return sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(SKETCH_BITS // 64)), F.lit(0)) <= MAX_DIFFERENT_BITS
+def _likely(x: Column, y: Column, samples: int) -> Column:
+    """Whether two odd sketches differ in as few bits as those of similar sets."""
+    bits = samples * BITS_A_SAMPLE
+    most = int(bits / 2 * (1 - np.exp(-4 * samples * (1 - LIKELY_FROM[samples]) / bits)))
+    if samples == SMALL:  # short enough to be compiled as one expression
+        return sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(bits // 64)), F.lit(0)) <= most
+    different = F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(different, F.lit(0), lambda total, n: total + n) <= most
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -161,14 +177,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = nodes.select("id", "sketch")
 
     banded = nodes.select("id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = stored(banded.join(buckets.select("band", "first"), "band"), "members")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(banded.join(shared, "band"), "members")
+    # The text that others were made from has the most company over all its bands.
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    centers = members.join(company, "id").groupBy("band").agg(F.max(F.struct("company", "id")).alias("most")).select("band", F.col("most.id").alias("center"))
 
     # Only the texts of candidates are read again for their full sets.
     involved = nodes.join(members.select("id").distinct(), "id").select(F.col("doc_id").alias("wanted"), *key, "id")
     found = texts.join(involved.select("wanted").distinct().hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    shingles = stored(found.mapInArrow(_shingle_sets, "set_a long, set_b long, shingles array<long>")
-                      .join(involved, key).select("id", "shingles").dropDuplicates(["id"]), "shingles")
+    shingles = stored(found.mapInArrow(_shingle_sets, "set_a long, set_b long, shingles array<long>, large array<long>")
+                      .join(involved, key).select("id", "shingles", "large").dropDuplicates(["id"]), "shingles")
 
     def with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
         a = values.select(F.col("id").alias("a"), F.col(name).alias("of_a"))
@@ -180,8 +199,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         union = F.size("of_a") + F.size("of_b") - common
         return with_both(pairs, shingles, "shingles").where(100 * common >= SIMILAR_PERCENT * union).select("a", "b")
 
-    star = members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    star = with_both(star, sketches, "sketch").where(_close(F.col("of_a"), F.col("of_b"))).select("a", "b")
+    star = members.join(centers, "band").where("id != center").select(
+        F.greatest("id", "center").alias("a"), F.least("id", "center").alias("b")).distinct()
+    star = with_both(star, sketches, "sketch").where(_likely(F.col("of_a"), F.col("of_b"), SMALL)).select("a", "b")
     links = stored(confirmed(star), "links")
     labels = components(links)
 
@@ -189,10 +209,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     # In a bucket of two, the only pair has been compared.
     mixed = mixed.where("n > 2 and low < high").select("band")
-    rest = stored(placed.join(mixed, "band").join(sketches, "id"), "rest")
+    rest = stored(placed.join(mixed, "band").join(sketches, "id").join(shingles.select("id", "large"), "id"), "rest")
     x, y = rest.alias("x"), rest.alias("y")
     apart = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-                   & _close(F.col("x.sketch"), F.col("y.sketch"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+                   & _likely(F.col("x.sketch"), F.col("y.sketch"), SMALL)
+                   & _likely(F.col("x.large"), F.col("y.large"), LARGE)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     more = stored(confirmed(apart), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
