@@ -226,6 +226,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return linked.unionByName(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
+def keep_one_each(docs: DataFrame) -> DataFrame:
+    """`docs` with one document of each group of near duplicates, the one with the smallest id.
+
+    Of rows that repeat an id and a text one stays. Rows with a NULL id stay, one for each text.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("key"), F.xxhash64("text").alias("copy"))
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("key")).distinct()
+    named = rows.join(kept, "key", "left_semi").dropDuplicates(["key", "copy"])
+    return named.unionByName(rows.where("key is null").dropDuplicates(["key", "copy"])).select("row.*")
+
+
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(read_raw(spark, sf_dir, "documents"))
