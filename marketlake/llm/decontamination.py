@@ -22,7 +22,7 @@ from marketlake.llm.words import LETTERS_DIGITS, runs, split_words
 from marketlake.sources.raw import read_raw
 
 WINDOW = 10
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 20
 #: Benchmark items are searched in blocks of about this many bytes, and a block is what each task holds.
 BLOCK_BYTES = 8 << 20
 SAMPLE_EVERY = 8
@@ -200,12 +200,10 @@ def merge_matches(matches: list[dict]) -> dict:
     return {"n_words": matches[0]["n_words"], "items": sorted({i for m in matches for i in m["items"]}), "spans": spans}
 
 
-def benchmark_matches(text: Column, benchmark: DataFrame) -> Column:
-    """What each whole text holds of the benchmark's items (item_id, text).
+def send_phrases(benchmark: DataFrame) -> list:
+    """The benchmark's windows as broadcast blocks of at most about 8 MB of text each.
 
-    A struct of n_words, items (ids, sorted) and spans (first word, number of words, and start and
-    stop in UTF-8 bytes). Words are runs of letters and digits, A-Z in lower case. NULL texts and ids
-    count as texts without words and as no item. The benchmark goes to the tasks in blocks of 8 MB.
+    NULL ids and texts count as no item.
     """
     spark = benchmark.sparkSession
     known = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
@@ -214,43 +212,61 @@ def benchmark_matches(text: Column, benchmark: DataFrame) -> Column:
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         sent.append(spark.sparkContext.broadcast(benchmark_phrases([r["item_id"] for r in rows], [r["text"] for r in rows])))
+    return sent
+
+
+def _match_all(texts: pa.Array, sent: list) -> list[dict]:
+    out = []
+    for _, _, data, offsets in runs(texts, SHARD_BYTES):
+        found = [match_shard(data, offsets, phrases.value) for phrases in sent]
+        out += found[0] if len(found) == 1 else [merge_matches(list(x)) for x in zip(*found)]
+    return out
+
+
+def benchmark_matches(text: Column, benchmark: DataFrame) -> Column:
+    """What each whole text holds of the benchmark's items (item_id, text).
+
+    A struct of n_words, items (ids, sorted) and spans (first word, number of words, and start and
+    stop in UTF-8 bytes). Words are runs of letters and digits, A-Z in lower case. A NULL text has no words.
+    """
+    sent = send_phrases(benchmark)
 
     @F.arrow_udf(_MATCH_TYPE)
     def matches(texts: pa.Array) -> pa.Array:
-        out = []
-        for _, _, data, offsets in runs(texts, SHARD_BYTES):
-            found = [match_shard(data, offsets, phrases.value) for phrases in sent]
-            out += found[0] if len(found) == 1 else [merge_matches(list(x)) for x in zip(*found)]
-        return pa.array(out, _MATCH)
+        return pa.array(_match_all(texts, sent), _MATCH)
 
     return matches(text)
 
 
+def without_spans(text: str, match: dict) -> str | None:
+    """`text` without its matched spans; None if no other words are left."""
+    if sum(s["words"] for s in match["spans"]) == match["n_words"]:
+        return None
+    data, at, parts = text.encode(), 0, []
+    for s in match["spans"]:
+        parts.append(data[at : s["start"]])
+        at = s["stop"]
+    return b"".join([*parts, data[at:]]).decode()
+
+
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Cut the benchmark's passages out of `text`; documents that consist of nothing else are dropped.
 
     Clean documents, other columns and NULL texts stay as they are.
     """
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+    sent = send_phrases(benchmark)
+
+    def clean(texts: pa.Array) -> pa.Array:
         out = []
-        for text, match in zip(texts.to_pylist(), found.to_pylist()):
-            if match["spans"]:
-                if sum(s["words"] for s in match["spans"]) == match["n_words"]:
-                    text = ""
-                else:
-                    data, at, parts = text.encode(), 0, []
-                    for s in match["spans"]:
-                        parts.append(data[at : s["start"]])
-                        at = s["stop"]
-                    text = b"".join([*parts, data[at:]]).decode()
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    cleaned = F.struct(cut("text", benchmark_matches(F.col("text"), benchmark)).alias("text"))
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = docs.select(whole.alias("row"), cleaned.alias("new"))
-    rows = rows.where((F.coalesce("new.text", F.lit("")) != "") | (F.coalesce("row.text", F.lit("")) == ""))
+        for text, match in zip(texts, _match_all(texts, sent)):
+            cleaned = without_spans(text.as_py(), match) if match["spans"] else text.as_py()
+            out.append({"text": cleaned, "keep": cleaned is not None or not match["spans"]})
+        return pa.array(out, pa.struct([("text", pa.string()), ("keep", pa.bool_())]))
+
+    clean.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    # Spark would run a deterministic function once for the filter and again for the result.
+    cleaned = F.arrow_udf(clean, "struct<text: string, keep: boolean>").asNondeterministic()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), cleaned("text").alias("new")).where("new.keep")
     return rows.select(*[F.col("new.text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 

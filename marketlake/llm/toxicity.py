@@ -20,8 +20,8 @@ from marketlake.llm.words import LETTERS_DIGITS, mix, runs, span_hashes, split_w
 from marketlake.sources.raw import read_raw
 
 #: Bounds of the training sample: confirmed toxic texts, and unlabelled ones (about).
-MAX_POSITIVE = 3000
-MAX_UNLABELLED = 9000
+MAX_POSITIVE = 2000
+MAX_UNLABELLED = 6000
 FEATURE_BITS = 20
 #: A word counts by its whole and by its first 4 and 6 bytes.
 BEGINNINGS = (4, 6)
@@ -109,8 +109,8 @@ def fit_nonnegative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray],
 def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Model:
     """Train on `docs`, of which `labels` confirms some as toxic (`toxic` = 1).
 
-    The prior is the share of toxic rows among those labelled, unless it is given. At most 3,000
-    confirmed texts and about 9,000 unlabelled ones are used, chosen by a hash of their ids; only
+    The prior is the share of toxic rows among those labelled, unless it is given. At most 2,000
+    confirmed texts and about 6,000 unlabelled ones are used, chosen by a hash of their ids; only
     hashed features of those reach the driver. NULL ids and labels teach nothing.
     """
     labelled = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -133,8 +133,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
                 yield pa.RecordBatch.from_arrays([batch["confirmed"][first:last], pa.array(sets, pa.binary())], ["confirmed", "features"])
 
     rows = sample.select("text", "confirmed").mapInArrow(features, "confirmed boolean, features binary").collect()
-    rows = sorted((r["confirmed"], bytes(r["features"])) for r in rows)
-    sets = {kind: [np.frombuffer(x, "<u4").astype(np.int64) for k, x in rows if k == kind] for kind in (True, False)}
+    sets = {kind: [np.frombuffer(x, "<i4") for x in sorted(bytes(r["features"]) for r in rows if r["confirmed"] == kind)] for kind in (True, False)}
     return fit_nonnegative_pu(sets[True], sets[False], prior)
 
 
