@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from marketlake.sources.raw import read_raw
 
 #: Words whose encodings a task keeps at hand; the table is emptied when it is full.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 160_000
 #: Arcs kept in the transition table; it starts anew when it is full.
-KNOWN_ARCS = 500_000
+KNOWN_ARCS = 300_000
 
 #: Characters at which str.split() cuts, though they are no white space.
 _CONTROL = re.compile("[\x1c-\x1f]")
@@ -41,9 +41,16 @@ class MergeAutomaton:
     """Transition table over tokens, compiled from a vocabulary and its ordered merges."""
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], end: str = ""):
-        self.vocab, self.end = vocab, end
-        self.gadgets = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
-        self.parts = {vocab[a + b]: (rank, vocab[a], vocab[b]) for rank, (a, b) in enumerate(merges)}
+        self.vocab, self.end, self.merges = dict(vocab), end, len(merges)
+        self.gadgets: dict[tuple[int, int], int] = {}
+        self.parts: dict[int, tuple[int, int, int]] = {}
+        for rank, (a, b) in enumerate(merges):
+            left, right = vocab[a], vocab[b]
+            if a in self.vocab and b in self.vocab and self._resolve(left, right, rank):
+                self.gadgets[left, right] = rank
+                self.parts[vocab[a + b]] = (rank, left, right)
+            else:  # earlier merges leave nothing to this one, so no text has its token
+                self.vocab.pop(a + b, None)
         self.arcs: dict[int, bool] = {}
         #: By the first four characters, the length of the longest token without its mark.
         self.reach: dict[str, int] = {}
@@ -57,11 +64,11 @@ class MergeAutomaton:
         if known is None:
             if len(self.arcs) >= KNOWN_ARCS:
                 self.arcs.clear()
-            known = self.arcs[x << 24 | y] = self._resolve(x, y)
+            known = self.arcs[x << 24 | y] = self._resolve(x, y, self.merges)
         return known
 
-    def _resolve(self, x: int, y: int) -> bool:
-        before = len(self.gadgets)
+    def _resolve(self, x: int, y: int, before: int) -> bool:
+        """Whether the arc x -> y is there before the merge number `before`."""
         while True:
             if self.gadgets.get((x, y), before) < before:
                 return False
@@ -120,6 +127,8 @@ def compile_arcs(vocab: dict[str, int], merges: list[tuple[str, str]]) -> set[tu
     follow = {x: set(base) for x in base}
     for a, b in merges:
         left, right, both = vocab[a], vocab[b], vocab[a + b]
+        if left not in follow or right not in follow[left]:
+            continue
         after = set(follow[right])
         follow[left].discard(right)
         for nexts in (*follow.values(), after):
