@@ -36,8 +36,11 @@ def exact_sum(col: str | Column) -> Column:
 
 
 def exact_avg(col: str | Column) -> Column:
-    """Mean done in decimal (NULLs ignored; NULL when there is no value)."""
-    return F.avg(exact(col))
+    """Mean done in decimal, to 21 places, so that it is rounded once (NULL when there is no value).
+
+    Holds for sums under 10^16 and fewer than 10^12 values.
+    """
+    return F.try_divide(F.sum(exact(col)).cast(EXACT), F.count(exact(col)).cast("decimal(12,0)"))
 
 
 def guarded_ratio(num: str | Column, den: str | Column) -> Column:

@@ -72,9 +72,9 @@ def build_payment_mix(payments: DataFrame) -> DataFrame:
     per_type = payments.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("payments"),
         _r2(exact_avg("payment_installments")).alias("avg_installments"),
-        _r2(F.avg("payment_per_installment")).alias("avg_per_installment"),
+        _r2(exact_avg("payment_per_installment")).alias("avg_per_installment"),
         _r2(F.sum("payment_value")).alias("total_value"),
-        _r2(F.avg("payment_value")).alias("avg_value"),
+        _r2(exact_avg("payment_value")).alias("avg_value"),
     )
     return _with_total_share(per_type, "payments").select(
         "payment_type", "payments", "share", "avg_installments", "avg_per_installment", "total_value", "avg_value")
@@ -326,7 +326,7 @@ def build_payment_behavior(payments: DataFrame, orders: DataFrame, customers: Da
                           installment_band(F.col("installments")).alias("installment_band")).agg(
         F.count(F.lit(1)).alias("orders"),
         _r2(F.sum(v)).alias("total_value"),
-        _r2(F.avg(v)).alias("avg_order_value"),
+        _r2(exact_avg(v)).alias("avg_order_value"),
         F.count_if(v >= high_ticket).alias("high_ticket_orders"),
         F.count_if(v < low_ticket).alias("low_ticket_orders"),
     )
@@ -334,13 +334,19 @@ def build_payment_behavior(payments: DataFrame, orders: DataFrame, customers: Da
 
 # --------------------------------------------------------------------------- trends and KPIs
 
+def _growth_pct(now: Column, before: Column) -> Column:
+    """Growth in percent to at least 14 places, for one rounding; NULL after a period without revenue."""
+    change = ((now - before) * 100).cast("decimal(22,4)")
+    return F.when(before != 0, F.try_divide(change, before.cast("decimal(20,4)")))
+
+
 def build_sales_trend(perf: DataFrame) -> DataFrame:
     """Orders and revenue per purchase month, with growth over the preceding calendar month."""
     monthly = perf.groupBy(F.trunc("purchase_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum(exact("order_value")).alias("_rev"))
     prev = monthly.select(F.add_months("month_start", 1).alias("month_start"), F.col("_rev").alias("_prev"))
     joined = monthly.join(prev, "month_start", "left")
-    growth = F.when(F.col("_prev") != 0, F.try_divide((F.col("_rev") - F.col("_prev")) * 100, F.col("_prev")))
+    growth = _growth_pct(F.col("_rev"), F.col("_prev"))
     return joined.select("month_start", "orders", _r2(F.col("_rev")).alias("revenue"),
                          _r2(growth).alias("growth_pct"))
 
@@ -355,7 +361,7 @@ def build_sales_trend_by_state(perf: DataFrame, orders: DataFrame, customers: Da
                           F.col("_rev").alias("_prev"))
     joined = monthly.join(prev, monthly["customer_state"].eqNullSafe(prev["_state"])
                           & (monthly["month_start"] == prev["_month"]), "left")
-    growth = F.when(F.col("_prev") != 0, F.try_divide((F.col("_rev") - F.col("_prev")) * 100, F.col("_prev")))
+    growth = _growth_pct(F.col("_rev"), F.col("_prev"))
     return joined.select("customer_state", "month_start", "orders", _r2(F.col("_rev")).alias("revenue"),
                          _r2(growth).alias("growth_pct"))
 

@@ -191,8 +191,8 @@ def build_product_category_summary(products: DataFrame) -> DataFrame:
             round_half_up(exact_avg("product_length_cm"), 2).alias("avg_length_cm"),
             round_half_up(exact_avg("product_height_cm"), 2).alias("avg_height_cm"),
             round_half_up(exact_avg("product_width_cm"), 2).alias("avg_width_cm"),
-            round_half_up(F.avg("product_volume_cm3"), 2).alias("avg_volume_cm3"),
-            round_half_up(F.avg("product_density_g_per_cm3"), 3).alias("avg_density"),
+            round_half_up(exact_avg("product_volume_cm3"), 2).alias("avg_volume_cm3"),
+            round_half_up(exact_avg("product_density_g_per_cm3"), 3).alias("avg_density"),
         )
     )
 

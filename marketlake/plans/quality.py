@@ -197,18 +197,11 @@ def build_duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def build_key_frequency(df: DataFrame, key: str, k: int = 10) -> DataFrame:
-    """The k heaviest non-NULL keys, each row also carrying total rows and distinct keys.
-
-    Totals are windows over the per-key aggregate, whose size is the number of keys.
-    """
-    from pyspark.sql import Window
-
+    """The k heaviest non-NULL keys, each row also carrying total rows and distinct keys."""
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
-    everything = Window.partitionBy()
-    with_totals = per_key.select(key, "cnt", F.sum("cnt").over(everything).alias("total_rows"),
-                                 F.count(key).over(everything).alias("distinct_prefixes"))
-    return (with_totals.where(F.col(key).isNotNull())
-            .orderBy(F.col("cnt").desc(), F.col(key).asc()).limit(k))
+    heaviest = per_key.where(F.col(key).isNotNull()).orderBy(F.col("cnt").desc(), F.col(key).asc()).limit(k)
+    return heaviest.select(key, "cnt", per_key.agg(F.sum("cnt")).scalar().alias("total_rows"),
+                           per_key.agg(F.count(key)).scalar().alias("distinct_prefixes"))
 
 
 # --------------------------------------------------------------------------- missing values

@@ -155,10 +155,15 @@ def build_delivery_summary(clean: DataFrame, pairs: DataFrame | None = None) ->
 # --------------------------------------------------------------------------- stored outputs
 
 def store_segment_outputs(store: TableStore, segment_sales: DataFrame, name: str = "gold_segment_sales") -> DataFrame:
-    """One stored output per segment (a partition); a rerun replaces only the segments it writes."""
-    (segment_sales.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("customer_segment").parquet(store.path(name)))
-    return store.read(name)
+    """One stored output per segment (a partition); a rerun replaces only the segments it writes.
+
+    Folders are named after the segment's bytes in hexadecimal, because a folder name can't hold an
+    empty text and may be read back as a number. The segment itself is an ordinary column.
+    """
+    folder = F.coalesce(F.concat(F.lit("s"), F.hex(F.encode("customer_segment", "UTF-8"))), F.lit("none"))
+    (segment_sales.withColumn("segment_folder", folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("segment_folder").parquet(store.path(name)))
+    return store.read(name).select(*segment_sales.columns)
 
 
 def refresh_pair_lookup(store: TableStore, pairs: DataFrame, name: str = "lookup_warehouse_shipping") -> DataFrame:

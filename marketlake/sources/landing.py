@@ -38,25 +38,33 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return numbered.select(*rest, (F.col("_off") + F.col("_pos")).cast("int").alias("line_no"), "line")
 
 
-def header_width(lines: DataFrame) -> int:
-    """The widest header among the files (one small aggregate over header lines only)."""
-    w = (lines.where(F.col("line_no") == 1)
-         .agg(F.max(F.size(F.split(strip_cr("line"), ","))).alias("w")).first()["w"])
+def most_fields(lines: DataFrame) -> int:
+    """The largest number of fields that any line can have (one small aggregate)."""
+    w = lines.agg(F.max(F.size(F.split("line", ","))).alias("w")).first()["w"]
     return int(w or 1)
 
 
+def csv_fields(text: str | Column, width: int) -> Column:
+    """The fields of a CSV line as an array of `width` texts: quotes removed, NULL where empty or absent."""
+    parsed = F.from_csv(text, ", ".join(f"_f{i} string" for i in range(width)), {"escape": '"', "mode": "PERMISSIVE"})
+    return F.transform(F.array(parsed), lambda p: F.array(*[p[f"_f{i}"] for i in range(width)]))[0]
+
+
 def parse_fields(lines: DataFrame, width: int | None = None) -> DataFrame:
     """Data lines joined to their file's header: `_header` (names) and `_arr` (raw field texts).
 
-    Fields are parsed with Spark's CSV parser (quotes removed, an empty field is NULL).
+    Both are parsed with Spark's CSV parser. Fields past the header's last name are called
+    `_extra_1`, `_extra_2` and so on.
     """
-    width = width or header_width(lines)
+    width = width or most_fields(lines)
     text = lines.withColumn("_text", strip_cr("line"))
-    headers = text.where(F.col("line_no") == 1).select("file_name", F.split("_text", ",").alias("_header"))
+    named = F.array_max(F.transform("_names", lambda n, i: F.when(n.isNotNull(), i + 1)))
+    names = F.transform("_names", lambda n, i: F.when(i >= F.coalesce("_named", F.lit(0)), F.concat(F.lit("_extra_"), i + 1 - F.coalesce("_named", F.lit(0))))
+                        .otherwise(F.coalesce(n, F.concat(F.lit("_unnamed_"), i + 1))))
+    headers = (text.where(F.col("line_no") == 1).select("file_name", csv_fields("_text", width).alias("_names"))
+               .withColumn("_named", named).select("file_name", names.alias("_header")))
     data = text.where(F.col("line_no") > 1).join(headers, "file_name", "inner")
-    schema = ", ".join(f"_f{i} string" for i in range(width))
-    parsed = data.withColumn("_fields", F.from_csv("_text", schema, {"escape": '"', "mode": "PERMISSIVE"}))
-    return parsed.withColumn("_arr", F.array(*[F.col(f"_fields._f{i}") for i in range(width)]))
+    return data.withColumn("_arr", csv_fields("_text", width))
 
 
 def field(name: str) -> Column:
@@ -67,7 +75,7 @@ def field(name: str) -> Column:
 
 def fields_by_name() -> Column:
     """Every field of a `parse_fields` row as a map from header name to raw text, in header order."""
-    return F.map_from_arrays(F.col("_header"), F.slice(F.col("_arr"), 1, F.size(F.col("_header"))))
+    return F.map_from_arrays(F.col("_header"), F.col("_arr"))
 
 
 def bind_by_header(lines: DataFrame, columns: Sequence[str], rescue: bool = False, width: int | None = None,
