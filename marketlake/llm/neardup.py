@@ -209,11 +209,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     # In a bucket of two, the only pair has been compared.
     mixed = mixed.where("n > 2 and low < high").select("band")
-    rest = stored(placed.join(mixed, "band").join(sketches, "id").join(shingles.select("id", "large"), "id"), "rest")
+    rest = stored(placed.join(mixed, "band").join(nodes.select("id", "sketch", "bands"), "id").join(shingles.select("id", "large"), "id"), "rest")
     x, y = rest.alias("x"), rest.alias("y")
     apart = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
                    & _likely(F.col("x.sketch"), F.col("y.sketch"), SMALL)
-                   & _likely(F.col("x.large"), F.col("y.large"), LARGE)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+                   & _likely(F.col("x.large"), F.col("y.large"), LARGE)
+                   # A pair that shares several bands counts in the first of them only.
+                   & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     more = stored(confirmed(apart), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
