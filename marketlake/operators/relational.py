@@ -137,35 +137,31 @@ def running_share(df: DataFrame, count_col: str, order: Sequence[Order | str], o
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
     """Exact q-quantile of a column with linear interpolation between closest ranks.
 
-    The values are range-partitioned, sorted within partitions and checkpointed once (range
-    bounds are sampled, so the ranking must not be recomputed). Per-partition counts, one row per
-    partition, give each partition's offset, so every value gets its global rank without a
-    single-task sort or an in-memory value map. Only the two values around the quantile's
-    position reach the driver. NULLs are ignored; None when there is no value.
+    Rows are first counted per value, so a very common value is one row. The values are range-partitioned
+    and checkpointed once (range bounds are sampled, so this must not be repeated). The rows of each
+    partition give the offsets of the others, so every value gets its ranks without a sort in one task.
+    Only the values around the quantile's position reach the driver. NULLs are ignored; None when there
+    is no value.
     """
     from marketlake.session import work_root
 
     work_root(df.sparkSession)  # makes sure a shared checkpoint folder is set
-    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    counted = df.select(F.col(col).cast("double").alias("v")).where("v is not null").groupBy("v").agg(F.count(F.lit(1)).alias("n"))
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranked = (vals.repartitionByRange(parts, "v").sortWithinPartitions("v")
-              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
-    low_bits = (1 << 33) - 1
-    ranked = ranked.select("v", F.shiftright("_mid", 33).alias("pid"),
-                           F.col("_mid").bitwiseAND(F.lit(low_bits)).alias("local_idx"))
-    counts = ranked.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
-    offsets = counts.select("pid", "n", F.coalesce(F.sum("n").over(
-        Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
-    total = counts.agg(F.sum("n").alias("n")).first()["n"]
+    ranged = counted.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()).checkpoint()
+    sums = ranged.groupBy("pid").agg(F.sum("n").alias("rows"))
+    total = sums.agg(F.sum("rows").alias("n")).first()["n"]
     if not total:
         return None
+    offsets = sums.select("pid", F.coalesce(F.sum("rows").over(
+        Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
     pos = q * (total - 1)
     lo, hi = int(pos // 1), int(-(-pos // 1))
-    picked = (ranked.join(offsets.select("pid", "offset"), "pid")
-              .withColumn("idx", F.col("offset") + F.col("local_idx"))
-              .where(F.col("idx").isin(lo, hi)).select("idx", "v").collect())
-    at = {r["idx"]: r["v"] for r in picked}
-    return at[lo] + (at[hi] - at[lo]) * (pos - lo)
+    upto = F.col("offset") + F.sum("n").over(Window.partitionBy("pid").orderBy("v"))
+    ranks = ranged.join(offsets, "pid").withColumn("end", upto).withColumn("begin", F.col("end") - F.col("n"))
+    around = ranks.where((F.col("begin") <= hi) & (F.col("end") > lo)).select("begin", "v").orderBy("v").collect()
+    low, high = around[0]["v"], around[-1]["v"]  # one value or two
+    return low + (high - low) * (pos - lo)
 
 
 def sequence_within_key(df: DataFrame, key: str, order: Sequence[str], next_of: str,

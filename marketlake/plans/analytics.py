@@ -15,7 +15,7 @@ from marketlake.functions.numeric import exact, exact_avg, exact_sum, round_half
 from marketlake.functions.text import fold_accents
 from marketlake.operators.relational import Order, dedupe_by_key, exact_quantile, impute_group_median
 from marketlake.plans.gold import ORDER_PERFORMANCE_SQL
-from marketlake.plans.marketplace import Marketplace
+from marketlake.plans.marketplace import Marketplace, with_stored_orders
 from marketlake.plans.silver import (
     CATEGORY_LOOKUP_SQL,
     PRODUCT_MEASURES,
@@ -29,6 +29,7 @@ from marketlake.plans.silver import (
     SILVER_SELLERS_SQL,
     distinct_orders,
 )
+from marketlake.session import work_root
 from marketlake.sources.raw import read_raw
 
 EARTH_RADIUS_KM = 6371.0
@@ -67,6 +68,13 @@ def build_shipping_trend(items: DataFrame, grain: str = "month") -> DataFrame:
     return items.groupBy(period.alias("period_start")).agg(F.count(F.lit(1)).alias("lines"))
 
 
+def period_start(date: str, grain: str) -> Column:
+    """The first day of the date's month, or the Monday of its week, as `month_start` or `week_start`."""
+    if grain not in ("week", "month"):
+        raise ValueError(f"unknown grain {grain!r}")
+    return F.trunc(date, grain).alias(f"{grain}_start")
+
+
 def build_payment_mix(payments: DataFrame) -> DataFrame:
     """Per payment type: payments, share of all payments, installment and value statistics."""
     per_type = payments.groupBy("payment_type").agg(
@@ -80,10 +88,10 @@ def build_payment_mix(payments: DataFrame) -> DataFrame:
         "payment_type", "payments", "share", "avg_installments", "avg_per_installment", "total_value", "avg_value")
 
 
-def build_payment_trend(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Payments per purchase month of their order; payments of unknown orders are left out."""
+def build_payment_trend(payments: DataFrame, orders: DataFrame, grain: str = "month") -> DataFrame:
+    """Payments per purchase month (or week) of their order; payments of unknown orders are left out."""
     dated = payments.join(distinct_orders(orders).select("order_id", "purchase_date"), "order_id", "inner")
-    return dated.groupBy(F.trunc("purchase_date", "month").alias("month_start")).agg(
+    return dated.groupBy(period_start("purchase_date", grain)).agg(
         F.count(F.lit(1)).alias("payments"), _r2(F.sum("payment_value")).alias("total_value"))
 
 
@@ -207,6 +215,8 @@ def build_customer_lifetime_value(perf: DataFrame, orders: DataFrame, customers:
         F.min("purchase_date").alias("first_purchase"),
         F.max("purchase_date").alias("last_purchase"),
     )
+    work_root(per.sparkSession)  # makes sure a shared checkpoint folder is set
+    per = per.checkpoint()  # read for the threshold and for the result
     threshold = exact_quantile(per, "total_value", vip_quantile)
     vip = (F.col("total_value") >= F.lit(threshold)) if threshold is not None else F.lit(False)
     return per.withColumns({"is_repeat": F.col("orders") > 1, "is_vip": F.coalesce(vip, F.lit(False))})
@@ -340,14 +350,16 @@ def _growth_pct(now: Column, before: Column) -> Column:
     return F.when(before != 0, F.try_divide(change, before.cast("decimal(20,4)")))
 
 
-def build_sales_trend(perf: DataFrame) -> DataFrame:
-    """Orders and revenue per purchase month, with growth over the preceding calendar month."""
-    monthly = perf.groupBy(F.trunc("purchase_date", "month").alias("month_start")).agg(
+def build_sales_trend(perf: DataFrame, grain: str = "month") -> DataFrame:
+    """Orders and revenue per purchase month (or week), with growth over the preceding calendar month (or week)."""
+    start = f"{grain}_start"
+    totals = perf.groupBy(period_start("purchase_date", grain)).agg(
         F.count(F.lit(1)).alias("orders"), F.sum(exact("order_value")).alias("_rev"))
-    prev = monthly.select(F.add_months("month_start", 1).alias("month_start"), F.col("_rev").alias("_prev"))
-    joined = monthly.join(prev, "month_start", "left")
+    following = F.add_months(start, 1) if grain == "month" else F.date_add(start, 7)
+    prev = totals.select(following.alias(start), F.col("_rev").alias("_prev"))
+    joined = totals.join(prev, start, "left")
     growth = _growth_pct(F.col("_rev"), F.col("_prev"))
-    return joined.select("month_start", "orders", _r2(F.col("_rev")).alias("revenue"),
+    return joined.select(start, "orders", _r2(F.col("_rev")).alias("revenue"),
                          _r2(growth).alias("growth_pct"))
 
 
@@ -506,10 +518,10 @@ def run_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     return build_payment_mix(Marketplace(spark, folder).silver_payments)
 
 
-def run_payment_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments per purchase month of their order."""
+def run_payment_trend(spark: SparkSession, folder: str, grain: str = "month") -> DataFrame:
+    """Payments per purchase month (or week) of their order."""
     m = Marketplace(spark, folder)
-    return build_payment_trend(m.silver_payments, m.silver_orders)
+    return build_payment_trend(m.silver_payments, m.silver_orders, grain)
 
 
 def run_review_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -550,25 +562,25 @@ def run_delivery_estimate_accuracy(spark: SparkSession, folder: str) -> DataFram
 
 def run_customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Per person: orders, value, repeat buying, satisfaction and a VIP flag."""
-    m = Marketplace(spark, folder)
+    m = with_stored_orders(spark, folder)
     return build_customer_lifetime_value(m.order_performance, m.silver_orders, m.silver_customers)
 
 
 def run_seller_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller: orders, units, sales, delivery days and review score."""
-    m = Marketplace(spark, folder)
+    m = with_stored_orders(spark, folder)
     return build_seller_performance(m.silver_order_items, m.order_performance)
 
 
 def run_category_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per English category: units, sales, mean review and price-score correlation."""
-    m = Marketplace(spark, folder)
+    m = with_stored_orders(spark, folder)
     return build_category_performance(m.silver_order_items, m.silver_products, m.category_lookup, m.order_performance)
 
 
 def run_regional_logistics(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer state: volume, delivery time, lateness and buyer-seller distance."""
-    m = Marketplace(spark, folder)
+    m = with_stored_orders(spark, folder)
     return build_regional_logistics(m.order_performance, m.silver_orders, m.silver_customers, m.silver_order_items,
                                     m.silver_sellers, m.silver_geolocation)
 
@@ -579,25 +591,25 @@ def run_payment_behavior(spark: SparkSession, folder: str) -> DataFrame:
     return build_payment_behavior(m.silver_payments, m.silver_orders, m.silver_customers)
 
 
-def run_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders and revenue per month with growth over the preceding month."""
-    return build_sales_trend(Marketplace(spark, folder).order_performance)
+def run_sales_trend(spark: SparkSession, folder: str, grain: str = "month") -> DataFrame:
+    """Orders and revenue per month (or week) with growth over the preceding one."""
+    return build_sales_trend(with_stored_orders(spark, folder).order_performance, grain)
 
 
 def run_sales_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly orders and revenue per customer state with month-over-month growth."""
-    m = Marketplace(spark, folder)
+    m = with_stored_orders(spark, folder)
     return build_sales_trend_by_state(m.order_performance, m.silver_orders, m.silver_customers)
 
 
 def run_sales_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
     """Revenue forecast for the next months from a linear trend."""
-    return build_sales_forecast(build_sales_trend(Marketplace(spark, folder).order_performance), horizon)
+    return build_sales_forecast(build_sales_trend(with_stored_orders(spark, folder).order_performance), horizon)
 
 
 def run_business_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """One row of on-time rate, satisfaction index, revenue per seller and region, delay impact."""
-    m = Marketplace(spark, folder)
+    m = with_stored_orders(spark, folder)
     return build_business_kpis(m.order_performance, m.silver_order_items, m.silver_orders, m.silver_customers)
 
 
@@ -608,7 +620,7 @@ def run_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_sales_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """The three months with the highest revenue."""
-    return build_sales_peaks(build_sales_trend(Marketplace(spark, folder).order_performance))
+    return build_sales_peaks(build_sales_trend(with_stored_orders(spark, folder).order_performance))
 
 
 def run_state_centroids(spark: SparkSession, folder: str) -> DataFrame:
@@ -624,7 +636,7 @@ def run_orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_payment_reconciliation(spark: SparkSession, folder: str, tolerance: float = 0.01) -> DataFrame:
     """Orders whose payments differ from their line value beyond a tolerance."""
-    return build_payment_reconciliation(Marketplace(spark, folder).order_performance, tolerance)
+    return build_payment_reconciliation(with_stored_orders(spark, folder).order_performance, tolerance)
 
 
 def run_address_consistency(spark: SparkSession, folder: str) -> DataFrame:

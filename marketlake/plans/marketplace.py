@@ -9,6 +9,7 @@ reading each layer back from storage before building the next.
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
@@ -17,14 +18,13 @@ from pyspark.sql import functions as F
 
 from marketlake.plans import gold, silver
 from marketlake.plans.quality import enforce_check
-from marketlake.session import work_root
-from marketlake.sources.raw import MARKETPLACE_TABLES, read_raw
-from marketlake.sources.store import TableStore
+from marketlake.sources.raw import MARKETPLACE_TABLES, input_state, read_raw
+from marketlake.sources.store import TableStore, input_store
 
 
-def default_store(spark: SparkSession) -> TableStore:
-    """Tables live in `<work folder>/tables`."""
-    return TableStore(spark, work_root(spark) + "/marketlake/tables")
+def default_store(spark: SparkSession, folder: str) -> TableStore:
+    """The silver and gold tables of one input folder."""
+    return input_store(spark, "tables", folder)
 
 
 class Marketplace:
@@ -117,14 +117,35 @@ GOLD_TABLES = ("order_performance", "product_category_summary", "translated_cate
 
 def store_silver_reviews(store: TableStore, reviews: DataFrame) -> DataFrame:
     """Write silver reviews only when every score lies in 1-5 (the table's check constraint)."""
-    enforce_check(reviews, "review_score_1_to_5", F.col("review_score").between(1, 5))
-    return store.replace(reviews, "silver_reviews")
+    return store.replace(reviews, "silver_reviews", check=lambda written: enforce_check(
+        written, "review_score_1_to_5", F.col("review_score").between(1, 5)))
+
+
+# Raw tables that the gold order table is built from.
+ORDER_PERFORMANCE_INPUTS = ("order_headers", "order_items", "order_payments", "order_reviews")
+
+
+def order_performance_store(spark: SparkSession, folder: str) -> TableStore:
+    """Where the gold order table of the input's present files is kept."""
+    return TableStore(spark, f"{default_store(spark, folder).root}/{input_state(spark, folder, ORDER_PERFORMANCE_INPUTS)}")
+
+
+def stored_order_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored gold order table; built first if there is none for the input's present files."""
+    store = order_performance_store(spark, folder)
+    if store.exists("order_performance"):
+        return store.read("order_performance")
+    return store.replace(Marketplace(spark, folder).order_performance, "order_performance")
+
+
+def with_stored_orders(spark: SparkSession, folder: str) -> Marketplace:
+    """The marketplace tables, with the gold order table read from storage."""
+    return Marketplace(spark, folder, tables={"order_performance": stored_order_performance(spark, folder)})
 
 
 def _run(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    m = Marketplace(spark, folder)
-    store = default_store(spark)
-    df = getattr(m, name)
+    store = order_performance_store(spark, folder) if name == "order_performance" else default_store(spark, folder)
+    df = getattr(Marketplace(spark, folder), name)
     if name == "silver_reviews":
         return store_silver_reviews(store, df)
     return store.replace(df, name)
@@ -202,7 +223,7 @@ def run_translated_category_summary(spark: SparkSession, folder: str) -> DataFra
 
 def run_delivery_speed_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     """Reviewed orders per delivery-speed band: do slower deliveries get worse reviews?"""
-    return gold.build_delivery_speed_satisfaction(Marketplace(spark, folder).order_performance)
+    return gold.build_delivery_speed_satisfaction(stored_order_performance(spark, folder))
 
 
 GOLD_SCHEMA = "marketlake_gold"
@@ -232,7 +253,7 @@ COLUMN_COMMENTS = {
 def publish_layers(store: TableStore, names: list[str], parallel: int = 4) -> None:
     """Register stored tables in one catalog schema per layer (bronze, silver, gold) with comments.
 
-    Catalogs that refuse external tables leave the stored files as they are.
+    Where a catalog refuses external tables, a warning says so and the stored files stay as they are.
     """
     from pyspark.errors import AnalysisException
 
@@ -244,35 +265,36 @@ def publish_layers(store: TableStore, names: list[str], parallel: int = 4) -> No
     for schema in ("marketlake_bronze", "marketlake_silver", GOLD_SCHEMA):
         try:
             store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-        except AnalysisException:
+        except AnalysisException as error:
+            warnings.warn(f"no tables published: {error}")
             return
 
     def one(name: str) -> None:
         try:
             store.publish(name, qualified(name), TABLE_COMMENTS.get(name), COLUMN_COMMENTS.get(name))
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            warnings.warn(f"{name} not published: {error}")
 
     _write_layer({n: (lambda n=n: one(n)) for n in names}, parallel)
 
 
-def _stored_order_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the gold order table, publish it in the catalog and store the SQL functions over it."""
+def publish_order_performance(spark: SparkSession, folder: str) -> None:
+    """Publish the stored gold order table in the catalog and store the SQL functions over it."""
     from pyspark.errors import AnalysisException
 
-    perf = run_order_performance(spark, folder)
+    stored_order_performance(spark, folder)
     try:
-        default_store(spark).publish("order_performance", f"{GOLD_SCHEMA}.order_performance",
+        order_performance_store(spark, folder).publish("order_performance", f"{GOLD_SCHEMA}.order_performance",
                                      comment="One row per order: timing, value, items, payments, mean review")
         gold.register_order_functions(spark, f"{GOLD_SCHEMA}.order_performance", persistent=True)
-    except AnalysisException:
+    except AnalysisException as error:
+        warnings.warn(f"functions kept for this session only: {error}")
         gold.register_order_functions(spark, "order_performance", persistent=False)
-    return perf
 
 
 def run_avg_order_value(spark: SparkSession, folder: str) -> DataFrame:
     """The mean order value, served by the stored SQL function `avg_order_value()`."""
-    _stored_order_performance(spark, folder)
+    publish_order_performance(spark, folder)
     return spark.sql("SELECT avg_order_value() AS avg_order_value")
 
 
@@ -280,7 +302,7 @@ def run_order_performance_by_payment(spark: SparkSession, folder: str, payment_f
                                      min_order_value: float | None = None,
                                      max_delivery_days: int | None = None) -> DataFrame:
     """The per-payment-type report, served by the stored SQL table function."""
-    _stored_order_performance(spark, folder)
+    publish_order_performance(spark, folder)
     args = ", ".join(["NULL" if v is None else "?" for v in (payment_filter, min_order_value, max_delivery_days)])
     params = [v for v in (payment_filter, min_order_value, max_delivery_days) if v is not None]
     return spark.sql(f"SELECT * FROM order_performance_summary({args})", args=params)
@@ -318,7 +340,7 @@ def run_marketplace_batch_build(spark: SparkSession, folder: str, now: _dt.datet
     executor only recomputes from the last stored layer. Within a layer the tables are
     independent and are written `parallel` jobs at a time. A rerun replaces every table.
     """
-    store = default_store(spark)
+    store = default_store(spark, folder)
     bronze = _write_layer({n: (lambda n=n: store.replace(read_raw(spark, folder, n), f"bronze_{n}"))
                            for n in MARKETPLACE_TABLES}, parallel)
     m = Marketplace(spark, bronze=bronze, now=now)

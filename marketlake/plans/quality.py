@@ -328,10 +328,10 @@ def run_key_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_review_score_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The score gate on silver reviews, as a one-row report."""
-    from marketlake.plans.marketplace import Marketplace
+    """Store silver reviews through their score gate, which refuses bad scores; returns a one-row report."""
+    from marketlake.plans.marketplace import Marketplace, default_store, store_silver_reviews
 
-    return build_score_check(Marketplace(spark, folder).silver_reviews)
+    return build_score_check(store_silver_reviews(default_store(spark, folder), Marketplace(spark, folder).silver_reviews))
 
 
 def run_quarantine_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,7 +357,7 @@ def run_missing_profile_history(spark: SparkSession, folder: str, run_ts: _dt.da
     ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     report = run_missing_value_report(spark, folder).select(
         F.lit(ts).cast("timestamp").alias("run_ts"), "table_name", "column_name", "missing_count", "missing_ratio")
-    stored = store_history_slice(default_store(spark), report, history)
+    stored = store_history_slice(default_store(spark, folder), report, history)
     return (stored.where(F.col("run_ts") == F.lit(ts).cast("timestamp"))
             .select(F.col("run_ts").cast("timestamp"), "table_name", "column_name", "missing_count", "missing_ratio"))
 

@@ -9,7 +9,6 @@ sliced by key, so a rerun replaces exactly the slices it recomputes.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 from functools import reduce
 from typing import Sequence
 
@@ -19,9 +18,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from marketlake.functions.numeric import exact_avg, exact_sum, round_half_up
 from marketlake.operators.transforms import cast_columns, clamp_min, fill_defaults, lowercase_columns
-from marketlake.session import work_root
 from marketlake.sources.raw import read_raw
-from marketlake.sources.store import TableStore
+from marketlake.sources.store import TableStore, input_store
 
 # Order statuses the export may carry (exact text).
 VALID_ORDER_STATUSES = ("completed", "shipped", "cancelled", "returned")
@@ -44,8 +42,7 @@ PAIR_LOOKUP_SCHEMA = StructType([StructField("warehouse_code", StringType()), St
 
 def report_store(spark: SparkSession, folder: str) -> TableStore:
     """Report tables of one export live in their own folder under the shared work folder."""
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{work_root(spark)}/marketlake/reports/{tag}")
+    return input_store(spark, "reports", folder)
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -160,10 +157,13 @@ def store_segment_outputs(store: TableStore, segment_sales: DataFrame, name: str
     Folders are named after the segment's bytes in hexadecimal, because a folder name can't hold an
     empty text and may be read back as a number. The segment itself is an ordinary column.
     """
+    rows = segment_sales
+    if store.exists(name):
+        new = segment_sales.select(F.col("customer_segment").alias("_new")).distinct()
+        kept = store.read(name).join(new, F.col("customer_segment").eqNullSafe(F.col("_new")), "left_anti")
+        rows = rows.unionByName(kept.select(*segment_sales.columns))
     folder = F.coalesce(F.concat(F.lit("s"), F.hex(F.encode("customer_segment", "UTF-8"))), F.lit("none"))
-    (segment_sales.withColumn("segment_folder", folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("segment_folder").parquet(store.path(name)))
-    return store.read(name).select(*segment_sales.columns)
+    return store.replace(rows.withColumn("segment_folder", folder), name, ["segment_folder"]).select(*segment_sales.columns)
 
 
 def refresh_pair_lookup(store: TableStore, pairs: DataFrame, name: str = "lookup_warehouse_shipping") -> DataFrame:
@@ -263,9 +263,11 @@ def observed_pairs(clean: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def run_warehouse_shipping_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Existing warehouse and shipping pairs (their number is observed when the result is computed)."""
-    pairs, _ = observed_pairs(clean_flat_orders(spark, folder))
-    return pairs
+    """Existing warehouse and shipping pairs; their number is stored as `warehouse_shipping_pair_count`."""
+    store = report_store(spark, folder)
+    pairs = store.replace(build_warehouse_shipping_pairs(clean_flat_orders(spark, folder)), "warehouse_shipping_pairs")
+    store.replace(pairs.agg(F.count(F.lit(1)).alias("pair_count")), "warehouse_shipping_pair_count")
+    return pairs.orderBy(*PAIR_KEYS)
 
 
 def run_refresh_pair_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ session zone so every job compares and formats them the same way.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -38,6 +40,17 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return with_session_timestamps(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
+def input_state(spark: SparkSession, folder: str, names) -> str:
+    """A short text that changes when files of these tables are added, removed or rewritten."""
+    seen = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        whole = fs.getContentSummary(path)
+        seen.append((name, whole.getLength(), whole.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return hashlib.sha1(repr(seen).encode()).hexdigest()[:12]
+
+
 def read_raw_tables(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str, DataFrame]:
     """Several raw tables by name (lazy: nothing is read until an action)."""
     return {n: read_raw(spark, folder, n) for n in names}

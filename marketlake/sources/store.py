@@ -1,20 +1,36 @@
 """Stored tables under a shared root folder.
 
-A table is a Parquet folder `<root>/<name>`. Writes replace, append, or replace only the slices
-of given keys; each written table is read back from storage (which also cuts the lineage) and
-registered as a temporary view of the same name, so SQL steps can use it.
-
-Parquet overwrites are not transactional: one writer per table is assumed.
+A table is a folder `<root>/<name>` with one Parquet folder for each version. Writes replace, append,
+or replace only the slices of given keys; each written table is read back from storage (which also
+cuts the lineage) and registered as a temporary view of the same name, so SQL steps can use it.
+
+A replacement is a new version, and the newest finished one is the table. Results that still read an
+earlier version stay right, and a write that fails leaves the table as it was. Earlier versions are
+kept; whoever runs the store removes them when nothing reads them any more. One writer per table is
+assumed.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.session import work_root
+
+FIRST_VERSION = "v0"
+
+
+def input_store(spark: SparkSession, area: str, folder: str) -> "TableStore":
+    """The store of the tables built from one input folder, under the shared work folder."""
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{work_root(spark)}/marketlake/{area}/{tag}")
+
 
 class TableStore:
     """Named Parquet tables in one folder."""
@@ -24,7 +40,12 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of the table's newest finished version, or of its first one while there is none."""
+        fs, folder = self._jfs(f"{self.root}/{name}")
+        found = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        versions = sorted((v for v in found if v.startswith("v")), reverse=True)
+        newest = next((v for v in versions if self._finished(f"{self.root}/{name}/{v}")), FIRST_VERSION)
+        return f"{self.root}/{name}/{newest}"
 
     def _jfs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -32,30 +53,42 @@ class TableStore:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, jpath
 
-    def exists(self, name: str) -> bool:
-        fs, marker = self._jfs(self.path(name) + "/_SUCCESS")
+    def _finished(self, path: str) -> bool:
+        fs, marker = self._jfs(path + "/_SUCCESS")
         return bool(fs.exists(marker))
 
+    def exists(self, name: str) -> bool:
+        return self._finished(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))
         df.createOrReplaceTempView(name)
         return df
 
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Create or overwrite the table with `df`; returns the stored rows."""
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Make `df` the table's new version; returns the stored rows. `df` may read the table itself.
+
+        `check` gets the written rows before they become the table, and refuses them by raising an error.
+        """
+        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+        target = f"{self.root}/{name}/{version}"
+        written = target if check is None else f"{self.root}/{name}/unchecked-{version}"
+        df.write.partitionBy(*(partition_by or [])).parquet(written)
+        if check is not None:
+            try:
+                check(self.spark.read.parquet(written))
+            except Exception:
+                self._delete(written)
+                raise
+            fs, source = self._jfs(written)
+            if not fs.rename(source, self._jfs(target)[1]):
+                raise OSError(f"could not rename {written} to {target}")
         return self.read(name)
 
     def rewrite(self, name: str, fn) -> DataFrame:
-        """Replace a table with a query over itself: stage the result, then overwrite from the stage."""
-        stage = f"_stage_{name}_{uuid.uuid4().hex[:8]}"
-        self.replace(fn(self.read(name)), stage)
-        out = self.replace(self.read(stage), name)
-        self._delete(self.path(stage))
-        return out
+        """Replace a table with a query over itself."""
+        return self.replace(fn(self.read(name)), name)
 
     def create_if_absent(self, name: str, schema: StructType) -> DataFrame:
         """An empty table with the declared schema unless one exists."""
@@ -117,17 +150,17 @@ class TableStore:
     def replace_partitions(self, name: str, rows: DataFrame, partition_col: str) -> DataFrame:
         """Overwrite only the partitions of `partition_col` present in `rows`; others stay as they are.
 
-        `rows` may be computed from the table itself: it is staged first, then written over the
+        This changes the current version in place, so that a small batch costs little. `rows` may be computed from the table itself: it is staged first, then written over the
         table with dynamic partition overwrite.
         """
         if not self.exists(name):
             rows.write.mode("overwrite").partitionBy(partition_col).parquet(self.path(name))
             return self.read(name)
-        stage = f"_stage_{name}_{uuid.uuid4().hex[:8]}"
-        rows.write.mode("overwrite").partitionBy(partition_col).parquet(self.path(stage))
-        (self.spark.read.parquet(self.path(stage)).write.mode("overwrite")
+        stage = f"{self.root}/_stage_{name}_{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy(partition_col).parquet(stage)
+        (self.spark.read.parquet(stage).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(self.path(name)))
-        self._delete(self.path(stage))
+        self._delete(stage)
         return self.read(name)
 
     def _qualified_path(self, name: str) -> str:
@@ -135,7 +168,7 @@ class TableStore:
         return str(fs.makeQualified(jpath)).rstrip("/")
 
     def _delete(self, path: str) -> None:
-        """Remove a folder this store made itself in the same run (stage folders only)."""
+        """Remove a folder this store made itself in the same run (staged or refused rows)."""
         fs, jpath = self._jfs(path)
         if fs.exists(jpath):
             fs.delete(jpath, True)

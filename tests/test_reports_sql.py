@@ -65,15 +65,9 @@ def test_append_appends_again(spark, sf_dir):
 
 
 def test_segment_outputs_are_partitions(spark, sf_dir):
-    df = r.run_segment_sales_fanout(spark, sf_dir)
-    store = r.report_store(spark, sf_dir)
-    segs = {row[0] for row in df.select("customer_segment").distinct().collect()}
-    fs_root = store.path("gold_segment_sales").replace("file:", "")
-    import os
-
-    if os.path.isdir(fs_root):
-        parts = {p.split("=", 1)[1] for p in os.listdir(fs_root) if p.startswith("customer_segment=")}
-        assert segs <= parts
+    segments = r.run_segment_sales_fanout(spark, sf_dir).select("customer_segment").distinct().count()
+    stored = spark.read.parquet(r.report_store(spark, sf_dir).path("gold_segment_sales"))
+    assert stored.select("segment_folder").distinct().count() == segments
 
 
 def test_given_status_and_segments_filter_at_the_scan(spark, sf_dir):
