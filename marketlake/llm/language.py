@@ -1,8 +1,9 @@
 """Language of texts by compression: the dictionary of the right language compresses best.
 
 For each language a sample of its labelled texts becomes a raw-content zstandard dictionary. A text
-is compressed once with each; the smallest result names the language, and the margin to the next
-tells how sure that is.
+is compressed with each; the smallest result names the language, and the margin to the next tells how
+sure that is. Long texts are compressed in pieces that each start afresh from the dictionary: in one
+stream, all but the beginning would refer to the text itself, whatever the language.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from marketlake.sources.raw import read_raw
 #: Texts of a language are sampled up to about this many, and their starts fill its dictionary.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 400
+#: Characters compressed at a time.
+PIECE_CHARS = 4000
 #: Below this share of bytes saved against the second-best language, a result is not reliable.
 MIN_MARGIN = 0.01
 UNKNOWN = "und"
@@ -65,8 +68,9 @@ def identify(text: str | None, compressors: list[tuple[str, zstandard.ZstdCompre
     """
     if not text or not compressors or not _LETTER.search(text):
         return UNKNOWN, 0.0
-    data = text.lower().encode()
-    sizes = sorted((len(c.compress(data)), i, lang) for i, (lang, c) in enumerate(compressors))
+    text = text.lower()
+    pieces = [text[at : at + PIECE_CHARS].encode() for at in range(0, len(text), PIECE_CHARS)]
+    sizes = sorted((sum(len(c.compress(p)) for p in pieces), i, lang) for i, (lang, c) in enumerate(compressors))
     return sizes[0][2], (sizes[1][0] - sizes[0][0]) / sizes[1][0] if len(sizes) > 1 else 1.0
 
 

@@ -178,6 +178,15 @@ def test_language_on_held_out_rows(spark):
     assert language.learn_dictionaries(rows.limit(0)) == {}
 
 
+def test_language_of_a_long_text_is_that_of_most_of_it(spark):
+    rows = made_up_corpus()
+    known = language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int"))
+    compressors = language._compressors(tuple(known.items()))
+    whole = {k: " ".join(r[1] for r in rows if r[2] == k) for k in ("aa", "bb")}
+    for opening, rest in (("aa", "bb"), ("bb", "aa")):
+        assert language.identify(whole[opening][:5000] + " " + whole[rest][:40_000], compressors)[0] == rest
+
+
 def test_trees_learn_an_exclusive_or():
     rows = np.random.default_rng(1).random((3000, 3))
     answers = ((rows[:, 0] > 0.5) != (rows[:, 1] > 0.5)).astype(float)
