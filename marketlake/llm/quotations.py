@@ -3,12 +3,13 @@
 Lines that begin with `>` are quoted, and each further `>` is a level deeper: level 1 is the message
 replied to, level 2 the one before it. The quoted passages are hashed in a normal form and joined to
 the messages they come from. The longest run of levels that matches names the parent, so that a
-common phrase doesn't tie unrelated threads together. DataFrame functions do all of it.
+common phrase doesn't tie unrelated threads together; of equal matches, the latest earlier message is
+the parent. DataFrame functions do all of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.storage import stored
@@ -22,31 +23,46 @@ def _normal(text: Column) -> Column:
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
-    """message_id, body (the unquoted lines, trimmed) and passages (the quoted text of level 1, 2, ...).
+    """Replace `text` by body (the unquoted lines, trimmed), own (its words) and passages (the quoted words of level 1, 2, ...).
 
-    NULL counts as the empty text. Passages end at the first level without words.
+    NULL counts as the empty text. A level without words is an empty passage.
     """
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"[^>]", "")).alias("level"),
         F.regexp_replace(line, MARKS, "").alias("line")))
-    parsed = messages.select("message_id", lines.alias("lines"))
+    parsed = messages.withColumn("lines", lines).drop("text")
 
     def of_level(level) -> Column:
         return F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["line"]), "\n")
 
     levels = F.sequence(F.lit(0), F.array_max(F.transform("lines", lambda x: x["level"])))
-    texts = parsed.select("message_id", F.transform(levels, of_level).alias("texts"))
+    texts = parsed.withColumn("texts", F.transform(levels, of_level)).drop("lines")
     normal = F.transform("texts", _normal)
-    texts = texts.select("message_id", F.trim(F.col("texts")[0]).alias("body"), normal.alias("normal"))
-    quoted = F.slice("normal", 2, F.size("normal"))
-    gap = F.array_position(quoted, "")
-    return texts.select("message_id", "body", F.col("normal")[0].alias("own"),
-                        F.when(gap > 0, F.slice(quoted, 1, (gap - 1).cast("int"))).otherwise(quoted).alias("passages"))
+    texts = texts.withColumns({"body": F.trim(F.col("texts")[0]), "normal": normal}).drop("texts")
+    return texts.withColumns({"own": F.col("normal")[0], "passages": F.slice("normal", 2, F.size("normal"))}).drop("normal")
 
 
 def _runs_of(levels: Column) -> Column:
-    """A hash for each beginning of an array of passages: of the first, the first two, and so on."""
-    return F.transform(F.sequence(F.lit(1), F.size(levels)), lambda n: F.struct(n.alias("levels"), F.sha2(F.to_json(F.slice(levels, 1, n)), 256).alias("key")))
+    """A hash for each beginning of an array of passages that ends with words: of the first, the first two, and so on."""
+    ends = F.filter(F.sequence(F.lit(1), F.size(levels)), lambda n: F.element_at(levels, n) != "")
+    return F.transform(ends, lambda n: F.struct(n.alias("levels"), F.sha2(F.to_json(F.slice(levels, 1, n)), 256).alias("key")))
+
+
+def _latest_offers(asks: DataFrame, offers: DataFrame) -> DataFrame:
+    """message_id, levels and parent_id: for each ask, the latest message before it that offers its key.
+
+    Both have message_id, block and key; blocks are ranges of ids in rising order. Within a block the
+    answer is a running maximum, and earlier blocks add one row each, so a key that very many
+    messages share is spread over tasks.
+    """
+    rows = offers.select("key", "block", "message_id", F.col("message_id").alias("offered"), F.lit(None).cast("int").alias("levels")).unionByName(
+        asks.select("key", "block", "message_id", F.lit(None).cast(offers.schema["message_id"].dataType).alias("offered"), "levels"))
+    here = Window.partitionBy("key", "block").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy("key", "block").agg(F.max("offered").alias("last"))
+               .select("key", "block", F.max("last").over(before).alias("earlier")).where("earlier is not null"))
+    return (rows.withColumn("near", F.max("offered").over(here)).where("levels is not null").join(earlier, ["key", "block"], "left")
+            .select("message_id", "levels", F.coalesce("near", "earlier").alias("parent_id")).where("parent_id is not null"))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -54,19 +70,18 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     Returns message_id, parent_id (the message replied to; NULL at a start), conversation_id (its
     first message), depth (replies since that one) and body (the text without quotes). Where several
-    messages match equally well, the one with the smallest id is the parent; a parent's id is always
+    messages match equally well, the latest one before the reply is the parent; a parent's id is always
     smaller than its replies'. Rows with a NULL id are left out, and repeated rows count once.
     """
     usable = messages.where(F.col("message_id").isNotNull()).select("message_id", "text")
-    parsed = stored(parse_quotes(usable.groupBy("message_id").agg(F.min("text").alias("text"))), "parsed")
+    texts = usable.groupBy("message_id").agg(F.min("text").alias("text")).repartitionByRange("message_id")
+    parsed = stored(parse_quotes(texts.withColumn("block", F.spark_partition_id())), "parsed")
 
     # What a reply to a message would quote: its own words, then what it quotes itself.
-    offers = parsed.where("own != ''").select("message_id", F.explode(_runs_of(F.concat(F.array("own"), "passages"))).alias("r"))
-    offers = offers.groupBy("r.key").agg(F.min("message_id").alias("parent_id"))
-    asks = parsed.where(F.size("passages") > 0).select("message_id", F.explode(_runs_of(F.col("passages"))).alias("r")).select("message_id", "r.*")
-    parents = (asks.join(offers, "key").where("parent_id < message_id").groupBy("message_id")
-               .agg(F.max(F.struct("levels", (-F.col("parent_id")).alias("minus"))).alias("best"))
-               .select("message_id", (-F.col("best.minus")).alias("parent_id")))
+    offers = parsed.select("message_id", "block", F.explode(_runs_of(F.concat(F.array("own"), "passages"))).alias("r"))
+    asks = parsed.where(F.size("passages") > 0).select("message_id", "block", F.explode(_runs_of(F.col("passages"))).alias("r"))
+    parents = (_latest_offers(asks.select("message_id", "block", "r.*"), offers.select("message_id", "block", "r.key"))
+               .groupBy("message_id").agg(F.max(F.struct("levels", "parent_id")).alias("best")).select("message_id", "best.parent_id"))
 
     # Each round doubles how far a message sees towards the start of its conversation.
     up = stored(parsed.select("message_id").join(parents, "message_id", "left").select(

@@ -96,6 +96,23 @@ def test_conversations_from_quotes(spark):
                 (5, "Other answer\n> Hello there"), (6, "Why?\n> never seen"), (7, None), (7, None), (None, "x"), (8, "Last\n> > First answer\n> And so on\n")]
     found = {r["message_id"]: r for r in quotations.link_quotations(spark.createDataFrame(messages, "message_id long, text string")).collect()}
     assert {k: (r["parent_id"], r["conversation_id"], r["depth"]) for k, r in found.items()} == {
-        1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (None, 4, 0), 5: (1, 1, 1), 6: (None, 6, 0), 7: (None, 7, 0), 8: (3, 1, 3)}
+        1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (None, 4, 0), 5: (4, 4, 1), 6: (None, 6, 0), 7: (None, 7, 0), 8: (3, 1, 3)}
     assert found[3]["body"] == "And so on" and found[7]["body"] == ""
     assert quotations.link_quotations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_replies_stay_in_their_own_conversation(spark):
+    # Made-up conversations of four turns that all open alike and have a turn without words.
+    messages = []
+    for c in range(60):
+        turns = ["Hello", "..." if c % 2 else f"answer {c}", f"question {c}", "Thanks"]
+        for t, text in enumerate(turns):
+            quoted = [">" * back + " " + turns[t - back] for back in range(1, t + 1)]
+            messages.append((10 * c + t, "\n".join([text, *quoted])))
+    # The last reply comes much later than what it quotes.
+    messages = [(10_000, text) if i == 3 else (i, text) for i, text in messages]
+    found = quotations.link_quotations(spark.createDataFrame(messages, "message_id long, text string").repartition(5)).collect()
+    parents = {r["message_id"]: r["parent_id"] for r in found}
+    expected = {10 * c + t: 10 * c + t - 1 if t else None for c in range(60) for t in range(4)}
+    expected[10_000] = expected.pop(3)
+    assert {k: v for k, v in parents.items() if v != expected[k]} == {}
