@@ -26,13 +26,19 @@ from marketlake.sources.raw import read_raw
 
 #: About how many pages the trees learn from.
 SAMPLE_PAGES = 400
+#: Comments and elements without text for readers are single tokens. A head may lack its end tag, and an
+#: svg that closes itself is an ordinary empty element.
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|head)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<head\b(?:(?!<(?:head|body)\b).)+?</head\s*>|<title\b[^<]*(?:<(?!/?(?:title|head|body)\b)[^<]*)*(?:</title\s*>)?"
+    r"|<(script|style|noscript|template|textarea|iframe|svg(?!(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>))\b.*?(?:</\1\s*>|\Z)"
     r"|</?([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 ATTRIBUTES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
+INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup svg "
                    "time tt u var wbr".split())
+#: These are no elements of the tree: it stands for the body, and the others hold no text.
+LEFT_OUT = frozenset("html head body base link meta".split())
+PLAIN = frozenset("article main p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 #: Starting one of these ends an open one of the same group.
 ENDED_BY_NEXT = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 #: Tags and attribute words that features count, by kind.
@@ -48,14 +54,19 @@ _MEANING: dict[str, tuple[int, ...]] = {}
 
 
 class Page:
-    """Elements in page order: parent, tag and attribute words; and pieces of text with their element."""
+    """Elements in page order: parent, tag and attribute words; and pieces of text with their element.
+
+    Text and inline elements that stand directly in the body form paragraphs, as if `<p>` were around
+    them, up to the next block; `loose` has these.
+    """
 
     def __init__(self, source: str):
         self.parents, self.tags, self.words, self.pieces = [-1], ["html"], [""], []
+        self.loose: set[int] = set()
         stack, at = [0], 0
         for token in TOKENS.finditer(source):
             if token.start() > at:
-                self.pieces.append((stack[-1], source[at : token.start()]))
+                self._say(stack, source[at : token.start()])
             at = token.end()
             tag = token[2]
             if tag is None:
@@ -63,7 +74,11 @@ class Page:
             tag = tag.lower()
             if token[0][1] == "/":
                 self._close(stack, tag)
-            elif tag not in ("html", "body"):
+            elif tag not in LEFT_OUT:
+                if tag not in INLINE and len(stack) > 1 and stack[1] in self.loose:
+                    del stack[1:]
+                elif tag in INLINE and tag not in VOID and len(stack) == 1:
+                    self._open_loose(stack)
                 if tag in ENDED_BY_NEXT:
                     self._end_open(stack, ENDED_BY_NEXT[tag].split())
                 elif tag not in INLINE and any(self.tags[n] == "p" for n in stack[-4:]):
@@ -76,7 +91,19 @@ class Page:
                 elif tag == "br":
                     self.pieces.append((stack[-1], " "))
         if at < len(source):
-            self.pieces.append((stack[-1], source[at:]))
+            self._say(stack, source[at:])
+
+    def _say(self, stack: list[int], piece: str) -> None:
+        if len(stack) == 1 and not piece.isspace():
+            self._open_loose(stack)
+        self.pieces.append((stack[-1], piece))
+
+    def _open_loose(self, stack: list[int]) -> None:
+        self.parents.append(0)
+        self.tags.append("p")
+        self.words.append("")
+        stack.append(len(self.tags) - 1)
+        self.loose.add(stack[-1])
 
     def _close(self, stack: list[int], tag: str) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -143,7 +170,10 @@ class Page:
             else:
                 evidence.append(margin[node] + 0.5 * max(-6.0, min(6.0, evidence[parent])))
                 out.append(out[parent] and evidence[node] > 0)
-        out[0] = not any(out[1:])  # loose text counts only on a page without elements worth keeping
+        out[0] = False  # holds only space between blocks
+        if not any(out):  # without clear evidence anywhere, plain text directly in the body is the main text
+            for node in range(1, len(out)):
+                out[node] = out[self.parents[node]] or self.parents[node] == 0 and self.tags[node] in PLAIN
         return out
 
     def text(self, kept: list[bool]) -> str:

@@ -209,11 +209,24 @@ def test_main_text_of_pages(spark):
     plain = page('<div class="story"><p>First  long &amp; winding paragraph of words, for a start.</p><p>Second paragraph, with <b>bold</b>\n words. Yes.</p></div>'
                  '<div class="comments"><p>I disagree.</p></div>')
     assert extraction.extract_text(plain, trees) == "First long & winding paragraph of words, for a start.\nSecond paragraph, with bold words. Yes."
+    # Text directly in the body, with inline elements, and next to menus and footers.
+    assert extraction.extract_text("<body>One<br>Two</body>", trees) == "One Two"
+    assert extraction.extract_text("<head><title>t</title><body><p>One</p><p>Two</p></body>", trees) == "One\nTwo"
+    first, second = "alpha beta gamma, delta epsilon. zeta " * 8, "beta zeta, gamma alpha. epsilon " * 8
+    loose = extraction.extract_text(page(f"{first}<br><img src=x>{second}<b>end</b>"), trees)
+    assert loose == " ".join(f"{first} {second} end".split())
     odd = spark.createDataFrame([(None,), ("",), ("<",), ("<p",), ("<div>" * 3000,)], "html string")
     assert odd.select(extraction.main_text(F.col("html"), trees).alias("t")).where("t is null").count() == 0
     assert extraction.learn_extraction(odd) is None
 
 
+@pytest.mark.parametrize("source", [
+    "<head><title>t</title><body><p>One</p><p>Two</p>", "<head><title>t</title><meta charset=utf-8><p>One</p><p>Two</p>",
+    "<head><script>'<body>'</script></head><p>One</p><p>Two</p>", "<p>One</p><svg class='a'/><p>Two</p>", "<p>One</p><svg><path d='z'/>no</svg><p>Two</p>"])
+def test_open_heads_and_empty_drawings_hide_no_text(source):
+    assert extraction.extract_text(source, None) == "One\nTwo"
+
+
 @pytest.mark.parametrize("text", ["ab", "a b c", None])
 def test_an_untrained_extractor_keeps_all_text(text):
     assert extraction.extract_text(text, None) == (text or "")
