@@ -265,11 +265,13 @@ def training_rows(source: str, draw: random.Random) -> tuple[np.ndarray, np.ndar
 
 
 def learn_extraction(pages: DataFrame) -> Trees | None:
-    """Train on about 400 pages that mark their main text, chosen by a hash; None if there are none."""
-    share = min(1.0, SAMPLE_PAGES / max(1, pages.count()))
-    chosen = pages.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share * 1_000_000).where(F.length("html") < 200_000)
+    """Train on about 400 different pages that mark their main text, chosen by a hash; None if there are none."""
+    marked = pages.where(F.length("html") < 200_000).where(F.col("html").rlike(r"(?s)<(article|main)\b[^>]*>.*</\1>"))
+    marked = marked.select("html", F.xxhash64("html").alias("hash"))
+    share = min(1.0, SAMPLE_PAGES / max(1, marked.select("hash").distinct().count()))
+    chosen = marked.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000).select("html").distinct()
     draw, found = random.Random(9), []
-    for source in sorted({r["html"] for r in chosen.select("html").collect()}):
+    for source in sorted(r["html"] for r in chosen.collect()):
         found += [r for r in (training_rows(source, draw) for _ in range(2)) if r]
     if not found:
         return None

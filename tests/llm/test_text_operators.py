@@ -220,6 +220,12 @@ def test_main_text_of_pages(spark):
     assert extraction.learn_extraction(odd) is None
 
 
+def test_rare_marked_pages_are_found_for_training(spark):
+    plain = spark.range(4000).select(F.concat(F.lit("<body><p>plain text "), "id", F.lit("</p></body>")).alias("html"))
+    marked = [(page(f"<article><p>{'alpha beta, gamma. ' * (i + 5)}</p></article>", i),) for i in range(3)]
+    assert extraction.learn_extraction(plain.unionByName(spark.createDataFrame(marked, "html string"))) is not None
+
+
 @pytest.mark.parametrize("source", [
     "<head><title>t</title><body><p>One</p><p>Two</p>", "<head><title>t</title><meta charset=utf-8><p>One</p><p>Two</p>",
     "<head><script>'<body>'</script></head><p>One</p><p>Two</p>", "<p>One</p><svg class='a'/><p>Two</p>", "<p>One</p><svg><path d='z'/>no</svg><p>Two</p>"])
