@@ -5,10 +5,14 @@ positive-unlabelled learning corrects for that: with the share of toxic texts (t
 the risk on clean texts is the risk on unlabelled texts less the part that toxic ones contribute. It can't
 be below zero; where it would be, training steps back instead of fitting the noise. The model is
 linear over hashed words and beginnings of words.
+
+A text is scored by its most toxic stretch of words. So a long clean text gathers no evidence from
+scattered words, and one toxic passage counts wherever it stands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.words import LETTERS_DIGITS, mix, runs, span_hashes, split_words
+from marketlake.llm.words import LETTERS_DIGITS, Words, mix, runs, span_hashes, split_words
 from marketlake.sources.raw import read_raw
 
 #: Bounds of the training sample: confirmed toxic texts, and unlabelled ones (about).
 MAX_POSITIVE = 2000
 MAX_UNLABELLED = 6000
-FEATURE_BITS = 20
+FEATURE_BITS = 32
+#: Stretches have twice as many words, and each begins in the middle of the one before it.
+HALF_STRETCH = 100
 #: A word counts by its whole and by its first 4 and 6 bytes.
 BEGINNINGS = (4, 6)
 #: A feature has a weight if so many confirmed toxic texts hold it, and they hold it so many times as
@@ -33,37 +39,65 @@ TOXIC_FROM = 0.3
 
 
 class Model(NamedTuple):
-    """Score = sigmoid(bias + sum of the weights of the features that a text holds)."""
+    """Score = sigmoid(bias + sum of the weights of the features that a stretch of words holds)."""
 
     bias: float
     features: np.ndarray  # rising numbers of features with a weight
     weights: np.ndarray
 
 
-def text_features(column: pa.Array, wanted: np.ndarray | None = None):
-    """For runs of rows: first row, row after the last, and distinct (row, feature) pairs.
+def _features(words: Words) -> Iterator[np.ndarray]:
+    """Numbers of the features of each word: its whole, then its beginnings."""
+    shift = np.uint64(64 - FEATURE_BITS)
+    yield words.hashes >> shift
+    for k, length in enumerate(BEGINNINGS, 1):
+        ends = np.minimum(words.starts + length, words.ends)
+        yield mix(span_hashes(words.prefix, words.starts, ends) + np.uint64(k)) >> shift
 
-    With `wanted` (a flag for each feature), others are left out.
-    """
+
+def text_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For runs of rows: first row, row after the last, and distinct (row, feature) pairs."""
     for first, last, data, offsets in runs(column):
         words = split_words(data, offsets, LETTERS_DIGITS)
-        found = [words.hashes]
-        for k, length in enumerate(BEGINNINGS, 1):
-            ends = np.minimum(words.starts + length, words.ends)
-            found.append(mix(span_hashes(words.prefix, words.starts, ends) + np.uint64(k)))
         rows = words.rows.astype(np.uint64) << np.uint64(FEATURE_BITS)
-        pairs = []
-        for hashes in found:
-            feature = hashes >> np.uint64(64 - FEATURE_BITS)
-            if wanted is None:
-                pairs.append(rows | feature)
-            else:
-                held = wanted[feature]
-                pairs.append(rows[held] | feature[held])
-        pairs = np.unique(np.concatenate(pairs))
+        pairs = np.unique(np.concatenate([rows | feature for feature in _features(words)]))
         yield first, last, (pairs >> np.uint64(FEATURE_BITS)).astype(np.int64), (pairs & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64)
 
 
+def text_margins(column: pa.Array, model: Model) -> np.ndarray:
+    """For each text, the evidence of its most toxic stretch of words."""
+    out = np.full(len(column), model.bias)
+    if not len(model.features):
+        return out
+    features = model.features.astype(np.uint64)
+    likely, coarse = np.zeros(1 << 20, bool), np.uint64(FEATURE_BITS - 20)
+    likely[features >> coarse] = True
+    for first, last, data, offsets in runs(column):
+        words = split_words(data, offsets, LETTERS_DIGITS)
+        counts = np.bincount(words.rows, minlength=last - first)
+        halves = np.maximum(1, -(-counts // HALF_STRETCH))
+        begins = np.cumsum(halves) - halves
+        nth = np.arange(len(words.rows)) - (np.cumsum(counts) - counts)[words.rows]
+        pairs = []
+        for feature in _features(words):
+            at = np.flatnonzero(likely[feature >> coarse])
+            place = np.minimum(np.searchsorted(features, feature[at]), len(features) - 1)
+            same = features[place] == feature[at]
+            at, place = at[same], place[same]
+            half = nth[at] // HALF_STRETCH
+            stretch = begins[words.rows[at]] + half
+            pairs += [stretch * len(features) + place, ((stretch - 1) * len(features) + place)[half > 0]]
+        stretches, places = np.divmod(np.unique(np.concatenate(pairs)), len(features))
+        out[first:last] += np.maximum.reduceat(np.bincount(stretches, model.weights[places], int(halves.sum())), begins)
+    return out
+
+
+def _places(found: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Where those of `found` that are among the rising `features` stand in them."""
+    place = np.minimum(np.searchsorted(features, found), len(features) - 1)
+    return place[features[place] == found]
+
+
 def fit_nonnegative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
                        steps: int = 300, rate: float = 0.1, shrink: float = 0.0005) -> Model:
     """Train on the feature sets of texts. Without positive or unlabelled texts, every score is the prior."""
@@ -71,15 +105,16 @@ def fit_nonnegative_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray],
     none = Model(float(np.log(prior / (1 - prior))), np.zeros(0, np.int64), np.zeros(0))
     if not positive or not unlabelled:
         return none
-    counts = np.bincount(np.concatenate(positive), minlength=1 << FEATURE_BITS)
-    usual = np.bincount(np.concatenate(unlabelled), minlength=1 << FEATURE_BITS) / len(unlabelled)
-    features = np.flatnonzero((counts >= min(MIN_POSITIVE_TEXTS, len(positive))) & (counts / len(positive) >= MIN_LIFT * usual))
+    features, counts = np.unique(np.concatenate(positive), return_counts=True)
+    often = counts >= min(MIN_POSITIVE_TEXTS, len(positive))
+    features, counts = features[often], counts[often]
+    if not len(features):
+        return none
+    usual = np.bincount(np.concatenate([_places(x, features) for x in unlabelled]), minlength=len(features)) / len(unlabelled)
+    features = features[counts / len(positive) >= MIN_LIFT * usual]
     if not len(features):
         return none
-    place = np.full(1 << FEATURE_BITS, -1)
-    place[features] = np.arange(len(features))
-    held = [place[x] for x in (*positive, *unlabelled)]
-    held = [x[x >= 0] for x in held]
+    held = [_places(x, features) for x in (*positive, *unlabelled)]
     rows, columns = np.repeat(np.arange(len(held)), [len(x) for x in held]), np.concatenate(held)
     is_positive = np.arange(len(held)) < len(positive)
     n_positive, n_unlabelled = len(positive), len(unlabelled)
@@ -133,20 +168,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
                 yield pa.RecordBatch.from_arrays([batch["confirmed"][first:last], pa.array(sets, pa.binary())], ["confirmed", "features"])
 
     rows = sample.select("text", "confirmed").mapInArrow(features, "confirmed boolean, features binary").collect()
-    sets = {kind: [np.frombuffer(x, "<i4") for x in sorted(bytes(r["features"]) for r in rows if r["confirmed"] == kind)] for kind in (True, False)}
+    sets = {kind: [np.frombuffer(x, "<u4") for x in sorted(bytes(r["features"]) for r in rows if r["confirmed"] == kind)] for kind in (True, False)}
     return fit_nonnegative_pu(sets[True], sets[False], prior)
 
 
 def toxicity_score(text: Column, model: Model) -> Column:
-    """Score of each whole text, from 0 to 1; NULL counts as the empty text."""
+    """Score of each whole text, from 0 to 1, whatever its length; NULL counts as the empty text."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        wanted, weights = np.zeros(1 << FEATURE_BITS, bool), np.zeros(1 << FEATURE_BITS)
-        wanted[model.features], weights[model.features] = True, model.weights
-        margin = np.full(len(texts), model.bias)
-        for first, last, rows, found in text_features(texts, wanted):
-            margin[first:last] += np.bincount(rows, weights[found], last - first)
-        return pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+        return pa.array(1 / (1 + np.exp(-np.clip(text_margins(texts, model), -30, 30))))
 
     return score(text)
 

@@ -162,6 +162,16 @@ def test_toxicity_on_held_out_rows(spark):
     assert all(0 <= r["s"] <= 1 for r in odd)
 
 
+def test_toxicity_does_not_grow_with_length(spark):
+    rows = spark.createDataFrame(made_up_corpus(), "doc_id long, text string, lang string, toxic int")
+    model = toxicity.learn_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    draw = random.Random(6)
+    clean = " ".join("".join(draw.choices("bcdfghaeiou", k=8)) for _ in range(300_000))
+    passage = next(r[1] for r in made_up_corpus() if r[3])
+    texts = spark.createDataFrame([(0, clean), (1, f"{clean[:1_000_000]} {passage} {clean[1_000_000:]}")], "toxic int, text string")
+    assert {r["toxic"]: int(r["s"] >= toxicity.TOXIC_FROM) for r in texts.select("toxic", toxicity.toxicity_score(F.col("text"), model).alias("s")).collect()} == {0: 0, 1: 1}
+
+
 def test_toxicity_without_examples_is_the_prior(spark):
     docs = odd_docs(spark)
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
