@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-MODULES = ("marketplace", "quality", "reports", "changes", "files", "analytics")
+MODULES = ("marketplace", "quality", "reports", "changes", "files", "analytics", "insights")
 
 
 def jobs() -> dict:

@@ -3,8 +3,10 @@
 from marketlake.operators.relational import (
     exact_quantile,
     Order,
+    as_of_join,
     bucketize,
     dedupe_by_key,
+    dense_rank_of,
     group_mode,
     impute_group_mean,
     impute_group_median,
@@ -19,8 +21,10 @@ from marketlake.operators.relational import (
 __all__ = [
     "exact_quantile",
     "Order",
+    "as_of_join",
     "bucketize",
     "dedupe_by_key",
+    "dense_rank_of",
     "group_mode",
     "impute_group_mean",
     "impute_group_median",

@@ -175,16 +175,7 @@ def sequence_within_key(df: DataFrame, key: str, order: Sequence[str], next_of:
     value is the following row of its partition, or the first row of the key's next segment.
     Order columns must not be NULL.
     """
-    from marketlake.session import work_root
-
-    work_root(df.sparkSession)
-    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sort_cols = [key, *order]
-    low_bits = (1 << 33) - 1
-    ranged = (df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
-              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
-    ranged = ranged.withColumns({"_pid": F.shiftright("_mid", 33),
-                                 "_idx": F.col("_mid").bitwiseAND(F.lit(low_bits))}).drop("_mid")
+    ranged = _by_range(df, [key, *order])
     segments = ranged.groupBy("_pid", key).agg(
         F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"),
         F.min_by(next_of, "_idx").alias("_first_val"))
@@ -201,3 +192,67 @@ def sequence_within_key(df: DataFrame, key: str, order: Sequence[str], next_of:
         (F.col("_offset") + pos + 1).cast("int").alias(seq_col),
         F.when(pos + 1 < F.col("_n"), F.col("_next_in")).otherwise(F.col("_next_seg_val")).alias(next_col),
     )
+
+
+def _by_range(df: DataFrame, sort_cols: Sequence[str]) -> DataFrame:
+    """The rows in order over all partitions, checkpointed, with `_pid` (partition) and `_idx` (place in it).
+
+    A key that holds a large share of the rows spans many partitions. Range bounds are sampled, so rows must be
+    dealt once and kept; hence the checkpoint.
+    """
+    from marketlake.session import work_root
+
+    work_root(df.sparkSession)
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
+    return ranged.withColumns({"_pid": F.shiftright("_mid", 33), "_idx": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))}).drop("_mid")
+
+
+def as_of_join(rows: DataFrame, events: DataFrame, key: str, at: str, since: str, order: Sequence[str] = (),
+               out: str = "event") -> DataFrame:
+    """Each row with `out`: the latest event of its `key` whose time `since` isn't after the row's time `at`.
+
+    Events of one time are taken by `order`, the last one winning. `out` is a struct of the event's columns, NULL if
+    there is no such event, or if the row's key or time is NULL. Events without key or time are ignored.
+
+    Rows and events are sorted together by key and time, range by range, so the rows of a popular key are
+    spread over many tasks. Within a range the latest event is carried along; what an earlier range carries
+    into it comes from one row for each key and range.
+    """
+    kinds = {"_event": F.struct(*events.columns), "_row": F.struct(*rows.columns), "_tie": F.struct(F.lit(0).alias("_none"), *order)}
+    types = {"_row": rows.select(kinds["_row"]).schema[0].dataType,
+             **{n: events.select(kinds[n]).schema[0].dataType for n in ("_event", "_tie")}}
+    missing = {n: F.lit(None).cast(t).alias(n) for n, t in types.items()}
+    known = F.col(key).isNotNull() & F.col(at).isNotNull()
+    marks = events.where(F.col(key).isNotNull() & F.col(since).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(since).alias("_at"), F.lit(0).alias("_kind"), kinds["_tie"].alias("_tie"),
+        F.lit(0).cast("long").alias("_spread"), kinds["_event"].alias("_event"), missing["_row"])
+    asked = rows.where(known).select(
+        F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_kind"), missing["_tie"],
+        F.xxhash64(*rows.columns).alias("_spread"), missing["_event"], kinds["_row"].alias("_row"))
+    ranged = _by_range(marks.unionByName(asked), ["_key", "_at", "_kind", "_tie", "_spread"])
+
+    segments = ranged.groupBy("_pid", "_key").agg(F.max_by("_event", F.when(F.col("_kind") == 0, F.col("_idx"))).alias("_last"))
+    before = Window.partitionBy("_key").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = segments.select("_pid", "_key", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    upto = Window.partitionBy("_pid", "_key").orderBy("_idx")
+    found = (ranged.withColumn("_latest", F.last("_event", ignorenulls=True).over(upto)).where(F.col("_kind") == 1)
+             .join(carried, ["_pid", "_key"]).select("_row.*", F.coalesce("_latest", "_carried").alias(out)))
+    return found.unionByName(rows.where(~known).withColumn(out, F.lit(None).cast(types["_event"])))
+
+
+def dense_rank_of(df: DataFrame, col: str, out: str, desc: bool = False) -> DataFrame:
+    """Add the dense rank of a column's value over the whole table: equal values share a rank, the next gets the next.
+
+    NULL has a NULL rank and uses none up. Distinct values are ranked range by range, each range starting after the
+    ranks of those before it, so no task sees the whole table.
+    """
+    values = df.select(F.col(col).alias("_value")).where("_value is not null").distinct()
+    values = values.withColumn("_order", F.col("_value") * (-1 if desc else 1))
+    ranged = _by_range(values, ["_order"])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    ranks = ranged.join(offsets, "_pid").select("_value", (F.col("_before") + F.col("_idx") + 1).cast("int").alias(out))
+    return df.join(ranks, F.col(col) == F.col("_value"), "left").drop("_value")

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from marketlake.functions.numeric import share
 from marketlake.plans.silver import REVIEW_QUARANTINE_SQL, SILVER_REVIEWS_SQL, STAGED_REVIEWS_SQL
 from marketlake.sources.raw import MARKETPLACE_TABLES, RAW_COLUMNS, RAW_TABLES, read_raw, read_raw_tables
 
@@ -275,6 +276,33 @@ def build_quarantine_audit(staged: DataFrame, clean: DataFrame) -> DataFrame:
                       "quarantined_with_clean_id")
 
 
+def build_quarantine_repair(staged: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Quarantined reviews with plain mistakes repaired, and the share of them that are in order after that.
+
+    A date written dd/MM/yyyy becomes that day. A missing score takes the score that other staged rows of the same
+    review id hold, if they agree on one from 1 to 5. Ids are never filled. `is_fixed` tells whether the row now has an id, a score from
+    1 to 5, and no date text without a time; `fixable_share` is the same on every row.
+    """
+    def repaired(raw: str, parsed: str) -> Column:
+        text = F.trim(raw)
+        day = F.when(text.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_timestamp(text, F.lit("dd/MM/yyyy")))
+        return F.coalesce(parsed, day).alias(parsed)
+
+    def settled(raw: str, parsed: str) -> Column:
+        return F.coalesce(F.trim(raw) == "", F.lit(True)) | F.col(parsed).isNotNull()
+
+    dates = [("review_creation_date_str", "review_creation_ts"), ("review_answer_timestamp_str", "review_answer_ts")]
+    scores = (staged.where(F.col("review_id").isNotNull() & F.col("review_score").between(1, 5)).groupBy("review_id")
+              .agg(F.min("review_score").alias("_low"), F.max("review_score").alias("_high")).where("_low = _high").select("review_id", "_low"))
+    rows = quarantine.join(scores, "review_id", "left").select(
+        "review_id", "order_id", F.coalesce("review_score", "_low").alias("review_score"),
+        *[repaired(*date) for date in dates], *[raw for raw, _ in dates])
+    good = F.col("review_id").isNotNull() & F.coalesce(F.col("review_score").between(1, 5), F.lit(False))
+    rows = rows.withColumn("is_fixed", good & settled(*dates[0]) & settled(*dates[1])).drop(*[raw for raw, _ in dates])
+    fixable = rows.agg(share(F.count_if("is_fixed"), F.count(F.lit(1)))).scalar()
+    return rows.withColumn("fixable_share", fixable)
+
+
 # --------------------------------------------------------------------------- runners
 
 def run_table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,6 +362,14 @@ def run_review_score_check(spark: SparkSession, folder: str) -> DataFrame:
     return build_score_check(store_silver_reviews(default_store(spark, folder), Marketplace(spark, folder).silver_reviews))
 
 
+def run_review_quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined reviews with plain mistakes repaired, and the share that this mends."""
+    from marketlake.plans.marketplace import Marketplace
+
+    m = Marketplace(spark, folder)
+    return build_quarantine_repair(m.staged_reviews, m.review_quarantine)
+
+
 def run_quarantine_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit of the review quarantine against the staged and clean reviews."""
     from marketlake.plans.marketplace import Marketplace
@@ -437,3 +473,25 @@ SELECT (SELECT COUNT(*) FROM s) AS staged_rows, (SELECT COUNT(*) FROM q) AS quar
      AND review_score NOT BETWEEN 1 AND 5) AS out_of_range_rows,
   (SELECT COUNT(*) FROM q WHERE review_id IN (SELECT review_id FROM c)) AS quarantined_with_clean_id
 """
+
+REVIEW_QUARANTINE_REPAIR_SQL = rf"""
+WITH one AS (
+  SELECT review_id, MIN(review_score) AS score FROM ({STAGED_REVIEWS_SQL}) s
+  WHERE review_id IS NOT NULL AND review_score BETWEEN 1 AND 5 GROUP BY 1 HAVING COUNT(DISTINCT review_score) = 1
+),
+r AS (
+  SELECT q.review_id, q.order_id, COALESCE(q.review_score, one.score) AS review_score, review_creation_date_str AS c, review_answer_timestamp_str AS a,
+    COALESCE(review_creation_ts, CASE WHEN regexp_full_match(trim(review_creation_date_str), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+      THEN try_strptime(trim(review_creation_date_str), '%d/%m/%Y') END) AS review_creation_ts,
+    COALESCE(review_answer_ts, CASE WHEN regexp_full_match(trim(review_answer_timestamp_str), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+      THEN try_strptime(trim(review_answer_timestamp_str), '%d/%m/%Y') END) AS review_answer_ts
+  FROM ({REVIEW_QUARANTINE_SQL}) q LEFT JOIN one ON q.review_id = one.review_id
+),
+f AS (
+  SELECT *, review_id IS NOT NULL AND COALESCE(review_score BETWEEN 1 AND 5, false) AND (COALESCE(trim(c), '') = '' OR review_creation_ts IS NOT NULL)
+    AND (COALESCE(trim(a), '') = '' OR review_answer_ts IS NOT NULL) AS is_fixed FROM r
+)
+SELECT review_id, order_id, review_score, review_creation_ts, review_answer_ts, is_fixed,
+  CAST(ROUND(CAST(COUNT(*) FILTER (WHERE is_fixed) OVER () / COUNT(*) OVER () AS DECIMAL(38,9)), 4) AS DOUBLE) AS fixable_share
+FROM f
+"""

@@ -186,11 +186,18 @@ def refresh_delivery_summary(store: TableStore, clean: DataFrame, lookup: DataFr
 
 
 def insert_rows_by_name(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
-    """Insert rows into a stored table by column name, cast to its schema; absent columns are NULL."""
+    """Insert rows into a stored table by column name, cast to its schema; returns the table.
+
+    Names match whatever their case, and columns that the rows lack are NULL. A column that the table lacks, or a value that
+    doesn't fit its column's type, is an error and inserts nothing.
+    """
     target = store.read(name).schema
-    given = set(rows.columns)
+    given = {c.lower(): c for c in rows.columns}
+    unknown = sorted(set(given) - {f.name.lower() for f in target.fields})
+    if unknown:
+        raise ValueError(f"{name} has no columns {', '.join(unknown)}")
     typed = rows.select([
-        (F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields
+        (F.col(f"`{given[f.name.lower()]}`") if f.name.lower() in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields
     ])
     typed.write.mode("append").parquet(store.path(name))
     return store.read(name)
@@ -208,6 +215,21 @@ def run_clean_flat_orders(spark: SparkSession, folder: str) -> DataFrame:
     return report_store(spark, folder).replace(clean_flat_orders(spark, folder), "silver_flat_orders")
 
 
+def run_insert_segment_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of new customer segments inserted into a copy of the raw export, which is then cleaned and reported.
+
+    Cleaning comes after the insert, so new rows get the same defaults and flags as all others. The tables
+    `flat_orders`, `silver_flat_orders` and `gold_state_segment_sales` with the new segments are kept apart from those of the
+    export alone. Returns the cleaned table.
+    """
+    store = input_store(spark, "reports_with_segments", folder)
+    store.replace(read_raw(spark, folder, "flat_orders"), "flat_orders")
+    wide = insert_rows_by_name(store, "flat_orders", read_raw(spark, folder, "segment_orders"))
+    clean = store.replace(build_clean_flat_orders(wide), "silver_flat_orders")
+    store.replace(build_state_segment_sales(clean), "gold_state_segment_sales")
+    return clean
+
+
 def run_flat_orders_quality_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Defect counts of the raw export, stored as `flat_orders_quality_snapshot`."""
     snap = build_quality_snapshot(read_raw(spark, folder, "flat_orders"))
@@ -347,6 +369,20 @@ SELECT COALESCE(Campaign_Name, 'UNKNOWN') AS campaign_name, City AS city,
 FROM flat_orders
 """
 
+# The cleaned export once the text rows of `segment_orders` are inserted with the export's types.
+WITH_SEGMENT_ORDERS_SQL = """
+WITH all_orders AS (
+  SELECT * FROM flat_orders
+  UNION ALL BY NAME
+  SELECT * REPLACE (CAST(delivery_days AS INTEGER) AS delivery_days, CAST(discount_amount AS DOUBLE) AS discount_amount,
+    CAST(discount_rate AS DOUBLE) AS discount_rate, CAST(gross_amount AS DOUBLE) AS gross_amount,
+    CAST(is_late_delivery AS BOOLEAN) AS is_late_delivery, CAST(net_amount AS DOUBLE) AS net_amount, CAST(quantity AS INTEGER) AS quantity,
+    CAST(review_score AS INTEGER) AS review_score, CAST(shipping_fee AS DOUBLE) AS shipping_fee, CAST(unit_price AS DOUBLE) AS unit_price)
+  FROM segment_orders
+)
+"""
+INSERT_SEGMENT_ROWS_SQL = WITH_SEGMENT_ORDERS_SQL + CLEAN_FLAT_ORDERS_SQL.replace("FROM flat_orders", "FROM all_orders")
+
 # Without the run-time column `quality_check_timestamp`.
 FLAT_ORDERS_QUALITY_COUNTS_SQL = """
 SELECT COUNT(*) AS total_row_count,

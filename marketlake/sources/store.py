@@ -6,7 +6,7 @@ cuts the lineage) and registered as a temporary view of the same name, so SQL st
 
 A replacement is a new version, and the newest finished one is the table. Results that still read an
 earlier version stay right, and a write that fails leaves the table as it was. Earlier versions are
-kept; whoever runs the store removes them when nothing reads them any more. One writer per table is
+kept until `keep_newest` removes them, once nothing reads them any more. One writer per table is
 assumed.
 """
 
@@ -38,6 +38,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()  # versions that this store has written
 
     def path(self, name: str) -> str:
         """The folder of the table's newest finished version, or of its first one while there is none."""
@@ -47,6 +48,25 @@ class TableStore:
         newest = next((v for v in versions if self._finished(f"{self.root}/{name}/{v}")), FIRST_VERSION)
         return f"{self.root}/{name}/{newest}"
 
+    def versions(self, name: str) -> list[str]:
+        """The folders of the table's finished versions, the oldest first."""
+        fs, folder = self._jfs(f"{self.root}/{name}")
+        found = sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+        return [f"{self.root}/{name}/{v}" for v in found if v.startswith("v") and self._finished(f"{self.root}/{name}/{v}")]
+
+    def keep_newest(self, name: str, keep: int = 2) -> list[str]:
+        """Remove all but the newest `keep` versions of a table from storage; returns the removed folders.
+
+        Call it when no result reads older versions any more. Only versions that this store object has written are
+        removed; those of other runs stay, as others may still read them.
+        """
+        if keep < 1:
+            raise ValueError("the newest version is the table itself and must stay")
+        outdated = [v for v in self.versions(name)[:-keep] if v in self._made]
+        for version in outdated:
+            self._delete(version)
+        return outdated
+
     def _jfs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -84,6 +104,7 @@ class TableStore:
             fs, source = self._jfs(written)
             if not fs.rename(source, self._jfs(target)[1]):
                 raise OSError(f"could not rename {written} to {target}")
+        self._made.add(target)
         return self.read(name)
 
     def rewrite(self, name: str, fn) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators.relational import exact_quantile
-from marketlake.plans import analytics, marketplace, quality
-from marketlake.sources.store import TableStore
+from marketlake.plans import analytics, marketplace, quality, reports
+from marketlake.sources.store import TableStore, input_store
 from marketlake.streaming import feeds
+from tests.conftest import assert_same_rows
 
 
 def test_a_result_outlives_the_table_version_it_reads(spark, tmp_path):
@@ -21,6 +22,37 @@ def test_a_result_outlives_the_table_version_it_reads(spark, tmp_path):
     assert [first.count(), second.count(), third.count(), store.read("t").count()] == [3, 5, 4, 4]
 
 
+def test_outdated_versions_are_removed(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    results = [store.replace(spark.range(n), "t") for n in range(1, 5)]
+    assert store.keep_newest("t", 5) == []
+    assert len(store.keep_newest("t")) == 2 and store.keep_newest("t") == []
+    assert [r.count() for r in results[2:]] == [3, 4] and store.read("t").count() == 4
+    assert len(os.listdir(tmp_path / "t")) == 2
+    other = TableStore(spark, str(tmp_path))  # a later run doesn't remove what others have written
+    other.replace(spark.range(9), "t")
+    assert other.keep_newest("t", 1) == [] and len(other.versions("t")) == 3
+    with pytest.raises(ValueError):
+        store.keep_newest("t", 0)
+
+
+def test_rows_are_inserted_by_name_before_cleaning(spark, sf_dir, duck, tmp_path):
+    assert_same_rows(reports.run_insert_segment_rows(spark, sf_dir), duck.sql(reports.INSERT_SEGMENT_ROWS_SQL).df())
+    sales = input_store(spark, "reports_with_segments", sf_dir).read("gold_state_segment_sales")
+    assert_same_rows(sales, duck.sql(reports.WITH_SEGMENT_ORDERS_SQL + reports.STATE_SEGMENT_SALES_SQL.replace("FROM flat_orders", "FROM all_orders")).df())
+    assert {"student", "reseller"} <= {r[0] for r in sales.select("customer_segment").distinct().collect()}
+
+    store = TableStore(spark, str(tmp_path))
+    store.replace(spark.createDataFrame([(1, "a", 2.5)], "Id int, Name string, Price double"), "t")
+    assert [tuple(r) for r in reports.insert_rows_by_name(store, "t", spark.createDataFrame([("7", "2")], "price string, id string")).orderBy("Id").collect()] == [
+        (1, "a", 2.5), (2, None, 7.0)]
+    with pytest.raises(ValueError, match="color"):
+        reports.insert_rows_by_name(store, "t", spark.createDataFrame([("1", "red")], "id string, color string"))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        reports.insert_rows_by_name(store, "t", spark.createDataFrame([("x",)], "id string"))
+    assert store.read("t").count() == 2
+
+
 def test_refused_rows_leave_the_table_as_it_was(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     reviews = spark.createDataFrame([("a", 5)], "review_id string, review_score int")
