@@ -168,22 +168,6 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {qualified} ALTER COLUMN `{col}` COMMENT {_sql_literal(text)}")
         return self.spark.table(qualified)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_col: str) -> DataFrame:
-        """Overwrite only the partitions of `partition_col` present in `rows`; others stay as they are.
-
-        This changes the current version in place, so that a small batch costs little. `rows` may be computed from the table itself: it is staged first, then written over the
-        table with dynamic partition overwrite.
-        """
-        if not self.exists(name):
-            rows.write.mode("overwrite").partitionBy(partition_col).parquet(self.path(name))
-            return self.read(name)
-        stage = f"{self.root}/_stage_{name}_{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(partition_col).parquet(stage)
-        (self.spark.read.parquet(stage).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(self.path(name)))
-        self._delete(stage)
-        return self.read(name)
-
     def _qualified_path(self, name: str) -> str:
         fs, jpath = self._jfs(self.path(name))
         return str(fs.makeQualified(jpath)).rstrip("/")

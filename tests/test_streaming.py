@@ -183,18 +183,20 @@ def test_customer_merge_rewrites_only_touched_buckets(spark):
     # made-up customers
     _land(landing, "c/1.csv", [header] + [f"{i},N{i},Standard,X,n{i}@mail.example,2018-01-01 00:00:00"
                                           for i in range(1, 41)])
-    merge_customer_feed(spark, landing, store, ckpt)
-    root = store.path("customers_current")
-
-    def snapshot():
-        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("_bucket=")}
-
-    before = snapshot()
+    first = merge_customer_feed(spark, landing, store, ckpt)
+    before = {r["path"] for r in store.read("customers_current").collect()}
     _land(landing, "c/2.csv", [header, "7,N7,Gold,X,n7@mail.example,2018-02-01 00:00:00"])
     current = {r["customer_id"]: r for r in merge_customer_feed(spark, landing, store, ckpt).collect()}
-    after = snapshot()
-    changed = [d for d in after if after[d] != before.get(d)]
-    assert len(changed) == 1 and current[7]["membership_level"] == "Gold" and len(current) == 40
+    after = {r["path"] for r in store.read("customers_current").collect()}
+    assert len(after - before) == len(before - after) == 1
+    assert current[7]["membership_level"] == "Gold" and len(current) == 40
+    assert {r["customer_id"]: r["membership_level"] for r in first.collect()} == dict.fromkeys(range(1, 41), "Standard")
+
+    # the same changes again, into a table whose buckets have become too large
+    _land(landing, "c/3.csv", [header, "7,N7,Gold,X,n7@mail.example,2018-02-01 00:00:00", "41,N41,Gold,X,n41@mail.example,2018-02-01 00:00:00"])
+    grown = merge_customer_feed(spark, landing, store, ckpt, bucket_rows=0.2)
+    assert {r["buckets"] for r in store.read("customers_current").collect()} == {256}
+    assert sorted(r["customer_id"] for r in grown.collect()) == list(range(1, 42))
 
 
 def test_segment_thresholds(spark):
