@@ -6,8 +6,8 @@ subtree holds any main text. Decisions are made from the top down: below an elem
 nothing is kept, and a child needs clear evidence to differ from its parent.
 
 Training needs no labelled pages. Pages that mark their main text with `<article>` or `<main>` are the
-examples; typical page furniture is added to them, and tags and attributes are hidden in half of
-them, so that the trees also learn from structure alone.
+examples; typical page furniture is added around them, and lists, tables and captions within. Tags and
+attributes are hidden in half of them, so that the trees also learn from structure alone.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,17 @@ from marketlake.sources.raw import read_raw
 
 #: About how many pages the trees learn from.
 SAMPLE_PAGES = 400
+#: Pages of up to so many characters can be examples; longer ones would only slow the training down.
+SAMPLE_CHARS = 200_000
 #: Comments and elements without text for readers are single tokens. A head may lack its end tag, and an
 #: svg that closes itself is an ordinary empty element.
-TOKENS = re.compile(
+HIDDEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<head\b(?:(?!<(?:head|body)\b).)+?</head\s*>|<title\b[^<]*(?:<(?!/?(?:title|head|body)\b)[^<]*)*(?:</title\s*>)?"
-    r"|<(script|style|noscript|template|textarea|iframe|svg(?!(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>))\b.*?(?:</\1\s*>|\Z)"
-    r"|</?([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"|<(script|style|noscript|template|textarea|iframe|svg(?!(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>))\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
+#: A tag that ends at the next `>`, in quotes or not.
+PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>")
+_HIDDEN_STARTS = frozenset("!hHtTsSnNiI")
 ATTRIBUTES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup svg "
@@ -53,6 +59,31 @@ _KNOWN_WORDS = [re.compile(w) for w in WORDS]
 _MEANING: dict[str, tuple[int, ...]] = {}
 
 
+def tags_of(source: str) -> Iterator[tuple[int, int, str | None, bool, str]]:
+    """Markup in page order: start, end, tag (None for comments and the like), whether it closes, attributes.
+
+    From a tag on whose quotes never close, quotes are no longer heeded in tags. So every part of a page is scanned a
+    few times at most, however broken it is.
+    """
+    at, last, form = 0, source.rfind(">"), TAG
+    while (start := source.find("<", at)) >= 0:
+        at = start + 1
+        following = source[at : at + 1]
+        if hidden := HIDDEN.match(source, start) if following in _HIDDEN_STARTS else None:
+            yield start, (at := hidden.end()), None, False, ""
+        elif start > last:
+            continue
+        elif following in ("!", "?"):
+            yield start, (at := source.index(">", start) + 1), None, False, ""
+        elif following == "/" or following.isalpha():
+            tag = form.match(source, start)
+            if not tag and (tag := PLAIN_TAG.match(source, start)):
+                form = PLAIN_TAG
+            if tag:
+                at = tag.end()
+                yield start, at, tag[2].lower(), tag[1] == "/", tag[3]
+
+
 class Page:
     """Elements in page order: parent, tag and attribute words; and pieces of text with their element.
 
@@ -64,15 +95,13 @@ class Page:
         self.parents, self.tags, self.words, self.pieces = [-1], ["html"], [""], []
         self.loose: set[int] = set()
         stack, at = [0], 0
-        for token in TOKENS.finditer(source):
-            if token.start() > at:
-                self._say(stack, source[at : token.start()])
-            at = token.end()
-            tag = token[2]
+        for start, end, tag, closes, attributes in tags_of(source):
+            if start > at:
+                self._say(stack, source[at:start])
+            at = end
             if tag is None:
                 continue
-            tag = tag.lower()
-            if token[0][1] == "/":
+            if closes:
                 self._close(stack, tag)
             elif tag not in LEFT_OUT:
                 if tag not in INLINE and len(stack) > 1 and stack[1] in self.loose:
@@ -85,8 +114,8 @@ class Page:
                     self._close(stack, "p")
                 self.parents.append(stack[-1])
                 self.tags.append(tag)
-                self.words.append(" ".join(a[1] or a[2] or a[3] for a in ATTRIBUTES.findall(token[3])).lower() if token[3] else "")
-                if tag not in VOID and not token[3].endswith("/"):
+                self.words.append(" ".join(a[1] or a[2] or a[3] for a in ATTRIBUTES.findall(attributes)).lower() if attributes else "")
+                if tag not in VOID and not attributes.endswith("/"):
                     stack.append(len(self.tags) - 1)
                 elif tag == "br":
                     self.pieces.append((stack[-1], " "))
@@ -192,7 +221,7 @@ class Page:
                 blocks[-1].append(piece)
             elif not piece.isspace():
                 last = None
-        lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks)
+        lines = (" ".join("".join(html.unescape(piece) for piece in b).split()) for b in blocks)
         return "\n".join(line for line in lines if line)
 
 
@@ -219,6 +248,17 @@ FURNITURE = [
 ]
 
 
+#: What articles hold besides headings and paragraphs, with places for text.
+CONTENT = [
+    "<ul><li>{0}</li><li>{1}</li></ul>", "<ol><li><p>{1}</p></li><li>{0}</li><li>{0}</li></ol>", '<ul class="list"><li>{0}</li><li><a href="/">{0}</a> {1}</li></ul>',
+    "<table><tr><th>{0}</th><th>{0}</th></tr><tr><td>{0}</td><td>{1}</td></tr></table>", "<table><tbody><tr><td>{0}</td></tr><tr><td>{0}</td></tr></tbody></table>",
+    '<figure><img src="/i.png"><figcaption>{0}</figcaption></figure>', '<div class="image"><img src="/i.png"><p class="caption">{1}</p></div>',
+    "<dl><dt>{0}</dt><dd>{1}</dd></dl>", "<blockquote><p>{1}</p></blockquote>", "<pre><code>{0}</code></pre>", "<h3>{0}</h3>", "<section><h2>{0}</h2><p>{1}</p></section>",
+]
+#: Articles may begin with a header of their own.
+OPENING = ["<header><h1>{0}</h1></header>", "<header><h1>{0}</h1><p>{1}</p></header>", '<div class="title"><h1>{0}</h1></div>']
+
+
 def training_rows(source: str, draw: random.Random) -> tuple[np.ndarray, np.ndarray] | None:
     """Features and answers for the elements of a page that marks its main text; None for others."""
     opened = re.search(r"<(article|main)\b[^>]*>", source)
@@ -236,6 +276,15 @@ def training_rows(source: str, draw: random.Random) -> tuple[np.ndarray, np.ndar
         begin = draw.randrange(len(words))
         return " ".join(words[begin : begin + count])
 
+    inner = source[opened.end() : closed]
+    if draw.random() < 0.7:
+        places = [m.end() for m in re.finditer(r"</(?:p|h[1-6])>", inner)] + [len(inner)] * 2
+        for place in sorted(draw.choices(places, k=draw.randint(1, 3)), reverse=True):
+            inner = inner[:place] + draw.choice(CONTENT).format(said(draw.randint(1, 6)), said(draw.randint(3, 30))) + inner[place:]
+    if draw.random() < 0.2:
+        inner = draw.choice(OPENING).format(said(draw.randint(1, 6)), said(draw.randint(3, 20))) + inner
+    source, closed = source[: opened.end()] + inner + source[closed:], opened.end() + len(inner)
+
     added = ["", "", ""]
     for where, markup in draw.sample(FURNITURE, draw.randint(0, 4)):
         added[where] += "<x-out>" + markup.format(said(3), said(draw.randint(5, 40)), said(draw.randint(3, 60))) + "</x-out>"
@@ -265,8 +314,11 @@ def training_rows(source: str, draw: random.Random) -> tuple[np.ndarray, np.ndar
 
 
 def learn_extraction(pages: DataFrame) -> Trees | None:
-    """Train on about 400 different pages that mark their main text, chosen by a hash; None if there are none."""
-    marked = pages.where(F.length("html") < 200_000).where(F.col("html").rlike(r"(?s)<(article|main)\b[^>]*>.*</\1>"))
+    """Train on about 400 different pages that mark their main text, chosen by a hash; None if there are none.
+
+    Examples have fewer than 200,000 characters. Lists, tables, captions and other parts of articles are added to them.
+    """
+    marked = pages.where(F.length("html") < SAMPLE_CHARS).where(F.col("html").rlike(r"(?s)<(article|main)\b[^>]*>.*</\1>"))
     marked = marked.select("html", F.xxhash64("html").alias("hash"))
     share = min(1.0, SAMPLE_PAGES / max(1, marked.select("hash").distinct().count()))
     chosen = marked.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000).select("html").distinct()

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -230,6 +231,39 @@ def test_main_text_of_pages(spark):
     assert extraction.learn_extraction(odd) is None
 
 
+def test_lists_tables_and_captions_stay_in_articles():
+    draw, words = random.Random(4), "alpha beta gamma, delta epsilon. zeta".split()
+    paragraphs = lambda: [" ".join(draw.choices(words, k=draw.randint(8, 40))) for _ in range(draw.randint(2, 6))]
+    html = [page("<article><h1>Title</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs()) + "</article>", i) for i in range(150)]
+    rows = [r for h in html for r in [extraction.training_rows(h, draw)] if r]
+    answers = np.concatenate([a for _, a in rows])
+    weights = np.where(answers == 1, 0.5 / answers.mean(), 0.5 / (1 - answers.mean()))
+    trees = fit_trees(np.concatenate([r for r, _ in rows]), answers, weights)
+    added = {"<ul><li>First thing</li><li>Second thing</li></ul>": ["First thing", "Second thing"],
+             "<table><tr><th>Year</th><td>2018</td></tr></table>": ["Year", "2018"],
+             "<figure><img src=x><figcaption>A view of the town</figcaption></figure>": ["A view of the town"]}
+    right = total = 0
+    for markup, lines in added.items():
+        for i in range(60):
+            first, last = paragraphs(), paragraphs()
+            inner = ["".join(f"<p>{p}</p>" for p in part) for part in (first, last)]
+            found = extraction.extract_text(page(f"<article><h1>Title</h1>{inner[0]}{markup}{inner[1]}</article>", i), trees)
+            right += found == "\n".join(["Title", *first, *lines, *last])
+            total += 1
+    assert right >= 0.97 * total
+
+
+@pytest.mark.parametrize("piece", ['<a b="', "<a b='x' c=\"", "<!", "<head ", '<svg "', "<", "<a '\">", '<a "><b \'>'])
+def test_broken_pages_are_scanned_in_linear_time(piece):
+    began = time.process_time()
+    extraction.Page(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 5
+
+
+def test_quotes_that_never_close_hide_no_text():
+    assert extraction.extract_text('<p>One</p><p class="x>Two</p><p>Three</p><p>&l<b>t;</b></p>', None) == "One\nTwo\nThree\n&lt;"
+
+
 def test_rare_marked_pages_are_found_for_training(spark):
     plain = spark.range(4000).select(F.concat(F.lit("<body><p>plain text "), "id", F.lit("</p></body>")).alias("html"))
     marked = [(page(f"<article><p>{'alpha beta, gamma. ' * (i + 5)}</p></article>", i),) for i in range(3)]
