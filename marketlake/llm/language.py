@@ -8,10 +8,10 @@ stream, all but the beginning would refer to the text itself, whatever the langu
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.toxicity import in_held_out_fold
 from marketlake.sources.raw import read_raw
 
-#: Texts of a language are sampled up to about this many, and their starts fill its dictionary.
+#: Texts of a language are sampled up to about this many, and a stretch from anywhere in each fills its dictionary.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 400
 #: Characters compressed at a time.
@@ -27,7 +27,7 @@ PIECE_CHARS = 4000
 #: Below this share of bytes saved against the second-best language, a result is not reliable.
 MIN_MARGIN = 0.01
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
@@ -42,9 +42,10 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
         return {}
     share = F.create_map(*[x for k, n in counts.items() for x in (F.lit(k), F.lit(min(1.0, SAMPLE_TEXTS / n)))])
     chosen = usable.where(F.col("text").rlike(r"\p{L}")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    starts = chosen.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("start")).distinct().collect()
-    known = sorted({r["lang"] for r in starts}, key=lambda k: (-counts[k], k))
-    return {k: "\n".join(sorted(r["start"].lower() for r in starts if r["lang"] == k)).encode() for k in known}
+    begin = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    stretches = chosen.select("lang", F.substring("text", begin.cast("int"), F.lit(SAMPLE_CHARS)).alias("stretch")).distinct().collect()
+    known = sorted({r["lang"] for r in stretches}, key=lambda k: (-counts[k], k))
+    return {k: "\n".join(sorted(r["stretch"].lower() for r in stretches if r["lang"] == k)).encode() for k in known}
 
 
 @lru_cache(maxsize=4)

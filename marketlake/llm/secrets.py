@@ -26,11 +26,16 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A random string has at least 20 characters, with letters and digits, and under 2 characters a token.
-RANDOM = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: A random string has at least 16 characters and under 2 characters a token. Letters of one case, which may be a
+#: long word, need 24.
+RANDOM = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+ONE_CASE = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+)=*")
+ONE_CASE_CHARS = 24
 MIN_CHARS_PER_TOKEN = 2.0
-#: Digests in hexadecimal, UUIDs, and names made of words and numbers with separators are no secrets.
-HARMLESS = re.compile(r"[0-9a-fA-F]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|([A-Za-z]+|[0-9]+)([-_/=+]+([A-Za-z]+|[0-9]+))*[-_/=+]*")
+#: Known digests and identifiers are no secrets: hexadecimal digests and trace ids by their length, UUIDs, numbers, and
+#: names made of words and numbers with separators.
+HARMLESS = re.compile(r"(?:[0-9a-fA-F]{16}|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})"
+                      r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9]+[-_/=+]*|(?:[A-Za-z]+|[0-9]+)(?:[-_/=+]+(?:[A-Za-z]+|[0-9]+))+[-_/=+]*")
 
 
 @lru_cache(maxsize=2)
@@ -52,7 +57,7 @@ def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int,
     known = tuple(spans)
     for m in RANDOM.finditer(text):
         word = m[0]
-        if word.isalpha() or HARMLESS.fullmatch(word) or any(a < m.end() and m.start() < b for a, _, b in known):
+        if len(word) < ONE_CASE_CHARS and ONE_CASE.fullmatch(word) or HARMLESS.fullmatch(word) or any(a < m.end() and m.start() < b for a, _, b in known):
             continue
         if len(word) < MIN_CHARS_PER_TOKEN * len(encoding.encode_ordinary(word)):
             spans.append((m.start(), 3, m.end()))

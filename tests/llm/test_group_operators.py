@@ -116,3 +116,23 @@ def test_replies_stay_in_their_own_conversation(spark):
     expected = {10 * c + t: 10 * c + t - 1 if t else None for c in range(60) for t in range(4)}
     expected[10_000] = expected.pop(3)
     assert {k: v for k, v in parents.items() if v != expected[k]} == {}
+
+
+def test_partial_quotes_and_people(spark):
+    # Made-up mail: id, sender, recipient, text.
+    rows = [
+        (1, "ann", "bob", "The parcel number is 5512. The lamp came with a dent.\n\nAny news?"),
+        (2, "bob", "ann", "We will send\nanother one.\n\nOn Monday Ann wrote:\n> The lamp came\n> with a dent."),
+        (3, "cy", "dot", "Any news?"),
+        (4, "bob", "ann", "Soon.\r\n> Any news?\r\nReally."),
+        (5, "ann", "bob", ">> The lamp came with a dent.\n> Em 1/2/2018, Ann escreveu:\n> We will send another one.\nThank you"),
+        (6, "eve", "fay", "> Any news?\nNone"),
+        (7, "desk", "all", "Depot 4 stays closed for the whole week."), (8, "gil", "desk", "> Depot 4 stays closed for the whole week.\nWhy?"),
+        (9, None, "x", None), (10, "hal", "desk", "> Depot 4 stays closed for the whole week.")]
+    mail = spark.createDataFrame([(*r, "k") for r in rows] + [(*rows[1], "k")], "message_id long, sender string, recipient string, text string, key string")
+    found = {r["message_id"]: r for r in quotations.link_quotations(mail.repartition(4), with_people=True).collect()}
+    assert {k: r["parent_id"] for k, r in found.items()} == {1: None, 2: 1, 3: None, 4: 1, 5: 2, 6: None, 7: None, 8: 7, 9: None, 10: 7}
+    assert [found[k]["position"] for k in (1, 2, 4, 5, 7, 8, 10)] == [1, 2, 3, 4, 1, 2, 3]
+    assert found[2]["body"] == "We will send\nanother one." and found[5]["body"] == "Thank you"
+    alone = {r["message_id"]: r["parent_id"] for r in quotations.link_quotations(mail).collect()}
+    assert (alone[2], alone[4], alone[6]) == (1, 3, 3)

@@ -70,6 +70,29 @@ def test_encoding_and_decoding_equal_the_tokenizers_library(spark):
 # Secrets; all of the credentials below are made up for the test.
 
 
+@pytest.mark.parametrize("text", ["\u00b2\u00bd", "\u2167", "42 _", "\U0001f600"])
+def test_texts_without_letters_have_no_language(text):
+    compressors = language._compressors((("en", b"the words of a language"), ("pt", b"as palavras de uma")))
+    assert language.identify(text, compressors) == ("und", 0.0)
+    assert language.identify(text + "\u00ba", compressors)[0] != "und"
+
+
+def test_random_strings_are_told_from_words_digests_and_ids():
+    encoding, draw = secrets.vocabulary(RANKS), random.Random(3)
+
+    def found(letters, length, count=200):
+        words = ["".join(draw.choices(letters, k=length)) for _ in range(count)]
+        return sum(any(k == 3 for _, k, _ in secrets.find_secrets(f"is {w}, ok", encoding)) for w in words) / count
+
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    assert min(found(upper + lower, 16), found(upper + lower, 32), found(upper + lower + digits, 16), found(upper, 32), found(lower, 32)) > 0.9
+    assert found(digits + "ABCDEF", 48) > 0.9
+    assert found(digits, 30) == found(digits + "ABCDEF", 32) == found(digits + "ABCDEF", 64) == found(digits + "abcdef", 16) == 0
+    plain = ["Donaudampfschifffahrtsgesellschaft", "counterrevolutionaries", "2018-03-05-monthly-report-final", "user_account_settings_page", "==================",
+             "123e4567-e89b-12d3-a456-426614174000", "internationalization", "path/to/some/longer/folder"]
+    assert [w for w in plain if secrets.find_secrets(w, encoding)] == []
+
+
 def test_secret_spans_by_kind():
     encoding = secrets.vocabulary(RANKS)
 
