@@ -11,19 +11,22 @@ than the shortest window aren't indexed.
 
 from __future__ import annotations
 
+import pickle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.storage import stored
 from marketlake.llm.words import LETTERS_DIGITS, runs, split_words
 from marketlake.sources.raw import read_raw
 
 WINDOW = 10
 SHARD_BYTES = 1 << 20
-#: Benchmark items are searched in blocks of about this many bytes, and a block is what each task holds.
+#: Benchmark items are searched in blocks of about this many bytes. A task holds one block at a time, and documents are
+#: read once for each; nearly all benchmarks fit in one.
 BLOCK_BYTES = 8 << 20
 SAMPLE_EVERY = 8
 
@@ -123,7 +126,7 @@ def benchmark_phrases(ids: list[int], texts: list[str | None]) -> Phrases:
     for item, a, b in zip(ids, begin[:-1], begin[1:]):
         size = min(WINDOW, b - a)
         for start in range(a, b - size + 1 if size else a):
-            windows.append(np.pad(numbers[start : start + size] + 1, (0, WINDOW - size)))
+            windows.append(np.pad(numbers[start : start + size] + 1, (0, WINDOW - size)).astype(np.int32))
             lengths.append(size)
             owners.append(item)
     if not windows:
@@ -200,42 +203,55 @@ def merge_matches(matches: list[dict]) -> dict:
     return {"n_words": matches[0]["n_words"], "items": sorted({i for m in matches for i in m["items"]}), "spans": spans}
 
 
-def send_phrases(benchmark: DataFrame) -> list:
-    """The benchmark's windows as broadcast blocks of at most about 8 MB of text each.
+def phrase_blocks(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """The benchmark's windows, built in tasks and stored, and the number of blocks that they are in.
 
     NULL ids and texts count as no item.
     """
-    spark = benchmark.sparkSession
     known = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
     blocks = 1 + (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    sent = []
-    for block in range(blocks):
-        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        sent.append(spark.sparkContext.broadcast(benchmark_phrases([r["item_id"] for r in rows], [r["text"] for r in rows])))
-    return sent
 
+    def build(items: pa.Table) -> pa.Table:
+        phrases = benchmark_phrases(items["item_id"].to_pylist(), items["text"].to_pylist())
+        return pa.table({"block": items["block"][:1], "phrases": pa.array([pickle.dumps(phrases)], pa.binary())})
 
-def _match_all(texts: pa.Array, sent: list) -> list[dict]:
-    out = []
-    for _, _, data, offsets in runs(texts, SHARD_BYTES):
-        found = [match_shard(data, offsets, phrases.value) for phrases in sent]
-        out += found[0] if len(found) == 1 else [merge_matches(list(x)) for x in zip(*found)]
-    return out
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block")
+    return stored(known.select(block, "item_id", "text").groupBy("block").applyInArrow(build, "block long, phrases binary"), "phrases"), blocks
+
+
+def match_texts(texts: pa.Array, phrases: Phrases) -> list[dict]:
+    """What `match_shard` finds in whole texts, a shard at a time."""
+    return [match for _, _, data, offsets in runs(texts, SHARD_BYTES) for match in match_shard(data, offsets, phrases)]
 
 
-def benchmark_matches(text: Column, benchmark: DataFrame) -> Column:
-    """What each whole text holds of the benchmark's items (item_id, text).
+def with_matches(docs: DataFrame, benchmark: DataFrame, out: str = "match") -> DataFrame:
+    """Add what each whole text holds of the benchmark's items (item_id, text), as the column `out`.
 
     A struct of n_words, items (ids, sorted) and spans (first word, number of words, and start and
-    stop in UTF-8 bytes). Words are runs of letters and digits, A-Z in lower case. A NULL text has no words.
+    stop in UTF-8 bytes). Words are runs of letters and digits, A-Z in lower case. A NULL text has no words. Repeated
+    rows each get their matches; without documents or without items there are none.
     """
-    sent = send_phrases(benchmark)
+    stored_blocks, blocks = phrase_blocks(benchmark)
 
-    @F.arrow_udf(_MATCH_TYPE)
-    def matches(texts: pa.Array) -> pa.Array:
-        return pa.array(_match_all(texts, sent), _MATCH)
+    def matcher(sent):
+        @F.arrow_udf(_MATCH_TYPE)
+        def matches(texts: pa.Array) -> pa.Array:
+            return pa.array(match_texts(texts, sent.value), _MATCH)
 
-    return matches(text)
+        @F.arrow_udf(_MATCH_TYPE)
+        def more_matches(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+            return pa.array([merge_matches(list(x)) for x in zip(earlier.to_pylist(), match_texts(texts, sent.value))], _MATCH)
+
+        return matches, more_matches
+
+    for block in range(blocks):
+        rows = stored_blocks.where(F.col("block") == block).collect()  # one block, of bounded size
+        phrases = pickle.loads(bytes(rows[0]["phrases"])) if rows else benchmark_phrases([], [])
+        matches, more_matches = matcher(docs.sparkSession.sparkContext.broadcast(phrases))
+        docs = docs.withColumn(out, more_matches("text", out)) if block else docs.withColumn(out, matches("text"))
+        if block < blocks - 1:
+            docs = stored(docs, "matched")
+    return docs
 
 
 def without_spans(text: str, match: dict) -> str | None:
@@ -254,26 +270,19 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Clean documents, other columns and NULL texts stay as they are.
     """
-    sent = send_phrases(benchmark)
-
-    def clean(texts: pa.Array) -> pa.Array:
-        out = []
-        for text, match in zip(texts, _match_all(texts, sent)):
-            cleaned = without_spans(text.as_py(), match) if match["spans"] else text.as_py()
-            out.append({"text": cleaned, "keep": cleaned is not None or not match["spans"]})
-        return pa.array(out, pa.struct([("text", pa.string()), ("keep", pa.bool_())]))
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
+        return pa.array([without_spans(t.as_py(), m) if m["spans"] else t.as_py() for t, m in zip(texts, matches.to_pylist())], pa.string())
 
-    clean.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    # Spark would run a deterministic function once for the filter and again for the result.
-    cleaned = F.arrow_udf(clean, "struct<text: string, keep: boolean>").asNondeterministic()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), cleaned("text").alias("new")).where("new.keep")
-    return rows.select(*[F.col("new.text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+    cut = cut.asNondeterministic()  # or Spark would run it once for the filter and again for the result
+    rows = with_matches(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"), benchmark)
+    rows = rows.select("row", cut("text", "match").alias("new"), F.size("match.spans").alias("found")).where("found = 0 or new is not null")
+    return rows.select(*[F.col("new").alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def run_benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document stands in benchmark items, and in which."""
-    found = benchmark_matches(F.col("text"), read_raw(spark, sf_dir, "benchmark"))
-    rows = read_raw(spark, sf_dir, "documents").select("doc_id", found.alias("m"))
+    rows = with_matches(read_raw(spark, sf_dir, "documents").select("doc_id", "text"), read_raw(spark, sf_dir, "benchmark"), "m")
 
     items = F.array_join(F.sort_array(F.transform("m.items", lambda i: i.cast("string"))), ",")
     hit = F.aggregate("m.spans", F.lit(0).cast("long"), lambda n, s: n + s["words"])

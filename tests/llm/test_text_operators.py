@@ -142,7 +142,8 @@ def test_matches_equal_brute_force(spark, monkeypatch):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for block in (decontamination.BLOCK_BYTES, 60):  # in one block, and in several that are merged
         monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
-        found = docs.select("doc_id", decontamination.benchmark_matches(F.col("text"), benchmark).alias("m")).collect()
+        found = docs.select("doc_id", "text")
+        found = decontamination.with_matches(found, benchmark, "m").collect()
         for r in found:
             if r["doc_id"] is not None:
                 m = r["m"]
