@@ -6,11 +6,14 @@ lose time, and what is bought together. The inputs are silver tables and the gol
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import exact, exact_avg, round_half_up, share
 from marketlake.operators.relational import as_of_join, dense_rank_of
+from marketlake.plans import analytics
 from marketlake.plans.analytics import SELLER_PERFORMANCE_SQL, build_sales_trend, build_seller_performance
 from marketlake.plans.gold import ORDER_PERFORMANCE_SQL
 from marketlake.plans.marketplace import Marketplace, with_stored_orders
@@ -21,9 +24,12 @@ from marketlake.plans.silver import (
     SILVER_ORDERS_SQL,
     SILVER_PAYMENTS_SQL,
     SILVER_PRODUCT_MEASURES_SQL,
+    SILVER_REVIEWS_SQL,
     SILVER_SELLERS_SQL,
+    STAGED_REVIEWS_SQL,
     distinct_orders,
 )
+from marketlake.sources.store import input_store
 
 
 def _mean(col: str | Column) -> Column:
@@ -148,8 +154,53 @@ def build_categories_bought_together(items: DataFrame, products: DataFrame, look
             .select("category_a", "category_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")))
 
 
+# --------------------------------------------------------------------------- reviews
+
+def build_review_terms(staged: DataFrame, reviews: DataFrame) -> DataFrame:
+    """By word of the review comments: reviews that hold it, their mean score, and the share of bad ones (1 or 2).
+
+    Words are runs of letters and their marks, in lower case. The score is that of the clean review; the text is the title and
+    message of all staged rows with its id.
+    """
+    scores = reviews.select("review_id", "review_score")
+    found = F.regexp_extract_all(F.concat_ws(" ", "review_comment_title", "review_comment_message"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    words = (staged.select("review_id", F.explode(F.array_distinct(F.transform(found, F.lower))).alias("word")).distinct()
+             .join(scores, "review_id"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), _mean("review_score").alias("avg_score"),
+                                     share(F.count_if(F.col("review_score") <= 2), F.count(F.lit(1))).alias("negative_share"))
+
+
 # --------------------------------------------------------------------------- runners
 
+def run_review_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers write about: each word of the review comments with its reviews and their scores."""
+    m = Marketplace(spark, folder)
+    return build_review_terms(m.staged_reviews, m.silver_reviews)
+
+
+#: Tables of the gold analytics build and the reports they hold.
+GOLD_ANALYTICS = {
+    "customer_lifetime_value": analytics.run_customer_lifetime_value,
+    "seller_performance": analytics.run_seller_performance,
+    "category_performance": analytics.run_category_performance,
+    "regional_logistics": analytics.run_regional_logistics,
+    "payment_behavior": analytics.run_payment_behavior,
+    "sales_trend": analytics.run_sales_trend,
+    "business_kpis": analytics.run_business_kpis,
+}
+
+
+def run_gold_analytics_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole gold job: customer, seller, category, region, payment, trend and KPI tables, each stored; their row counts.
+
+    All read the same stored order table. A rerun replaces every table.
+    """
+    store = input_store(spark, "gold_analytics", folder)
+    counts = [store.replace(run(spark, folder), name).agg(F.count(F.lit(1)).alias("row_cnt")).select(F.lit(name).alias("table_name"), "row_cnt")
+              for name, run in GOLD_ANALYTICS.items()]
+    return reduce(DataFrame.unionAll, counts)
+
+
 def run_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cohorts by first purchase, and the share buying again in each later month."""
     m = Marketplace(spark, folder)
@@ -261,3 +312,20 @@ SELECT x.c AS category_a, y.c AS category_b, COUNT(*) AS orders_together, na.n A
 FROM b x JOIN b y ON x.order_id = y.order_id AND x.c < y.c JOIN n na ON na.c = x.c JOIN n nb ON nb.c = y.c
 GROUP BY x.c, y.c, na.n, nb.n
 """
+
+REVIEW_TERMS_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT s.review_id, r.review_score,
+    lower(unnest(regexp_extract_all(concat_ws(' ', s.review_comment_title, s.review_comment_message), '[\\p{{L}}\\p{{M}}]+'))) AS word
+  FROM ({STAGED_REVIEWS_SQL}) s JOIN ({SILVER_REVIEWS_SQL}) r ON r.review_id = s.review_id
+)
+SELECT word, COUNT(*) AS reviews, {_R2.format("AVG(review_score)")} AS avg_score,
+  CAST(ROUND(CAST(COUNT(*) FILTER (WHERE review_score <= 2) / COUNT(*) AS DECIMAL(38,9)), 4) AS DOUBLE) AS negative_share
+FROM w GROUP BY word
+"""
+
+GOLD_ANALYTICS_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_cnt FROM ({sql}) q" for name, sql in [
+        ("customer_lifetime_value", analytics.CUSTOMER_LIFETIME_VALUE_SQL), ("seller_performance", SELLER_PERFORMANCE_SQL),
+        ("category_performance", analytics.CATEGORY_PERFORMANCE_SQL), ("regional_logistics", analytics.REGIONAL_LOGISTICS_SQL),
+        ("payment_behavior", analytics.PAYMENT_BEHAVIOR_SQL), ("sales_trend", analytics.SALES_TREND_SQL), ("business_kpis", analytics.BUSINESS_KPIS_SQL)])

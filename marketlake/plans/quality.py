@@ -303,6 +303,41 @@ def build_quarantine_repair(staged: DataFrame, quarantine: DataFrame) -> DataFra
     return rows.withColumn("fixable_share", fixable)
 
 
+# Links between the marketplace tables: child table and column, parent table and column.
+LINKS = [
+    ("order_headers", "customer_id", "customers", "customer_id"),
+    ("order_items", "order_id", "order_headers", "order_id"),
+    ("order_payments", "order_id", "order_headers", "order_id"),
+    ("order_reviews", "order_id", "order_headers", "order_id"),
+    ("order_items", "product_id", "products", "product_id"),
+    ("order_items", "seller_id", "sellers", "seller_id"),
+    ("products", "product_category_name", "category_translation", "product_category_name"),
+    ("customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+    ("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+]
+
+
+def build_relation_audit(tables: Mapping[str, DataFrame], links=tuple(LINKS)) -> DataFrame:
+    """By link between two tables: child rows, those without a key or with one that no parent has, and unused parent keys.
+
+    Rows are counted by key before the join, so a key that many rows share is one row there. Keys are compared as they
+    are: case and outer spaces matter.
+    """
+    def audit(child: str, column: str, parent: str, key: str) -> DataFrame:
+        held = tables[child].groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        known = tables[parent].select(F.col(key).alias("parent_key")).where("parent_key is not null").distinct()
+        orphan = F.col("key").isNotNull() & F.col("parent_key").isNull()
+        total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+        counts = held.join(known, F.col("key") == F.col("parent_key"), "full_outer").agg(
+            total(F.lit(True)).alias("child_rows"), total(F.col("key").isNull()).alias("null_rows"), total(orphan).alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_keys"), F.count_if(F.col("n").isNull()).alias("unused_keys"))
+        return counts.select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"), "child_rows",
+                             "null_rows", "orphan_rows", "orphan_keys",
+                             share(F.col("orphan_rows"), F.col("child_rows") - F.col("null_rows")).alias("orphan_ratio"), "unused_keys")
+
+    return reduce(DataFrame.unionAll, [audit(*link) for link in links])
+
+
 # --------------------------------------------------------------------------- runners
 
 def run_table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,6 +397,11 @@ def run_review_score_check(spark: SparkSession, folder: str) -> DataFrame:
     return build_score_check(store_silver_reviews(default_store(spark, folder), Marketplace(spark, folder).silver_reviews))
 
 
+def run_relation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, dangling and unused keys of every link between the marketplace tables, as received."""
+    return build_relation_audit(read_raw_tables(spark, folder, MARKETPLACE_TABLES))
+
+
 def run_review_quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined reviews with plain mistakes repaired, and the share that this mends."""
     from marketlake.plans.marketplace import Marketplace
@@ -495,3 +535,17 @@ SELECT review_id, order_id, review_score, review_creation_ts, review_answer_ts,
   CAST(ROUND(CAST(COUNT(*) FILTER (WHERE is_fixed) OVER () / COUNT(*) OVER () AS DECIMAL(38,9)), 4) AS DOUBLE) AS fixable_share
 FROM f
 """
+
+
+def _relation_sql(child: str, column: str, parent: str, key: str) -> str:
+    known, used = f"(SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)", f"(SELECT {column} FROM {child} WHERE {column} IS NOT NULL)"
+    lost = f"{column} IS NOT NULL AND {column} NOT IN {known}"
+    return f"""
+SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, COUNT(*) AS child_rows,
+  COUNT(*) - COUNT({column}) AS null_rows, COUNT(*) FILTER (WHERE {lost}) AS orphan_rows, COUNT(DISTINCT {column}) FILTER (WHERE {lost}) AS orphan_keys,
+  COALESCE(CAST(ROUND(CAST(COUNT(*) FILTER (WHERE {lost}) / NULLIF(COUNT({column}), 0) AS DECIMAL(38,9)), 4) AS DOUBLE), 0.0) AS orphan_ratio,
+  (SELECT COUNT(DISTINCT {key}) FROM {parent} WHERE {key} IS NOT NULL AND {key} NOT IN {used}) AS unused_keys
+FROM {child}"""
+
+
+RELATION_AUDIT_SQL = "\nUNION ALL".join(_relation_sql(*link) for link in LINKS)

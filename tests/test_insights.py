@@ -19,6 +19,9 @@ CASES = [
     (insights.run_weekly_trends, insights.WEEKLY_TRENDS_SQL),
     (insights.run_delivery_lanes, insights.DELIVERY_LANES_SQL),
     (insights.run_categories_bought_together, insights.CATEGORIES_BOUGHT_TOGETHER_SQL),
+    (insights.run_review_terms, insights.REVIEW_TERMS_SQL),
+    (insights.run_gold_analytics_build, insights.GOLD_ANALYTICS_BUILD_SQL),
+    (quality.run_relation_audit, quality.RELATION_AUDIT_SQL),
     (quality.run_review_quarantine_repair, quality.REVIEW_QUARANTINE_REPAIR_SQL),
 ]
 

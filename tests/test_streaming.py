@@ -206,3 +206,23 @@ def test_segment_thresholds(spark):
     amounts = spark.createDataFrame([(v,) for v in [99.99, 100.0, 499.99, 500.0, None]], "amount double")
     got = [r[0] for r in amounts.select(feeds.amount_segment(F.col("amount"))).collect()]
     assert got == ["low", "medium", "medium", "high", "low"]
+
+
+def test_order_feed_runs_are_logged_and_orders_count_once(spark):
+    _, landing, out, _ = _run()
+    header = "order_id,amount,quantity,order_status,order_ts"
+    # Made-up orders; the second file brings a column of its own and o1 once more.
+    _land(landing, "1.csv", [header, "o1,10.5,2,NEW,2018-01-01 10:00:00", "o2,\"1,5\",1,NEW,2018-01-02 10:00:00", ",7,1,NEW,null"])
+    assert feeds.process_order_feed(spark, landing, out).count() == 3
+    days = {str(r[0]): tuple(r)[1:] for r in feeds.count_orders_by_day(spark, landing, out + "/daily").collect()}
+    assert days == {"2018-01-01": (1, 2, 10.5), "2018-01-02": (1, 1, 1.5), "None": (1, 1, 7.0)}
+    feeds.process_order_feed(spark, landing, out)
+    assert feeds.order_feed_runs(spark, out).count() == 1
+    _land(landing, "2.csv", [header + ",gift", "o1,99,9,NEW,2018-01-03 10:00:00,no", "o3,600,1,OLD,2018-01-01 12:00:00,yes"])
+    enriched = {(r["order_id"], r["amount"]): r["gift"] for r in feeds.process_order_feed(spark, landing, out).collect()}
+    assert enriched == {("o1", 10.5): None, ("o2", None): None, (None, 7.0): None, ("o1", 99.0): "no", ("o3", 600.0): "yes"}
+    assert sorted(tuple(r)[1:] for r in feeds.order_feed_runs(spark, out).collect()) == [(1, 2, 5, 716.5, 2), (1, 3, 3, 17.5, 1)]
+    summary = {tuple(r)[:2]: tuple(r)[2:] for r in spark.read.parquet(out + "/summary").collect()}
+    assert summary == {("low", "NEW"): (4, 116.5, 116.5 / 3), ("high", "OLD"): (1, 600.0, 600.0)}
+    days = {str(r[0]): tuple(r)[1:] for r in feeds.count_orders_by_day(spark, landing, out + "/daily").collect()}
+    assert days == {"2018-01-01": (2, 3, 610.5), "2018-01-02": (1, 1, 1.5), "None": (1, 1, 7.0)}
