@@ -17,7 +17,6 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -209,16 +208,28 @@ class _Known(dict):
         return ids
 
 
-@lru_cache(maxsize=2)
-def tokenizer(file: str) -> WordTokenizer:
-    return WordTokenizer(file)
+class _Loaded:
+    """A tokenizer that each task loads when it first needs it, and that goes with the task.
+
+    Python workers outlive their tasks, so a tokenizer kept by the module would take memory from all later stages.
+    """
+
+    def __init__(self, file: str):
+        self.file = file
+        self.tokenizer: WordTokenizer | None = None
+
+    def get(self) -> WordTokenizer:
+        self.tokenizer = self.tokenizer or WordTokenizer(self.file)
+        return self.tokenizer
 
 
 def encode_texts(text: Column, file: str) -> Column:
     """Token ids of each whole text as binary (little-endian 32-bit integers); empty for NULL."""
+    loaded = _Loaded(file)
+
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        encode = tokenizer(file).encode
+        encode = loaded.get().encode
         return pa.array([encode(t.as_py() or "") for t in texts], pa.binary())
 
     return ids(text)
@@ -226,9 +237,11 @@ def encode_texts(text: Column, file: str) -> Column:
 
 def decode_ids(ids: Column, file: str) -> Column:
     """The text that token ids (binary, as of `encode_texts`) stand for; empty for NULL."""
+    loaded = _Loaded(file)
+
     @F.arrow_udf("string")
     def texts(column: pa.Array) -> pa.Array:
-        decode = tokenizer(file).decode
+        decode = loaded.get().decode
         return pa.array([decode(i.as_py() or b"") for i in column], pa.string())
 
     return texts(ids)
@@ -241,9 +254,11 @@ def token_digests(docs: DataFrame, file: str) -> DataFrame:
     """
     kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
+    loaded = _Loaded(file)
+
     @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
     def digest(texts: pa.Array) -> pa.Array:
-        bpe, out = tokenizer(file), []
+        bpe, out = loaded.get(), []
         for text in texts:
             ids = bpe.encode(text.as_py() or "")
             out.append({"n_tokens": len(ids) // 4, "ids_sha256": hashlib.sha256(ids).hexdigest(),
