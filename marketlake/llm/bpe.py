@@ -5,8 +5,12 @@ correct encoding. Merges are compiled one after another. The gadget for a merge
 the arc a -> b, lets ab follow whatever a may follow, and gives ab the arcs that b has at that time.
 So each text has exactly one path, which is its encoding, and decoding reads the path's labels.
 
-A vocabulary of 49,000 tokens has 2.4 billion possible arcs, of which a corpus uses few. An arc is
-therefore worked out when it is first met, by following the gadgets backwards, and then kept in
+Words are read letter by letter, so the automaton is made deterministic over letters: a state holds every
+token that may be under way, each with the token before it. A letter leads from one state to the next,
+and no letter is read twice.
+
+A vocabulary of 49,000 tokens has 2.4 billion possible arcs, of which a corpus uses few. A state is
+therefore built when it is first met, its arcs by following the gadgets backwards, and then kept in
 the transition table. `compile_arcs` builds all arcs in order, for small vocabularies.
 """
 
@@ -29,94 +33,138 @@ from marketlake.sources.raw import read_raw
 
 #: Words whose encodings a task keeps at hand; the table is emptied when it is full.
 KNOWN_WORDS = 160_000
-#: Arcs kept in the transition table; it starts anew when it is full.
-KNOWN_ARCS = 300_000
+#: States kept in the transition table; it starts anew when it is full.
+KNOWN_STATES = 60_000
+
+#: The part of a packed number that holds the letters read, and the bits of a letter.
+_NODE, _LETTER = (1 << 32) - 1, 21
+
+#: What `parts` says of a token that no merge makes.
+_LETTER_ALONE = (-1, 0, 0)
 
 #: Characters at which str.split() cuts, though they are no white space.
 _CONTROL = re.compile("[\x1c-\x1f]")
 
 
+class _State(dict):
+    """What may be under way after some letters of a word; as a dictionary, the next state for each letter.
+
+    `under_way` has, for each token that may be under way, the token before it and the letters read, packed into
+    one number. `token` is the one that ends here if the word's marked end doesn't follow, or -1.
+    """
+
+    __slots__ = ("automaton", "under_way", "token", "final")
+
+    def __init__(self, automaton: MergeAutomaton, under_way: tuple[int, ...], token: int):
+        self.automaton, self.under_way, self.token, self.final = automaton, under_way, token, None
+
+    def __missing__(self, letter: str) -> _State:
+        state = self[letter] = self.automaton.after(self, letter)
+        return state
+
+
 class MergeAutomaton:
-    """Transition table over tokens, compiled from a vocabulary and its ordered merges."""
+    """Transition table over the letters of words, compiled from a vocabulary and its ordered merges."""
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], end: str = ""):
-        self.vocab, self.end, self.merges = dict(vocab), end, len(merges)
-        self.gadgets: dict[tuple[int, int], int] = {}
+        self.merges = len(merges)
+        self.gadgets: dict[int, int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
+        tokens = dict(vocab)
         for rank, (a, b) in enumerate(merges):
             left, right = vocab[a], vocab[b]
-            if a in self.vocab and b in self.vocab and self._resolve(left, right, rank):
-                self.gadgets[left, right] = rank
+            if a in tokens and b in tokens and self._resolve(left, right, rank):
+                self.gadgets[left << 32 | right] = rank
                 self.parts[vocab[a + b]] = (rank, left, right)
             else:  # earlier merges leave nothing to this one, so no text has its token
-                self.vocab.pop(a + b, None)
-        self.arcs: dict[int, bool] = {}
-        #: By the first four characters, the length of the longest token without its mark.
-        self.reach: dict[str, int] = {}
-        for token in vocab:
-            token = token.removesuffix(end) if end else token
-            self.reach[token[:4]] = max(len(token), self.reach.get(token[:4], 3))
+                tokens.pop(a + b, None)
+        #: Tokens by their letters: a node for each beginning of a token, with the tokens that it completes.
+        self.nodes: dict[int, int] = {}
+        self.inner, self.last, self.length = [-1], [-1], {}
+        for token, number in tokens.items():
+            marked = bool(end) and token.endswith(end)
+            letters, node = token.removesuffix(end) if marked else token, 0
+            for letter in letters:
+                node = self.nodes.setdefault(node << _LETTER | ord(letter), len(self.inner))
+                if node == len(self.inner):
+                    self.inner.append(-1)
+                    self.last.append(-1)
+            if node:
+                self.length[number] = len(letters)
+                (self.last if marked else self.inner)[node] = number
+        if not end:
+            self.last = self.inner
+        self.states: dict[tuple[int, ...], _State] = {}
+        self.start = _State(self, (0,), -1)
 
     def may_follow(self, x: int, y: int) -> bool:
         """Whether the arc x -> y is left after all merges."""
-        known = self.arcs.get(x << 24 | y)
-        if known is None:
-            if len(self.arcs) >= KNOWN_ARCS:
-                self.arcs.clear()
-            known = self.arcs[x << 24 | y] = self._resolve(x, y, self.merges)
-        return known
+        return self._resolve(x, y, self.merges)
 
     def _resolve(self, x: int, y: int, before: int) -> bool:
         """Whether the arc x -> y is there before the merge number `before`."""
-        while True:
-            if self.gadgets.get((x, y), before) < before:
-                return False
-            x_made, x_right = self.parts.get(x, (-1, 0, 0))[::2]
-            y_made, y_left, y_right = self.parts.get(y, (-1, 0, 0))
-            if x_made == y_made == -1:
-                return True
+        gadgets, parts = self.gadgets.get, self.parts.get
+        while gadgets(x << 32 | y, before) >= before:
+            x_made, _, x_right = parts(x, _LETTER_ALONE)
+            y_made, y_left, y_right = parts(y, _LETTER_ALONE)
             if x_made < y_made:  # y took over the arcs that led to its left part
                 if x == y_left == y_right:
                     return False
                 before, y = y_made, y_left
             elif x_made > y_made:  # x took over the arcs of its right part
                 before, x = x_made, x_right
+            elif x_made < 0:
+                return True
             else:
                 before, x, y = x_made, x_right, y_left
+        return False
+
+    def _completed(self, under_way: tuple[int, ...], tokens: list[int]) -> int:
+        """The token that ends here and may follow the one before it: there is one at most, or -1."""
+        for item in under_way:
+            token = tokens[item & _NODE]
+            if token >= 0 and (item <= _NODE or self._resolve((item >> 32) - 1, token, self.merges)):
+                return token
+        return -1
+
+    def after(self, state: _State, letter: str) -> _State:
+        """The state to which a letter leads."""
+        step, code = self.nodes.get, ord(letter)
+        under_way = tuple([i & ~_NODE | node for i in state.under_way if (node := step((i & _NODE) << _LETTER | code))])
+        token = self._completed(under_way, self.inner)
+        if token >= 0:
+            under_way += (token + 1 << 32,)
+        known = self.states.get(under_way)
+        if known is None:
+            if len(self.states) >= KNOWN_STATES:
+                for old in (self.start, *self.states.values()):
+                    old.clear()
+                self.states.clear()
+            known = self.states[under_way] = _State(self, under_way, token)
+        return known
 
     def path(self, word: str) -> list[int]:
-        """The tokens of a word, of which the last carries the mark `end`.
+        """The tokens of a word, of which the last carries the mark of a word's end.
 
-        The longest token with an arc is tried first. Where no token goes on, the last step is taken
-        back and noted as a dead end, so each step is tried once at most. A character outside the
-        vocabulary is a ValueError.
+        Each letter is one transition. The tokens are then read off from the end, as each state names the
+        token that ends there. A letter outside the vocabulary is a ValueError.
         """
-        vocab, arcs, reach, resolve = self.vocab.get, self.arcs.get, self.reach.get, self.may_follow
-        size, marked, dead = len(word), word + self.end, None
-        steps, froms, at, last = [], [], 0, None
-        length = min(size, reach(word[:4], 3))
-        while at < size:
-            while length:
-                stop = at + length
-                token = vocab(word[at:stop] if stop < size else marked[at:])
-                if token is not None:
-                    arc = last is None or arcs(last << 24 | token)
-                    if (arc or arc is None and resolve(last, token)) and (dead is None or (stop, token) not in dead):
-                        break
-                length -= 1
-            if length:
-                steps.append(token)
-                froms.append(at)
-                at, last = stop, token
-                length = min(size - at, reach(word[at : at + 4], 3))
-            elif steps:
-                dead = dead or set()
-                dead.add((at, steps.pop()))
-                stop, at = at, froms.pop()
-                length, last = stop - at - 1, steps[-1] if steps else None
-            else:
+        state, ends = self.start, []
+        for letter in word:
+            state = state[letter]
+            ends.append(state.token)
+        if ends:
+            if state.final is None:
+                state.final = self._completed(state.under_way, self.last)
+            ends[-1] = state.final
+        steps, at = [], len(ends)
+        while at:
+            token = ends[at - 1]
+            if token < 0:
                 raise ValueError(f"the vocabulary has no path for {word!r}")
-        return steps
+            steps.append(token)
+            at -= self.length[token]
+        return steps[::-1]
 
 
 def compile_arcs(vocab: dict[str, int], merges: list[tuple[str, str]]) -> set[tuple[int, int]]:

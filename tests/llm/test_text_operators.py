@@ -55,6 +55,19 @@ def test_lazy_arcs_equal_the_direct_construction():
             assert all(step in arcs for step in zip(path, path[1:]))
 
 
+def test_each_letter_of_a_word_is_read_once():
+    automaton = bpe.MergeAutomaton({"a": 0, "b": 1, "aa": 2, "aaaa": 3, "aab": 4}, [("a", "a"), ("aa", "aa"), ("aa", "b")])
+    followed = []
+    after = automaton.after
+    automaton.after = lambda state, letter: followed.append(letter) or after(state, letter)
+    word = "a" * 4001 + "b"
+    assert automaton.path(word) == [3] * 1000 + [0, 1]
+    assert len(followed) <= 12  # the other letters follow transitions that are in the table by then
+    assert automaton.path("") == []
+    with pytest.raises(ValueError):
+        automaton.path("abc")
+
+
 def test_encoding_and_decoding_equal_the_tokenizers_library(spark):
     reference = Tokenizer.from_file(WORD_BPE)
     found = {r["doc_id"]: r for r in bpe.token_digests(odd_docs(spark), WORD_BPE).collect()}
