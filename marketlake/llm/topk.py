@@ -79,12 +79,14 @@ def quantize(vectors: DataFrame) -> DataFrame:
 def top_k(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
     """For each vector for which the Column `is_query` holds, the `k` others of the highest inner product.
 
-    Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id. All vectors must
-    have one length. With fewer than k others, all are returned; an empty table gives no rows.
+    Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id. Vectors shorter than the
+    longest one count as ending in zeros. With fewer than k others, all are returned; an empty table gives no rows.
     """
     spark = vectors.sparkSession
     packed = stored(quantize(vectors), "vectors")
-    total = packed.count()
+    total, longest, shortest = packed.agg(F.count("vector"), F.max(F.length("vector")), F.min(F.length("vector"))).first()
+    if longest != shortest:
+        packed = packed.withColumn("vector", F.rpad("vector", longest, F.lit(b"\0")))
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < min(1.0, SAMPLE / max(total, 1)) * 1_000_000
     rows = packed.where(draw).orderBy("vec_id").collect() or packed.limit(1).collect()
     sample = _matrix(pa.array([bytes(r["vector"]) for r in rows], pa.binary()))

@@ -88,6 +88,8 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert found == expected
     assert topk.top_k(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
     assert topk.top_k(table.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
+    uneven = spark.createDataFrame([(0, [1.0, 2.0, 3.0]), (1, [2.0]), (2, [0.0, 0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert [(r["vec_id"], r["score"]) for r in topk.top_k(uneven, F.col("vec_id") == 0).orderBy("rank").collect()] == [(2, 3 << 20), (1, 2 << 20)]
 
 
 def test_conversations_from_quotes(spark):
