@@ -580,7 +580,7 @@ def run_category_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_regional_logistics(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer state: volume, delivery time, lateness and buyer-seller distance."""
-    m = with_stored_orders(spark, folder)
+    m = with_stored_orders(spark, folder, "silver_orders", "silver_customers", "silver_order_items", "silver_sellers", "silver_geolocation")
     return build_regional_logistics(m.order_performance, m.silver_orders, m.silver_customers, m.silver_order_items,
                                     m.silver_sellers, m.silver_geolocation)
 

@@ -9,13 +9,17 @@ reading each layer back from storage before building the next.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import inspect
 import warnings
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions import numeric, text, time
+from marketlake.operators import relational, transforms
 from marketlake.plans import gold, silver
 from marketlake.plans.quality import enforce_check
 from marketlake.sources.raw import MARKETPLACE_TABLES, input_state, read_raw
@@ -121,30 +125,45 @@ def store_silver_reviews(store: TableStore, reviews: DataFrame) -> DataFrame:
         written, "review_score_1_to_5", F.col("review_score").between(1, 5)))
 
 
-# Raw tables that the gold order table is built from.
-ORDER_PERFORMANCE_INPUTS = ("order_headers", "order_items", "order_payments", "order_reviews")
+# Raw tables from which the tables that analytics read from storage are built.
+STORED_TABLE_INPUTS = {
+    "order_performance": ("order_headers", "order_items", "order_payments", "order_reviews"),
+    "silver_orders": ("order_headers",),
+    "silver_order_items": ("order_items",),
+    "silver_customers": ("customers",),
+    "silver_sellers": ("sellers",),
+    "silver_geolocation": ("geolocation",),
+}
+
+
+@cache
+def rules_state() -> str:
+    """A short text that changes with the code that says how silver and gold tables are built."""
+    rules = (silver, gold, numeric, text, time, relational, transforms)
+    return hashlib.sha1("".join(map(inspect.getsource, rules)).encode()).hexdigest()[:8]
 
 
-def order_performance_store(spark: SparkSession, folder: str) -> TableStore:
-    """Where the gold order table of the input's present files is kept."""
-    return TableStore(spark, f"{default_store(spark, folder).root}/{input_state(spark, folder, ORDER_PERFORMANCE_INPUTS)}")
+def current_store(spark: SparkSession, folder: str, name: str) -> TableStore:
+    """Where a table is kept that was built from the input's present files by the present rules."""
+    state = input_state(spark, folder, STORED_TABLE_INPUTS[name])
+    return TableStore(spark, f"{default_store(spark, folder).root}/{state}-{rules_state()}")
 
 
-def stored_order_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored gold order table; built first if there is none for the input's present files."""
-    store = order_performance_store(spark, folder)
-    if store.exists("order_performance"):
-        return store.read("order_performance")
-    return store.replace(Marketplace(spark, folder).order_performance, "order_performance")
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored silver or gold table; built first if there is none for the present files and rules."""
+    store = current_store(spark, folder, name)
+    if store.exists(name):
+        return store.read(name)
+    return store.replace(getattr(Marketplace(spark, folder), name), name)
 
 
-def with_stored_orders(spark: SparkSession, folder: str) -> Marketplace:
-    """The marketplace tables, with the gold order table read from storage."""
-    return Marketplace(spark, folder, tables={"order_performance": stored_order_performance(spark, folder)})
+def with_stored_orders(spark: SparkSession, folder: str, *others: str) -> Marketplace:
+    """The marketplace tables, with the gold order table and the `others` named read from storage."""
+    return Marketplace(spark, folder, tables={n: stored_table(spark, folder, n) for n in ("order_performance", *others)})
 
 
 def _run(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    store = order_performance_store(spark, folder) if name == "order_performance" else default_store(spark, folder)
+    store = current_store(spark, folder, name) if name == "order_performance" else default_store(spark, folder)
     df = getattr(Marketplace(spark, folder), name)
     if name == "silver_reviews":
         return store_silver_reviews(store, df)
@@ -223,7 +242,7 @@ def run_translated_category_summary(spark: SparkSession, folder: str) -> DataFra
 
 def run_delivery_speed_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     """Reviewed orders per delivery-speed band: do slower deliveries get worse reviews?"""
-    return gold.build_delivery_speed_satisfaction(stored_order_performance(spark, folder))
+    return gold.build_delivery_speed_satisfaction(stored_table(spark, folder, "order_performance"))
 
 
 GOLD_SCHEMA = "marketlake_gold"
@@ -282,10 +301,10 @@ def publish_order_performance(spark: SparkSession, folder: str) -> None:
     """Publish the stored gold order table in the catalog and store the SQL functions over it."""
     from pyspark.errors import AnalysisException
 
-    stored_order_performance(spark, folder)
+    stored_table(spark, folder, "order_performance")
     try:
-        order_performance_store(spark, folder).publish("order_performance", f"{GOLD_SCHEMA}.order_performance",
-                                     comment="One row per order: timing, value, items, payments, mean review")
+        current_store(spark, folder, "order_performance").publish(
+            "order_performance", f"{GOLD_SCHEMA}.order_performance", comment="One row per order: timing, value, items, payments, mean review")
         gold.register_order_functions(spark, f"{GOLD_SCHEMA}.order_performance", persistent=True)
     except AnalysisException as error:
         warnings.warn(f"functions kept for this session only: {error}")

@@ -112,14 +112,21 @@ def _as_text(c: Column, dtype) -> Column:
     return c.cast("string")
 
 
-def _long_values(table: str, df: DataFrame, keep_nulls: bool = False) -> DataFrame:
-    """(table_name, column_name, value-as-text) for every cell (non-NULL ones unless `keep_nulls`)."""
-    fields = df.schema.fields
-    parts = ", ".join(f"'{f.name}', {_sql_text(f)}" for f in fields)
-    cells = df.selectExpr(f"stack({len(fields)}, {parts}) as (column_name, value)")
-    if not keep_nulls:
-        cells = cells.where(F.col("value").isNotNull())
-    return cells.select(F.lit(table).alias("table_name"), "column_name", "value")
+def _cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(column_no, value-as-text) for every cell; columns are numbered through all tables, to keep shuffled rows short."""
+    frames, first = [], 0
+    for df in tables.values():
+        fields = df.schema.fields
+        parts = ", ".join(f"{first + i}, {_sql_text(f)}" for i, f in enumerate(fields))
+        frames.append(df.selectExpr(f"stack({len(fields)}, {parts}) as (column_no, value)"))
+        first += len(fields)
+    return _union(frames)
+
+
+def _with_column_names(counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`counts` with table_name and column_name in place of column_no."""
+    names = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name")) for t, df in tables.items() for c in df.columns])
+    return counts.withColumn("name", names[F.col("column_no")]).select("name.*", *[c for c in counts.columns if c != "column_no"])
 
 
 def _sql_text(f) -> str:
@@ -145,10 +152,9 @@ def _profile_wide(table: str, df: DataFrame) -> DataFrame:
 def build_profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: type, non-NULL count, exact distinct count, min and max as text."""
     wide = _union([_profile_wide(n, df) for n, df in tables.items()])
-    distinct = (_union([_long_values(n, df) for n, df in tables.items()])
-                .distinct()
-                .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
-    out = wide.join(distinct, ["table_name", "column_name"], "left")
+    distinct = (_cells(tables).where(F.col("value").isNotNull()).distinct()
+                .groupBy("column_no").agg(F.count(F.lit(1)).alias("distinct_count")))
+    out = wide.join(_with_column_names(distinct, tables), ["table_name", "column_name"], "left")
     return out.select("table_name", "column_name", "data_type", "non_null_count",
                       F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
                       "min_value", "max_value")
@@ -157,14 +163,13 @@ def build_profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def build_approx_profile_columns(tables: Mapping[str, DataFrame], rsd: float = 0.02) -> DataFrame:
     """Per column: exact non-NULL count and a HyperLogLog++ distinct estimate.
 
-    Cells are unpivoted to (table, column, value) and grouped by column, so one small sketch per
+    Cells are unpivoted to (column, value) and grouped by column, so one small sketch per
     column is merged map-side; the cost does not depend on how many columns a table has.
     """
-    cells = _union([_long_values(n, df, keep_nulls=True) for n, df in tables.items()])
-    return cells.groupBy("table_name", "column_name").agg(
+    return _with_column_names(_cells(tables).groupBy("column_no").agg(
         F.count("value").alias("non_null_count"),
         F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
-    )
+    ), tables)
 
 
 # --------------------------------------------------------------------------- keys

@@ -63,16 +63,18 @@ def test_refused_rows_leave_the_table_as_it_was(spark, tmp_path):
     assert len(os.listdir(tmp_path / "silver_reviews")) == 1
 
 
-def test_the_order_table_is_built_once_for_each_state_of_its_input(spark, sf_dir, tmp_path):
-    for name in marketplace.ORDER_PERFORMANCE_INPUTS:
+def test_the_order_table_is_built_once_for_each_state_of_input_and_rules(spark, sf_dir, tmp_path, monkeypatch):
+    for name in marketplace.STORED_TABLE_INPUTS["order_performance"]:
         shutil.copyfile(f"{sf_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
-    first = marketplace.stored_order_performance(spark, str(tmp_path))
-    assert marketplace.stored_order_performance(spark, str(tmp_path)).inputFiles() == first.inputFiles()
+    first = marketplace.stored_table(spark, str(tmp_path), "order_performance")
+    assert marketplace.stored_table(spark, str(tmp_path), "order_performance").inputFiles() == first.inputFiles()
     assert set(analytics.run_sales_trend(spark, str(tmp_path)).inputFiles()) == set(first.inputFiles())
     os.utime(tmp_path / "order_items.parquet", (1, 1))
-    rebuilt = marketplace.stored_order_performance(spark, str(tmp_path))
+    rebuilt = marketplace.stored_table(spark, str(tmp_path), "order_performance")
     assert not set(rebuilt.inputFiles()) & set(first.inputFiles())
     assert first.count() == rebuilt.count() > 0
+    monkeypatch.setattr(marketplace, "rules_state", lambda: "other rules")
+    assert not marketplace.current_store(spark, str(tmp_path), "order_performance").exists("order_performance")
 
 
 def test_quantile_of_repeated_values(spark):
