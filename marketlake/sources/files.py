@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marketlake.sources.landing import number_lines, strip_cr
+from marketlake.sources.landing import number_lines, split_offsets, strip_cr
 
 #: Stands for a missing field while files are parsed, so that it differs from empty text.
 NO_TEXT = "\u0001no text\u0001"
@@ -51,7 +51,7 @@ def read_file_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> Data
     raw = (spark.read.format("text").option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(path)
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line")))
-    return number_lines(raw).where(strip_cr("line") != "").select("file_name", "line_no", "line")
+    return number_lines(raw, split_offsets(raw)).where(strip_cr("line") != "").select("file_name", "line_no", "line")
 
 
 def read_csv_folder(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:

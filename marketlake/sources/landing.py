@@ -20,22 +20,31 @@ def strip_cr(col: str | Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Give each line of a line-mode file read its 1-based number within its file.
+def _in_scan_order(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("_scan", F.monotonically_increasing_id())
 
-    `raw` has `file_name`, `_block` (the start offset of the file split the line came from) and
-    `line`, in scan order. Within a split the lines keep file order, so a line's number is its
-    rank inside its split plus the lines of the earlier splits of the same file (one row per
-    split). No file has to fit in one task.
+
+def split_offsets(raw: DataFrame) -> DataFrame:
+    """One row per file split: what to add to a line's place in the scan to get its number in the file.
+
+    `raw` is a line-mode file read with `file_name` and `_block` (the start offset of the split that a
+    line came from). A split is read in one piece, so its lines have consecutive places; the lines of earlier
+    splits of the file come on top.
     """
-    with_id = raw.withColumn("_mid", F.monotonically_increasing_id())
-    ranked = with_id.withColumn("_pos", F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_mid")))
-    splits = ranked.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    splits = _in_scan_order(raw).groupBy("file_name", "_block").agg(F.min("_scan").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    numbered = ranked.join(offsets, ["file_name", "_block"])
+    return splits.select("file_name", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+
+
+def number_lines(raw: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Give each line of a line-mode file read its 1-based number within its file, as `line_no`.
+
+    `offsets` are the `split_offsets` of the same read. Where they are few, they are broadcast and no line is
+    shuffled. No file has to fit in one task.
+    """
     rest = [c for c in raw.columns if c not in ("_block", "line")]
-    return numbered.select(*rest, (F.col("_off") + F.col("_pos")).cast("int").alias("line_no"), "line")
+    return _in_scan_order(raw).join(offsets, ["file_name", "_block"]).select(
+        *rest, (F.col("_scan") + F.col("_shift")).cast("int").alias("line_no"), "line")
 
 
 def most_fields(lines: DataFrame) -> int:
