@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.storage import stored
+from marketlake.llm.storage import python_batches, stored
 
 WORD = re.compile(rb"[a-z\xc0-\xff]+")
 NOT_WORD = re.compile(rb"[^a-z\xc0-\xff]")
@@ -27,6 +27,8 @@ SHORTEST, LEAST = 5, 3
 FORM_RATIO = 2
 STRETCH_BYTES, COUNTED_WORDS = 1 << 20, 400_000
 BLOCK_WORDS = 2048
+#: Pairs of blocks that a Python worker gets at once.
+BATCH_BLOCKS = 500
 _BY_FREQUENCY = b"etaoinshrdlcumwfgypbvkjxqz"
 #: Columns of a letter-count matrix: a to z have one each, letters with accents share six.
 _COLUMN = np.array([c - 97 if 97 <= c < 123 else 26 + c % 6 for c in range(256)])
@@ -131,7 +133,8 @@ def near_words(words: DataFrame) -> DataFrame:
     blocks = stored(keyed.join(parts, "key").groupBy("key", part).agg(F.collect_list(F.struct("word", "n")).alias("words")), "blocks")
     asking = blocks.select(F.col("words").alias("others"), F.col("part").alias("other_part"), F.explode(F.array(*map(F.lit, steps))).alias("step"),
                            (F.col("key") + F.col("step")).alias("key"))
-    meeting = blocks.join(asking, "key").where("step != 0 or part <= other_part")
+    # Files of word lists are far smaller than the lists, so their size would suggest a broadcast that no memory holds.
+    meeting = blocks.join(asking.hint("merge"), "key").where("step != 0 or part <= other_part")
 
     def compare(batches):
         last = None
@@ -160,9 +163,10 @@ def spelling_variants(words: DataFrame) -> DataFrame:
     words = stored(words.where(F.col("word").isNotNull()).select("word", F.col("n").cast("long").alias("n")), "words")
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     usual = F.col("best.near").isNotNull() & (-F.col("best.col1") >= FORM_RATIO * F.col("n"))
-    formed = stored(words.join(near, "word", "left").select(
-        "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(usual, F.col("best.near")).alias("form"),
-        F.when(usual, -F.col("best.col1")).alias("form_n")), "formed")
+    with python_batches(words.sparkSession, BATCH_BLOCKS):
+        formed = stored(words.join(near, "word", "left").select(
+            "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(usual, F.col("best.near")).alias("form"),
+            F.when(usual, -F.col("best.col1")).alias("form_n")), "formed")
     roots = formed.where("form is not null").select("word", F.col("form").alias("root"), F.lit(True).alias("moved"))
     while not roots.where("moved").isEmpty():  # each time, the way to the root is half as long
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.session import work_root
 
@@ -21,3 +23,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(conf).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def python_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand at most `rows` rows at once to Python workers in the jobs run meanwhile, for rows that hold long lists."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -54,3 +54,10 @@ def test_words_are_counted_in_whole_texts(spark, monkeypatch):
     found = {r["word"]: r["n"] for r in spelling.count_words(docs).collect()}
     assert found == {w: k for w, k in expected.items() if len(w) >= 5 and k >= 3}
     assert spelling.count_words(docs.limit(0)).count() == 0
+
+
+def test_blocks_of_words_are_not_broadcast(spark):
+    words = spark.createDataFrame([("house", 9), ("houses", 4), ("mouse", 3)], "word string, n long")
+    near = spelling.near_words(words)
+    assert near.count() == 4
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
