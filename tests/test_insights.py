@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators.relational import as_of_join, dense_rank_of
-from marketlake.plans import insights, quality
+from marketlake.plans import analytics, insights, quality, silver
+from marketlake.sources.store import input_store
 from tests.conftest import assert_same_rows, duck_over
 
 CASES = [
@@ -33,6 +35,17 @@ def test_report_matches_sql(spark, data_root, data, run, sql):
     assert_same_rows(run(spark, folder), duck_over(folder).sql(sql).df())
 
 
+def test_gold_build_cleans_order_lines_once_for_all_reports(spark, data_root, tmp_path, monkeypatch):
+    folder = str(shutil.copytree(os.path.join(data_root, "odd"), tmp_path / "tables"))
+    build, cleaned = silver.build_silver_order_items, []
+    monkeypatch.setattr(silver, "build_silver_order_items", lambda items: cleaned.append(items) or build(items))
+    tables = [r["table_name"] for r in insights.run_gold_analytics_build(spark, folder).collect()]
+    assert len(tables) == 7 and len(cleaned) == 1
+    for name in tables:
+        alone = getattr(analytics, f"run_{name}")(spark, folder).toPandas()
+        assert_same_rows(input_store(spark, "gold_analytics", folder).read(name), alone)
+
+
 def test_as_of_join_equals_brute_force(spark):
     draw = random.Random(7)
     key = lambda: draw.choice(["hot", "hot", "a", "b", "c", None])  # a third of all rows and more share one key
