@@ -35,6 +35,8 @@ from marketlake.sources.raw import read_raw
 KNOWN_WORDS = 160_000
 #: States kept in the transition table; it starts anew when it is full.
 KNOWN_STATES = 60_000
+#: Ends of tokens kept after each token before them; the table is emptied when it is full.
+KNOWN_ENDS = 150_000
 
 #: The part of a packed number that holds the letters read, and the bits of a letter.
 _NODE, _LETTER = (1 << 32) - 1, 21
@@ -63,6 +65,23 @@ class _State(dict):
         return state
 
 
+class _Ends(dict):
+    """For each token under way, packed as in a state: the token that ends there and may follow the one before it, or -1."""
+
+    def __init__(self, automaton: MergeAutomaton, tokens: list[int]):
+        super().__init__()
+        self.automaton, self.tokens = automaton, tokens
+
+    def __missing__(self, item: int) -> int:
+        token = self.tokens[item & _NODE]
+        if token >= 0 and item > _NODE and not self.automaton.may_follow((item >> 32) - 1, token):
+            token = -1
+        if len(self) >= KNOWN_ENDS:
+            self.clear()
+        self[item] = token
+        return token
+
+
 class MergeAutomaton:
     """Transition table over the letters of words, compiled from a vocabulary and its ordered merges."""
 
@@ -94,6 +113,8 @@ class MergeAutomaton:
                 (self.last if marked else self.inner)[node] = number
         if not end:
             self.last = self.inner
+        self.inner_ends = _Ends(self, self.inner)
+        self.last_ends = _Ends(self, self.last) if end else self.inner_ends
         self.states: dict[tuple[int, ...], _State] = {}
         self.start = _State(self, (0,), -1)
 
@@ -119,11 +140,11 @@ class MergeAutomaton:
                 before, x, y = x_made, x_right, y_left
         return False
 
-    def _completed(self, under_way: tuple[int, ...], tokens: list[int]) -> int:
+    @staticmethod
+    def _completed(under_way: tuple[int, ...], ends: _Ends) -> int:
         """The token that ends here and may follow the one before it: there is one at most, or -1."""
         for item in under_way:
-            token = tokens[item & _NODE]
-            if token >= 0 and (item <= _NODE or self._resolve((item >> 32) - 1, token, self.merges)):
+            if (token := ends[item]) >= 0:
                 return token
         return -1
 
@@ -131,7 +152,7 @@ class MergeAutomaton:
         """The state to which a letter leads."""
         step, code = self.nodes.get, ord(letter)
         under_way = tuple([i & ~_NODE | node for i in state.under_way if (node := step((i & _NODE) << _LETTER | code))])
-        token = self._completed(under_way, self.inner)
+        token = self._completed(under_way, self.inner_ends)
         if token >= 0:
             under_way += (token + 1 << 32,)
         known = self.states.get(under_way)
@@ -155,7 +176,7 @@ class MergeAutomaton:
             ends.append(state.token)
         if ends:
             if state.final is None:
-                state.final = self._completed(state.under_way, self.last)
+                state.final = self._completed(state.under_way, self.last_ends)
             ends[-1] = state.final
         steps, at = [], len(ends)
         while at:

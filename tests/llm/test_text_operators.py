@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+from itertools import product
 
 import numpy as np
 import pytest
@@ -317,3 +318,16 @@ def test_open_heads_and_empty_drawings_hide_no_text(source):
 @pytest.mark.parametrize("text", ["ab", "a b c", None])
 def test_an_untrained_extractor_keeps_all_text(text):
     assert extraction.extract_text(text, None) == (text or "")
+
+
+def test_arcs_between_tokens_are_worked_out_once(monkeypatch):
+    merges = [("a", "b"), ("b", "a"), ("ab", "a"), ("b", "b"), ("ba", "b"), ("ab", "ab")]
+    vocab = {t: i for i, t in enumerate(["a", "b", *(x + y for x, y in merges)])}
+    automaton, asked = bpe.MergeAutomaton(vocab, merges), []
+    monkeypatch.setattr(bpe, "KNOWN_STATES", 4)  # the transition table starts anew all the time
+    resolve = automaton._resolve
+    monkeypatch.setattr(automaton, "_resolve", lambda x, y, before: asked.append((x, y)) or resolve(x, y, before))
+    for word in map("".join, product("ab", repeat=7)):
+        path = automaton.path(word)
+        assert "".join(list(vocab)[i] for i in path) == word
+    assert asked and len(asked) == len(set(asked))
